@@ -45,8 +45,8 @@ def register_flights_by_airline_status(
         RETURN SELECT b.flight_id, b.airline_id, b.airline_name, b.origin, b.destination,
                       b.schedule_time, b.actual_time, b.status
                FROM {board_view} b
-               WHERE lower(rtrim(b.airline_id)) = lower(rtrim(airline))
-                 AND lower(rtrim(b.status)) = lower(rtrim(status))
+               WHERE lower(rtrim(b.airline_id)) = lower(rtrim({name}.airline))
+                 AND lower(rtrim(b.status)) = lower(rtrim({name}.status))
         """
     )
 
@@ -59,7 +59,7 @@ def register_runway_utilization(
     spark.sql(
         f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {name}(r INT) RETURNS DOUBLE
-        RETURN (SELECT s.utilization FROM {scores_view} s WHERE s.runway_no = r)
+        RETURN (SELECT s.utilization FROM {scores_view} s WHERE s.runway_no = {name}.r)
         """
     )
 
@@ -75,6 +75,6 @@ def register_territory_month_sales(
         CREATE OR REPLACE TEMPORARY FUNCTION {name}(y INT, m INT)
         RETURNS TABLE (territory_id INT, territory_name STRING, total_sale BIGINT)
         RETURN SELECT g.territory_id, g.territory_name, g.total_sale
-               FROM {grid_view} g WHERE g.year = y AND g.month = m
+               FROM {grid_view} g WHERE g.year = {name}.y AND g.month = {name}.m
         """
     )

@@ -106,6 +106,11 @@ def territory_month_sales(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(f"SELECT * FROM territory_month_sales({REPORT_YEAR}, {REPORT_MONTH})")
 
 
+def daily_product_qty(spark: SparkSession, folder: str) -> DataFrame:
+    details, headers = _read(spark, folder, "order_details", "order_headers")
+    return sales.daily_product_qty(details, headers)
+
+
 def late_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     details, headers = _read(spark, folder, "order_details", "order_headers")
     return sales.late_order_lines(details, headers)
@@ -357,14 +362,8 @@ def bag_event_validated_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_passenger_dob(spark: SparkSession, folder: str) -> DataFrame:
-    from tallyhub.functions.scalar import parse_typed_date, typed_date_is_valid
-
     (passengers,) = _read(spark, folder, "passengers")
-    return passengers.select(
-        "passenger_id",
-        parse_typed_date("dob").alias("dob_date"),
-        typed_date_is_valid("dob").alias("dob_valid"),
-    )
+    return checks.normalize_passenger_dob(passengers)
 
 
 def check_passenger_types(spark: SparkSession, folder: str) -> DataFrame:

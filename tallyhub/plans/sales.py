@@ -392,3 +392,11 @@ def late_order_lines(details: DataFrame, headers: DataFrame, max_lag: int = 8640
         "sales_order_id", "line_no", "product_id", "order_date", "arrived_at",
         lag.cast("long").alias("lag_seconds"),
     ).where(F.col("lag_seconds") > max_lag)
+
+
+def daily_product_qty(details: DataFrame, headers: DataFrame) -> DataFrame:
+    """Quantity sold per product and order date over distinct order lines."""
+    lines = order_lines(details, headers, ["order_date"])
+    return lines.groupBy(F.to_date("order_date").alias("order_date"), "product_id").agg(
+        F.sum("order_qty").cast("long").alias("qty")
+    )

@@ -1,0 +1,31 @@
+"""Reference SQL kept beside the reports as an independent statement of results.
+
+Each ``<name>.sql`` file next to a report's code restates, in portable SQL
+over the tables registered under their own names, what that report returns.
+Tests run it on a second engine and compare.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+_PACKAGES = ("tallyhub.plans", "tallyhub.rules")
+
+
+def reference_sql(name: str) -> str | None:
+    """The reference SQL text for ``name``, or None when there is none."""
+    for package in _PACKAGES:
+        path = resources.files(package) / f"{name}.sql"
+        if path.is_file():
+            return path.read_text()
+    return None
+
+
+def reference_names() -> list[str]:
+    """Names of all reports that have reference SQL."""
+    names = []
+    for package in _PACKAGES:
+        for entry in resources.files(package).iterdir():
+            if entry.name.endswith(".sql"):
+                names.append(entry.name[: -len(".sql")])
+    return sorted(names)

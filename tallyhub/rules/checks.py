@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhub.functions.scalar import typed_date_is_valid, violations
+from tallyhub.functions.scalar import parse_typed_date, typed_date_is_valid, violations
 from tallyhub.operators.joins import flag_members
 
 # Declared length limits of the passenger columns, in characters.
@@ -133,3 +133,12 @@ def check_bag_primary_key(events: DataFrame, cutoff: str = "2024-07-01 00:00:00"
     stored = rows.where(F.col("event_time") < at).select("luggage_id")
     batch = rows.where(F.col("event_time") >= at).select("luggage_id", "event_time")
     return check_primary_key(batch, stored, "luggage_id")
+
+
+def normalize_passenger_dob(passengers: DataFrame) -> DataFrame:
+    """Typed-in birth dates as dates, with a flag for text that is not a date."""
+    return passengers.select(
+        "passenger_id",
+        parse_typed_date("dob").alias("dob_date"),
+        typed_date_is_valid("dob").alias("dob_valid"),
+    )
