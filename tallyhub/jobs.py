@@ -22,7 +22,8 @@ from tallyhub.sources.files import (
     read_json_documents,
     write_json_documents,
 )
-from tallyhub.sources.tables import TABLE_SCHEMAS, read_table
+from tallyhub.sources.tables import TABLE_SCHEMAS, read_table, table_path
+from tallyhub.streaming import jobs as streams
 
 # Month shown by the single-month territory report when run as a job.
 REPORT_YEAR, REPORT_MONTH = 2023, 10
@@ -412,3 +413,60 @@ def approx_order_value_median(spark: SparkSession, folder: str) -> DataFrame:
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
     (details,) = _read(spark, folder, "order_details")
     return estimates.approx_top_products(details)
+
+
+# Streams ----------------------------------------------------------------------
+#
+# Each job streams its table from ``folder``, processes everything available,
+# and returns the result as stored in its output folder.
+
+
+def _run(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_bag_admission(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "stream_bag_admission")
+    _run(streams.start_bag_admission(spark, table_path(folder, "bag_events"), out))
+    return streams.bag_admission_result(spark, out)
+
+
+def stream_order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    (headers,) = _read(spark, folder, "order_headers")
+    out = run_dir(spark, "stream_order_totals")
+    _run(streams.start_order_totals(spark, table_path(folder, "order_details"), headers, out))
+    return streams.order_totals_result(spark, out)
+
+
+def stream_checkin_limit_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "stream_checkin_limit_alerts")
+    _run(streams.start_checkin_limit_alerts(spark, table_path(folder, "bag_events"), out))
+    return streams.checkin_limit_result(spark, out)
+
+
+def stream_lost_luggage(spark: SparkSession, folder: str) -> DataFrame:
+    tickets, passengers, flights, staff = _read(spark, folder, "tickets", "passengers", "flights", "staff")
+    out = run_dir(spark, "stream_lost_luggage")
+    _run(streams.start_lost_luggage(spark, table_path(folder, "bag_events"), out))
+    return streams.lost_luggage_result(spark, out, tickets, passengers, flights, staff)
+
+
+def stream_bag_event_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "stream_bag_event_dedupe")
+    _run(streams.start_bag_event_dedupe(spark, table_path(folder, "bag_events"), out))
+    return streams.bag_event_dedupe_result(spark, out)
+
+
+def stream_airline_punctuality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    out = run_dir(spark, "stream_airline_punctuality_counts")
+    _run(streams.start_airline_punctuality_counts(spark, table_path(folder, "flights"), out))
+    return streams.airline_punctuality_result(spark, out)
+
+
+def stream_daily_product_qty(spark: SparkSession, folder: str) -> DataFrame:
+    (headers,) = _read(spark, folder, "order_headers")
+    out = run_dir(spark, "stream_daily_product_qty")
+    _run(streams.start_daily_product_qty(spark, table_path(folder, "order_details"), headers, out))
+    return streams.daily_product_qty_result(spark, out)
