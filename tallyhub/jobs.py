@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhub.functions import sql as sqlfn
 from tallyhub.operators.ids import consecutive_ids
-from tallyhub.plans import airport, baggage, bom, estimates, sales
+from tallyhub.plans import airport, baggage, bom, calendar, estimates, sales
 from tallyhub.rules import admission, checks, guards, loads, totals
 from tallyhub.session import run_dir
 from tallyhub.sources.files import (
@@ -112,6 +112,11 @@ def daily_product_qty(spark: SparkSession, folder: str) -> DataFrame:
     return sales.daily_product_qty(details, headers)
 
 
+def order_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    (headers,) = _read(spark, folder, "order_headers")
+    return calendar.order_calendar(spark, headers)
+
+
 def late_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     details, headers = _read(spark, folder, "order_details", "order_headers")
     return sales.late_order_lines(details, headers)

@@ -159,3 +159,13 @@ def test_unclaimed_owner_comes_from_the_inbound_ticket(spark):
     )
     got = baggage.unclaimed_luggage(bag(spark, rows), tickets, people).collect()
     assert [(r.ticket_id, r.first_name) for r in got] == [(70, "Owner")]
+
+
+def test_date_dimension(spark):
+    from tallyhub.plans.calendar import date_dimension
+
+    rows = date_dimension(spark, dt.date(2022, 8, 3), 3).collect()
+    assert [(r.date_id, r.day_of_week, r.week, r.month, r.quarter, r.year) for r in rows] == [
+        (1, 4, 32, 8, 3, 2022), (2, 5, 32, 8, 3, 2022), (3, 6, 32, 8, 3, 2022)]
+    assert date_dimension(spark, dt.date(2022, 8, 3), 0).count() == 0
+    assert date_dimension(spark, dt.date(2022, 8, 6), 2, first_id=4).collect()[1].date_id == 5
