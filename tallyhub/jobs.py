@@ -327,23 +327,8 @@ def bag_quota_admission(spark: SparkSession, folder: str) -> DataFrame:
     (events,) = _read(spark, folder, "bag_events")
     decided = admission.bag_quota_admission(events, BAG_CUTOFF)
     base = run_dir(spark, "inbound_admission")
-    checked = decided.withColumn(
-        "violations",
-        F.when(F.col("admitted"), F.array().cast("array<string>")).otherwise(
-            F.array(F.lit("ticket_bag_limit"))
-        ),
-    )
-    loads.validated_load(checked.drop("admitted"), f"{base}/inbound", f"{base}/rejected")
-    stored = spark.read.parquet(f"{base}/inbound").withColumn("admitted", F.lit(True))
-    rejected = spark.read.parquet(f"{base}/rejected") if not decided.where(
-        ~F.col("admitted")
-    ).isEmpty() else None
-    result = stored.select("luggage_id", "ticket_id", "event_time", "admitted")
-    if rejected is not None:
-        result = result.unionByName(
-            rejected.select("luggage_id", "ticket_id", "event_time", F.lit(False).alias("admitted"))
-        )
-    return result
+    stored = admission.admit_inbound_bags(decided, f"{base}/inbound", f"{base}/rejected")
+    return stored.select("luggage_id", "ticket_id", "event_time", "admitted")
 
 
 def guard_unclaimed_deletes(spark: SparkSession, folder: str) -> DataFrame:

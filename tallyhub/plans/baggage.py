@@ -73,10 +73,14 @@ def lost_luggage(
     )
 
 
-def lost_luggage_by_stage(events: DataFrame, tickets: DataFrame, staff: DataFrame) -> DataFrame:
+def lost_luggage_by_stage(
+    events: DataFrame, tickets: DataFrame, staff: DataFrame, passengers: DataFrame | None = None
+) -> DataFrame:
     """Checked bags missing a sorting or a loading record, by ticket, agent and flight.
 
-    The bag id is not shown, so identical rows are expected and kept.
+    The bag id is not shown, so identical rows are expected and kept.  With
+    ``passengers``, the ticket holder's name, phone and address are added
+    (tickets whose passenger is unknown are then dropped).
     """
     complete = (
         events.where(F.col("stage").isin("sorting", "loading"))
@@ -94,8 +98,8 @@ def lost_luggage_by_stage(events: DataFrame, tickets: DataFrame, staff: DataFram
         .select("luggage_id", "ticket_id", "staff_id")
         .dropDuplicates()
     )
-    return (
-        qualifying.join(tickets.select("ticket_id", "flight_id"), "ticket_id", "inner")
+    out = (
+        qualifying.join(tickets.select("ticket_id", "flight_id", "passenger_id"), "ticket_id", "inner")
         .join(
             staff.select(
                 "staff_id",
@@ -106,10 +110,21 @@ def lost_luggage_by_stage(events: DataFrame, tickets: DataFrame, staff: DataFram
             "staff_id",
             "inner",
         )
-        .select(
-            "ticket_id", "staff_id", "flight_id", "staff_first_name", "staff_last_name",
-            "staff_contact_no",
-        )
+    )
+    cols = ["ticket_id", "staff_id", "flight_id", "staff_first_name", "staff_last_name",
+            "staff_contact_no"]
+    if passengers is None:
+        return out.select(*cols)
+    owners = passengers.select(
+        "passenger_id",
+        F.col("first_name").alias("passenger_first_name"),
+        F.col("last_name").alias("passenger_last_name"),
+        F.col("contact_no").alias("passenger_contact_no"),
+        F.col("address").alias("passenger_address"),
+    )
+    return out.join(owners, "passenger_id", "inner").select(
+        *cols, "passenger_first_name", "passenger_last_name", "passenger_contact_no",
+        "passenger_address",
     )
 
 

@@ -40,14 +40,16 @@ def order_lines(details: DataFrame, headers: DataFrame, header_cols: list[str])
 
 
 def _loyalty(total):
-    label = None
+    label = F.when(total == 0, "No Order")
     for lo, hi, name in LOYALTY_BANDS:
         cond = total >= lo if hi is None else total.between(lo, hi)
-        label = F.when(cond, name) if label is None else label.when(cond, name)
+        label = label.when(cond, name)
     return label
 
 
-def _named_customer_orders(accounts: DataFrame, headers: DataFrame, min_id: int) -> DataFrame:
+def _named_customer_orders(
+    accounts: DataFrame, headers: DataFrame, min_id: int, include_inactive: bool = False
+) -> DataFrame:
     counts = (
         headers.where(F.col("customer_id") > min_id)
         .groupBy("customer_id")
@@ -56,16 +58,23 @@ def _named_customer_orders(accounts: DataFrame, headers: DataFrame, min_id: int)
     people = accounts.where(
         (F.col("customer_id") > min_id) & F.col("person_id").isNotNull()
     ).select("customer_id", "territory_id", "first_name", "last_name")
+    if include_inactive:
+        return people.join(counts, "customer_id", "left").withColumn(
+            "total_orders", F.coalesce(F.col("total_orders"), F.lit(0)).cast("long")
+        )
     return people.join(counts, "customer_id", "inner")
 
 
-def customer_loyalty(accounts: DataFrame, headers: DataFrame, min_id: int = 25000) -> DataFrame:
+def customer_loyalty(
+    accounts: DataFrame, headers: DataFrame, min_id: int = 25000, include_inactive: bool = False
+) -> DataFrame:
     """Named customers above ``min_id`` with their order count and loyalty label.
 
-    Only customers with at least one order appear; orders of unknown
-    customers are ignored.
+    Only customers with at least one order appear unless ``include_inactive``,
+    which adds the others with 0 orders and the label 'No Order'.  Orders of
+    unknown customers are ignored.
     """
-    base = _named_customer_orders(accounts, headers, min_id)
+    base = _named_customer_orders(accounts, headers, min_id, include_inactive)
     return base.select(
         "customer_id",
         "territory_id",

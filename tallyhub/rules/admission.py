@@ -101,3 +101,29 @@ def bag_limit_check(events: DataFrame, limit: int = 3) -> DataFrame:
         .agg(F.count_distinct("luggage_id").alias("bags"))
         .where(F.col("bags") > limit)
     )
+
+
+def admit_inbound_bags(
+    decided: DataFrame, target: str, quarantine: str | None = None, on_error: str = "quarantine"
+) -> DataFrame:
+    """Store quota decisions: admitted rows are appended to ``target``.
+
+    ``on_error='quarantine'`` appends rejected rows to ``quarantine``;
+    ``'fail'`` raises :class:`~tallyhub.rules.loads.BatchRejected` and writes
+    nothing when any row is rejected.  The decisions are checkpointed first, so
+    both tables come from one evaluation; they are returned.
+    """
+    from tallyhub.rules.loads import BatchRejected
+    from tallyhub.session import shared_dir
+
+    if on_error not in ("quarantine", "fail"):
+        raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
+    shared_dir(decided.sparkSession)
+    decided = decided.checkpoint(eager=True)
+    rejected = decided.where(~F.col("admitted"))
+    if on_error == "fail" and not rejected.isEmpty():
+        raise BatchRejected("inbound batch holds bags over the ticket limit")
+    decided.where(F.col("admitted")).drop("admitted").write.mode("append").parquet(target)
+    if on_error == "quarantine" and quarantine is not None:
+        rejected.drop("admitted").write.mode("append").parquet(quarantine)
+    return decided

@@ -42,6 +42,18 @@ def apply_guard(
     return flagged
 
 
+def snapshot_changes(old: DataFrame, new: DataFrame, op_col: str = "op") -> DataFrame:
+    """The change set between two snapshots of a table: rows only in ``new``
+    are inserts (``I``), rows only in ``old`` are deletes (``D``).
+
+    Rows compare on every column with NULL equal to NULL; a repeated row
+    counts as often as it is repeated (bag difference).
+    """
+    inserts = new.exceptAll(old).withColumn(op_col, F.lit(INSERT))
+    deletes = old.exceptAll(new).withColumn(op_col, F.lit(DELETE))
+    return inserts.unionByName(deletes)
+
+
 def unclaimed_changes(events: DataFrame) -> DataFrame:
     """Change set against the unclaimed-bag table: every unclaimed record."""
     return events.where(F.col("stage") == "unclaimed").select("luggage_id", "op", "event_time")

@@ -169,3 +169,12 @@ def test_date_dimension(spark):
         (1, 4, 32, 8, 3, 2022), (2, 5, 32, 8, 3, 2022), (3, 6, 32, 8, 3, 2022)]
     assert date_dimension(spark, dt.date(2022, 8, 3), 0).count() == 0
     assert date_dimension(spark, dt.date(2022, 8, 6), 2, first_id=4).collect()[1].date_id == 5
+
+
+def test_loyalty_can_include_customers_without_orders(spark):
+    accounts = spark.createDataFrame([(30001, 1, "F", "L", 1, "AW"), (30002, 2, "F", "L", 1, "AW")],
+                                     TABLE_SCHEMAS["accounts"])
+    h = headers(spark, [(1, 30001, None, 1, D, 1)])
+    got = {r.customer_id: (r.total_orders, r.loyalty)
+           for r in sales.customer_loyalty(accounts, h, include_inactive=True).collect()}
+    assert got == {30001: (1, "One Order"), 30002: (0, "No Order")}

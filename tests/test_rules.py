@@ -197,3 +197,23 @@ def test_order_line_load_skips_redelivered_lines(spark, data_dir, scratch):
     second = loads.load_order_lines(details, headers, products, f"{scratch}/l", f"{scratch}/q")
     assert second.accepted == 0
     assert spark.read.parquet(f"{scratch}/l").count() == first.accepted
+
+
+def test_snapshot_changes_feed_the_guards(spark):
+    old = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], "k long, v string")
+    new = spark.createDataFrame([(2, "b"), (3, None)], "k long, v string")
+    changes = guards.snapshot_changes(old, new)
+    assert sorted(tuple(r) for r in changes.collect()) == [(1, "a", "D"), (2, "b", "D"), (3, None, "I")]
+    flagged = guards.guard_changes(changes, guards.DELETE)
+    assert flagged.where("rejected").count() == 2
+
+
+def test_quota_fail_mode_writes_nothing(spark, scratch):
+    rows = [inbound(1, 7, 1), inbound(2, 7, 2), inbound(3, 7, 3), inbound(4, 7, 4)]
+    decided = admission.bag_quota_admission(events(spark, rows))
+    with pytest.raises(loads.BatchRejected):
+        admission.admit_inbound_bags(decided, f"{scratch}/in", on_error="fail")
+    assert loads.read_if_exists(spark, f"{scratch}/in") is None
+    stored = admission.admit_inbound_bags(decided, f"{scratch}/in", f"{scratch}/out")
+    assert spark.read.parquet(f"{scratch}/in").count() == 3
+    assert spark.read.parquet(f"{scratch}/out").count() == stored.where("NOT admitted").count() == 1
