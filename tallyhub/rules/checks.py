@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhub.functions.scalar import parse_typed_date, typed_date_is_valid, violations
@@ -61,14 +61,26 @@ def check_checkin_not_null(events: DataFrame) -> DataFrame:
     )
 
 
-def key_checks(batch: DataFrame, stored: DataFrame | None, key: str) -> DataFrame:
-    """Add key columns to ``batch``: ``_key_count`` (rows of the batch with the
-    same key) and ``_key_stored`` (key already in ``stored``).
+def key_counts(batch: DataFrame, keys: str | Sequence[str], out_col: str = "_key_count") -> DataFrame:
+    """Add ``out_col``: how many rows of ``batch`` share the row's non-NULL key.
 
-    The per-key count is a window on the key, computed in the same shuffle as
-    the join to stored keys.
+    The counts come from a grouped count (map-side partial aggregation), joined
+    back on the key, rather than a window over the key: a window would sort all
+    rows of a hot key, or all NULL keys, in one task.  Rows with a NULL key part
+    get NULL.
     """
-    counted = batch.withColumn("_key_count", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    cols = [keys] if isinstance(keys, str) else list(keys)
+    present = batch
+    for c in cols:
+        present = present.where(F.col(c).isNotNull())
+    counts = present.groupBy(*cols).agg(F.count(F.lit(1)).alias(out_col))
+    return batch.join(counts, cols, "left")
+
+
+def key_checks(batch: DataFrame, stored: DataFrame | None, key: str) -> DataFrame:
+    """Add key columns to ``batch``: ``_key_count`` (rows of the batch with the
+    same key) and ``_key_stored`` (key already in ``stored``)."""
+    counted = key_counts(batch, key)
     if stored is None:
         return counted.withColumn("_key_stored", F.lit(False))
     return flag_members(counted, stored.where(F.col(key).isNotNull()), key, "_key_stored")

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,7 @@ from tallyhub.operators.joins import anti_join_null_safe, flag_members
 from tallyhub.rules.checks import (
     PASSENGER_REQUIRED,
     key_checks,
+    key_counts,
     not_null_checks,
     passenger_type_checks,
 )
@@ -163,7 +164,7 @@ def check_order_line_batch(
     lines = flag_members(lines, headers.select("sales_order_id"), "sales_order_id", "_known_order")
     lines = flag_members(lines, products.select("product_id"), "product_id", "_known_product")
     key = ["sales_order_id", "line_no"]
-    lines = lines.withColumn("_key_count", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+    lines = key_counts(lines, key)
     if stored is not None:
         lines = flag_members(lines, stored.select(*key), key, "_key_stored")
     else:

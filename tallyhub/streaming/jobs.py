@@ -113,25 +113,19 @@ def start_order_totals(
 ) -> StreamingQuery:
     """Keep order amounts before tax current as order lines arrive.
 
-    Each micro-batch stores its new distinct lines (of known orders) and
-    recomputes only the orders those lines touch, from all their lines so far.
+    Spark's state store drops repeated deliveries and keeps a running sum per
+    order; each micro-batch writes only the orders whose amount changed to
+    ``out/totals`` (update mode), so no batch re-reads earlier lines.  Lines
+    of unknown orders are dropped by a semi join with the fixed headers.
     """
     lines = stream_table(spark, source, "order_details", max_files_per_trigger).select(*LINE_COLS)
     orders = headers.select("sales_order_id").dropDuplicates()
-    line_schema = TABLE_SCHEMAS["order_details"]
+    amounts = order_amounts(lines.dropDuplicates().join(orders, "sales_order_id", "left_semi"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        known = batch.dropDuplicates().join(orders, "sales_order_id", "left_semi")
-        seen = read_batches(s, f"{out}/lines", line_schema, before=batch_id)
-        fresh = anti_join_null_safe(known, seen.select(*LINE_COLS), LINE_COLS)
-        write_batch(fresh, f"{out}/lines", batch_id)
-        stored = read_batches(s, f"{out}/lines", line_schema, upto=batch_id)
-        touched = stored.where(F.col(BATCH_COL) == batch_id).select("sales_order_id").dropDuplicates()
-        amounts = order_amounts(stored.join(touched, "sales_order_id", "left_semi"))
-        write_batch(amounts, f"{out}/totals", batch_id)
-
-    return _start(lines, out, trigger, foreach_batch=process)
+        write_batch(batch, f"{out}/totals", batch_id)
+
+    return _start(amounts, out, trigger, foreach_batch=process, outputMode="update")
 
 
 def order_totals_result(spark: SparkSession, out: str) -> DataFrame:
