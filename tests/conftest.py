@@ -9,10 +9,8 @@ from tallyhub.session import build_session
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", "tallyhub-tests", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="tallyhub-tests-")
-        session.conf.set("spark.checkpoint.dir", path)
-        session.sparkContext.setCheckpointDir(path)
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tallyhub-tests-"))
     yield session
 
 
