@@ -90,7 +90,9 @@ def walk_levels(
     rows = collected[0]
     for more in collected[1:]:
         rows = rows.unionByName(more)
-    return LevelWalk(rows=rows)
+    # One materialisation of all levels, so reports that read the walk more
+    # than once (leaves, roll-ups) do not recompute every level's join.
+    return LevelWalk(rows=_checkpoint(rows))
 
 
 def transitive_closure(
