@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhub.functions.scalar import punctuality
-from tallyhub.operators.joins import anti_join_null_safe
+from tallyhub.operators.joins import anti_join_null_safe, null_safe_on
 from tallyhub.plans import baggage
 from tallyhub.plans.airport import punctuality_counts
 from tallyhub.rules.admission import quota_admission
@@ -68,29 +68,40 @@ def start_bag_admission(
 ) -> StreamingQuery:
     """Admit inbound bags as they arrive, at most ``limit`` per ticket.
 
-    State is the decisions table itself: earlier admitted (ticket, bag) pairs
-    hold slots, and rows seen before are ignored.  Within a micro-batch rows
-    are taken in arrival order.  Admitted rows are appended to ``out/inbound``.
+    The stored tables are the state.  ``out/decisions`` holds every distinct
+    row seen with its decision, partitioned by event month: an exact repeat has
+    the same event time, so a micro-batch reads only the months it contains to
+    drop rows seen before.  ``out/inbound`` holds the admitted rows; the pairs
+    stored there for the batch's tickets hold slots.  Within a micro-batch
+    rows are taken in arrival order.
     """
     events = stream_table(spark, source, "bag_events", max_files_per_trigger)
     inbound = events.where(F.col("stage") == "inbound")
+    inbound_schema = TABLE_SCHEMAS["bag_events"]
 
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         rows = batch.groupBy(*EVENT_COLS).agg(F.min(F.struct(*ARRIVAL)).alias("_arrival"))
-        first = rows.limit(1).collect()
-        if not first:
+        rows = rows.withColumn("event_month", F.trunc(F.to_date("event_time"), "month"))
+        rows = rows.checkpoint(eager=True)
+        # Distinct calendar months of one micro-batch: a small, bounded list.
+        months = [r[0] for r in rows.select("event_month").distinct().collect()]
+        if not months:
             return
-        arrival_schema = rows.schema["_arrival"]
-        decision_schema = schema_of(rows, EVENT_COLS)
-        decision_schema = decision_schema.add(arrival_schema).add("admitted", "boolean")
-        seen = read_batches(s, f"{out}/decisions", decision_schema, before=batch_id)
+        decision_schema = schema_of(rows, DECISION_COLS[:-1] + ["event_month"]).add("admitted", "boolean")
+        seen = read_batches(s, f"{out}/decisions", decision_schema, before=batch_id).where(
+            F.col("event_month").isin(months) | F.col("event_month").isNull()
+        )
         fresh = anti_join_null_safe(rows, seen, EVENT_COLS)
-        held = seen.where(F.col("admitted")).select("ticket_id", "luggage_id")
+        stored = read_batches(s, f"{out}/inbound", inbound_schema, before=batch_id)
+        pairs = stored.select("ticket_id", "luggage_id")
+        tickets = rows.select("ticket_id").dropDuplicates()
+        held = pairs.join(tickets, null_safe_on(pairs, tickets, ["ticket_id"]), "left_semi")
         decided = quota_admission(fresh, held, "ticket_id", "luggage_id", ["_arrival"], limit)
-        write_batch(decided.select(*DECISION_COLS), f"{out}/decisions", batch_id)
+        write_batch(decided.select(*DECISION_COLS, "event_month").repartition("event_month"),
+                    f"{out}/decisions", batch_id, partition_by=["event_month"])
         written = read_batches(s, f"{out}/decisions", decision_schema, upto=batch_id).where(
-            F.col(BATCH_COL) == batch_id
+            (F.col(BATCH_COL) == batch_id) & (F.col("event_month").isin(months) | F.col("event_month").isNull())
         )
         write_batch(written.where(F.col("admitted")).select(*EVENT_COLS), f"{out}/inbound", batch_id)
 

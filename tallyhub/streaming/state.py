@@ -12,17 +12,20 @@ from pyspark.sql.types import LongType, StructField, StructType
 BATCH_COL = "batch_id"
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(
+    df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()
+) -> None:
     """Write ``df`` as micro-batch ``batch_id`` of the table at ``path``.
 
-    Dynamic partition overwrite replaces only that batch's folder, so a
-    replayed micro-batch leaves one copy of its rows.
+    Dynamic partition overwrite replaces only that batch's folders, so a
+    replayed micro-batch leaves one copy of its rows.  ``partition_by`` adds
+    outer partition columns that readers can prune on.
     """
     (
         df.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COL)
+        .partitionBy(*partition_by, BATCH_COL)
         .parquet(path)
     )
 
