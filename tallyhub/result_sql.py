@@ -1,4 +1,4 @@
-"""Reference SQL kept beside the reports as an independent statement of results.
+"""SQL kept beside the reports as an independent statement of their results.
 
 Each ``<name>.sql`` file next to a report's code restates, in portable SQL
 over the tables registered under their own names, what that report returns.
@@ -22,8 +22,8 @@ SAME_RESULT = {
 }
 
 
-def reference_sql(name: str) -> str | None:
-    """The reference SQL text for ``name``, or None when there is none."""
+def result_sql(name: str) -> str | None:
+    """The result SQL text for ``name``, or None when there is none."""
     name = SAME_RESULT.get(name, name)
     for package in _PACKAGES:
         path = resources.files(package) / f"{name}.sql"
@@ -32,8 +32,8 @@ def reference_sql(name: str) -> str | None:
     return None
 
 
-def reference_names() -> list[str]:
-    """Names of all reports that have reference SQL."""
+def result_sql_names() -> list[str]:
+    """Names of all reports that have result SQL."""
     names = []
     for package in _PACKAGES:
         for entry in resources.files(package).iterdir():

@@ -3,10 +3,10 @@
 import pytest
 
 from tallyhub import jobs
-from tallyhub.reference_sql import reference_names
+from tallyhub.result_sql import result_sql_names
 
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct"]
-REPORTS = [n for n in reference_names() if not n.startswith("stream_")] + [
+REPORTS = [n for n in result_sql_names() if not n.startswith("stream_")] + [
     "approx_distinct_customers_per_territory", "approx_distinct_passengers_per_airline",
     "approx_bag_weight_quantiles", "approx_order_value_median", "approx_top_products",
 ]
