@@ -1,9 +1,11 @@
 """Approximate distinct counts, quantiles and frequent items.
 
-These use Spark's mergeable sketches: HyperLogLog++ for distinct counts and
-the Greenwald-Khanna summary behind ``percentile_approx`` for quantiles.  Each
-map task builds a small sketch per group and only sketches are shuffled, so
-the shuffle volume depends on the number of groups, not on the number of rows.
+These use Spark's mergeable sketches: the DataSketches HyperLogLog sketch
+(``hll_sketch_agg``) for distinct counts and the Greenwald-Khanna summary
+behind ``percentile_approx`` for quantiles.  Each map task builds a small
+sketch per group and only sketches are shuffled, so the shuffle volume
+depends on the number of groups, not on the number of rows.  The HLL sketches
+can also be kept (``distinct_sketches``) and merged later with ``hll_union``.
 """
 
 from __future__ import annotations
@@ -13,24 +15,34 @@ from pyspark.sql import functions as F
 
 from tallyhub.plans.baggage import checkins
 
-# Relative standard deviation of the distinct-count sketch; 1% keeps nearly
-# every estimate within a few percent of the true count.
-DISTINCT_RSD = 0.01
+# log2 of the HLL sketch's bucket count: 2^14 buckets give a relative
+# standard error of about 0.8%, so estimates stay well within 5%.
+HLL_LG_K = 14
 # Accuracy of the quantile summary: rank error at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_customers_per_territory(headers: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def distinct_estimate(col: str, lg_k: int = HLL_LG_K):
+    """Aggregate: estimated number of distinct values of ``col``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)).cast("double")
+
+
+def distinct_sketches(df: DataFrame, keys: list[str], col: str, lg_k: int = HLL_LG_K) -> DataFrame:
+    """One binary HLL sketch of ``col`` per group, for storing and merging later."""
+    return df.groupBy(*keys).agg(F.hll_sketch_agg(col, lg_k).alias("sketch"))
+
+
+def approx_distinct_customers_per_territory(headers: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Estimated number of distinct ordering customers per territory."""
     return (
         headers.where(F.col("territory_id").isNotNull())
         .groupBy("territory_id")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("double").alias("est_customers"))
+        .agg(distinct_estimate("customer_id", lg_k).alias("est_customers"))
     )
 
 
 def approx_distinct_passengers_per_airline(
-    tickets: DataFrame, flights: DataFrame, rsd: float = DISTINCT_RSD
+    tickets: DataFrame, flights: DataFrame, lg_k: int = HLL_LG_K
 ) -> DataFrame:
     """Estimated number of distinct passengers per airline (tickets of unknown
     flights are ignored)."""
@@ -38,7 +50,7 @@ def approx_distinct_passengers_per_airline(
         tickets.select("flight_id", "passenger_id")
         .join(flights.select("flight_id", "airline_id"), "flight_id", "inner")
         .groupBy("airline_id")
-        .agg(F.approx_count_distinct("passenger_id", rsd).cast("double").alias("est_passengers"))
+        .agg(distinct_estimate("passenger_id", lg_k).alias("est_passengers"))
     )
 
 

@@ -112,3 +112,47 @@ def test_both_lost_bag_views_agree_on_complete_records(spark, data_dir):
             valid.where("stage = 'loading'").select("luggage_id"), "luggage_id"),
         "luggage_id", "left_anti").select("luggage_id").distinct().count()
     assert lost == qualifying
+
+
+def test_distinct_estimates_stay_within_five_percent(spark, data_dir):
+    from tallyhub.plans import estimates
+
+    folder = f"{data_dir}/odd"
+    headers = read_table(spark, folder, "order_headers")
+    got = {r.territory_id: r.est_customers for r in estimates.approx_distinct_customers_per_territory(headers).collect()}
+    exact = {r.territory_id: r.n for r in headers.where("territory_id IS NOT NULL").groupBy("territory_id")
+             .agg(F.countDistinct("customer_id").alias("n")).collect()}
+    assert got.keys() == exact.keys()
+    assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+    big = spark.range(200_000).select((F.col("id") % 3).alias("g"), (F.col("id") * 7919).alias("v"))
+    for r in big.groupBy("g").agg(estimates.distinct_estimate("v").alias("e")).collect():
+        assert abs(r.e - 200_000 / 3) <= 0.05 * 200_000 / 3
+
+
+def test_quantiles_are_within_one_percent_of_rank(spark, data_dir):
+    from tallyhub.plans import estimates
+
+    folder = f"{data_dir}/odd"
+    headers = read_table(spark, folder, "order_headers")
+    got = estimates.approx_order_value_median(headers).collect()
+    values = {}
+    for r in headers.where("territory_id IS NOT NULL").select("territory_id", F.year("order_date").alias("y"), "total_due").collect():
+        values.setdefault((r.territory_id, r.y), []).append(r.total_due)
+    assert len(got) == len(values)
+    for r in got:
+        vs = values[(r.territory_id, r.year)]
+        share = sum(v <= r.median_due for v in vs) / len(vs)
+        assert r.median_due in vs
+        assert 0.49 - 1 / len(vs) <= share <= 0.51 + 1 / len(vs)
+
+
+def test_frequent_products_cover_the_heavy_hitters(spark, data_dir):
+    from tallyhub.plans import estimates
+
+    details = read_table(spark, f"{data_dir}/odd", "order_details")
+    n = details.count()
+    counts = {r.product_id: r["count"] for r in details.groupBy("product_id").count().collect()}
+    got = {r.product_id: r.est_lines for r in estimates.approx_top_products(details).collect()}
+    assert {p for p, c in counts.items() if c >= 0.02 * n} <= set(got)
+    assert all(counts[p] >= 0.01 * n for p in got)
+    assert all(abs(got[p] - counts[p]) <= 0.005 * n for p in got)
