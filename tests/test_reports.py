@@ -3,7 +3,6 @@
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from tallyhub.plans import airport, baggage, sales
 from tallyhub.sources.tables import TABLE_SCHEMAS

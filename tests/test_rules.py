@@ -5,7 +5,6 @@ import random
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tallyhub.rules import admission, checks, crypto, fines, guards, loads, totals
 from tallyhub.sources.tables import TABLE_SCHEMAS
