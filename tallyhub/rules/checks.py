@@ -12,6 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 from tallyhub.functions.scalar import parse_typed_date, typed_date_is_valid, violations
 from tallyhub.operators.joins import flag_members
@@ -50,6 +51,36 @@ def check_passenger_types(passengers: DataFrame) -> DataFrame:
     return passengers.select("passenger_id", violations(*passenger_type_checks()).alias("violations"))
 
 
+def type_checks(
+    schema: StructType, lengths: Mapping[str, int] | None = None
+) -> list[tuple[str, object]]:
+    """(name, failing condition) pairs for raw text columns against ``schema``.
+
+    A value fails its declared type when it is present but does not convert
+    (``try_cast`` gives NULL); a text value fails its length when it has more
+    than ``lengths[name]`` characters.  NULL passes; required values are a
+    separate rule.
+    """
+    lengths = lengths or {}
+    out = []
+    for field in schema.fields:
+        c = F.col(field.name)
+        if not isinstance(field.dataType, StringType):
+            out.append((field.name, c.isNotNull() & c.try_cast(field.dataType).isNull()))
+        if field.name in lengths:
+            out.append((f"{field.name}_length", F.char_length(c.cast("string")) > lengths[field.name]))
+    return out
+
+
+def check_types(
+    batch: DataFrame, id_cols: Sequence[str], schema: StructType,
+    lengths: Mapping[str, int] | None = None,
+) -> DataFrame:
+    """Rows of a raw (text) batch with the names of values that break the
+    declared types and lengths."""
+    return batch.select(*id_cols, violations(*type_checks(schema, lengths)).alias("violations"))
+
+
 def not_null_checks(required: Sequence[str]) -> list[tuple[str, object]]:
     return [(c, F.col(c).isNull()) for c in required]
 

@@ -216,3 +216,14 @@ def test_quota_fail_mode_writes_nothing(spark, scratch):
     stored = admission.admit_inbound_bags(decided, f"{scratch}/in", f"{scratch}/out")
     assert spark.read.parquet(f"{scratch}/in").count() == 3
     assert spark.read.parquet(f"{scratch}/out").count() == stored.where("NOT admitted").count() == 1
+
+
+def test_generic_type_checks_flag_unconvertible_and_long_values(spark):
+    from pyspark.sql.types import DecimalType, IntegerType, StringType, StructField, StructType
+
+    schema = StructType([StructField("n", IntegerType()), StructField("w", DecimalType(8, 2)),
+                         StructField("s", StringType())])
+    raw = spark.createDataFrame([("1", "12.50", "ok", 1), ("x", "1e12", "toolong", 2), (None, None, None, 3)],
+                                "n string, w string, s string, id int")
+    got = {r.id: r.violations for r in checks.check_types(raw, ["id"], schema, {"s": 5}).collect()}
+    assert got == {1: [], 2: ["n", "s_length", "w"], 3: []}
