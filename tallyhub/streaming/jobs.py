@@ -82,8 +82,13 @@ def start_bag_admission(
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         rows = batch.groupBy(*EVENT_COLS).agg(F.min(F.struct(*ARRIVAL)).alias("_arrival"))
-        rows = rows.withColumn("event_month", F.trunc(F.to_date("event_time"), "month"))
-        rows = rows.checkpoint(eager=True)
+        rows = rows.withColumn("event_month", F.trunc(F.to_date("event_time"), "month")).persist()
+        try:
+            _admit_batch(s, rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    def _admit_batch(s: SparkSession, rows: DataFrame, batch_id: int) -> None:
         # Distinct calendar months of one micro-batch: a small, bounded list.
         months = [r[0] for r in rows.select("event_month").distinct().collect()]
         if not months:
