@@ -22,13 +22,31 @@ RECOMMENDED_CONF = {
 }
 
 
+# Settings for large clusters (hundreds of executors, tens of TB per job):
+# start with many shuffle partitions and let adaptive execution coalesce them
+# to ~128 MB each, split input files at 256 MB, and keep streaming state in
+# RocksDB so large de-duplication state does not live on the JVM heap.
+CLUSTER_CONF = {
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16384",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(
     master: str = "local[*]",
     app_name: str = "tallyhub",
     shuffle_partitions: int = 8,
     extra_conf: dict[str, str] | None = None,
 ) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    Pass ``extra_conf=CLUSTER_CONF`` (plus ``shuffle_partitions`` sized to
+    the cluster) when building a session for large inputs.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(RECOMMENDED_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
