@@ -12,27 +12,28 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: adaptive execution re-plans joins from
-# runtime sizes (broadcast conversion, skew splitting, partition coalescing).
+# runtime sizes (broadcast conversion, skew splitting, partition coalescing),
+# and streaming state (de-duplication keys, running sums) lives in RocksDB
+# off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
 # Settings for large clusters (hundreds of executors, tens of TB per job):
 # start with many shuffle partitions and let adaptive execution coalesce them
-# to ~128 MB each, split input files at 256 MB, and keep streaming state in
-# RocksDB so large de-duplication state does not live on the JVM heap.
+# to ~128 MB each, and split input files at 256 MB.
 CLUSTER_CONF = {
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "16384",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
