@@ -1,4 +1,9 @@
-"""Join helpers: size-checked broadcasts, membership flags, null-safe keys."""
+"""Join helpers: membership flags and null-safe keys.
+
+Broadcasts are left to Spark: the planner's size estimate and adaptive
+execution's runtime statistics pick a broadcast for small sides and fall
+back to a shuffled join otherwise.
+"""
 
 from __future__ import annotations
 
@@ -7,25 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Row bound under which a dimension side is broadcast.  Tables of fixed
-# content (runways, territories) stay far below it; catalogue-sized tables
-# that grow with the data fall back to a shuffled join.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows.
-
-    The check is a bounded count (``limit(max_rows + 1)``), so it never reads
-    more than ``max_rows + 1`` rows.  Above the bound the plain DataFrame is
-    returned and the optimizer picks a shuffled join, which adaptive execution
-    may still turn into a broadcast from runtime sizes.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
     """Join condition equating ``keys`` with NULL equal to NULL."""
     cond = None
