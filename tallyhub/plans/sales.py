@@ -3,9 +3,11 @@
 Conventions:
 
 * Order lines are the *distinct* rows of ``order_details``: a line delivered
-  twice counts once.  The lines are hash-partitioned on ``sales_order_id``
-  before the de-duplication, so de-duplication and the join to the headers
-  share one shuffle of the largest table.
+  twice counts once.  De-duplication combines copies map-side before its
+  shuffle, so even a large group of repeated deliveries never lands whole in
+  one task; the join to the headers then shuffles on ``sales_order_id`` (or
+  broadcasts the headers when they are small), where adaptive execution
+  splits any hot order.
 * Aggregates run before joins to dimension tables wherever the result allows,
   so a hot key (one product on a tenth of all lines) is collapsed by the
   map-side partial aggregate before anything is shuffled on it.
@@ -29,8 +31,8 @@ LOYALTY_BANDS = [(1, 1, "One Order"), (2, 5, "Regular"), (6, 10, "Often"), (11,
 
 
 def distinct_lines(details: DataFrame) -> DataFrame:
-    """Order lines with exact repeats removed, partitioned by order id."""
-    return details.repartition("sales_order_id").dropDuplicates()
+    """Order lines with exact repeats removed."""
+    return details.dropDuplicates()
 
 
 def order_lines(details: DataFrame, headers: DataFrame, header_cols: list[str]) -> DataFrame:

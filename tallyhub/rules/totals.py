@@ -10,11 +10,7 @@ AMOUNT_TYPE = "decimal(38,4)"
 
 def known_order_lines(details: DataFrame, headers: DataFrame) -> DataFrame:
     """Distinct order lines whose order exists."""
-    return (
-        details.repartition("sales_order_id")
-        .dropDuplicates()
-        .join(headers.select("sales_order_id"), "sales_order_id", "left_semi")
-    )
+    return details.dropDuplicates().join(headers.select("sales_order_id"), "sales_order_id", "left_semi")
 
 
 def order_amounts(lines: DataFrame) -> DataFrame:

@@ -103,7 +103,10 @@ def start_bag_admission(
         tickets = rows.select("ticket_id").dropDuplicates()
         held = pairs.join(tickets, null_safe_on(pairs, tickets, ["ticket_id"]), "left_semi")
         decided = quota_admission(fresh, held, "ticket_id", "luggage_id", ["_arrival"], limit)
-        write_batch(decided.select(*DECISION_COLS, "event_month").repartition("event_month"),
+        # Rebalance rather than repartition: most rows of a batch share the
+        # current month, and adaptive execution splits a skewed rebalance
+        # partition into several writer tasks.
+        write_batch(decided.select(*DECISION_COLS, "event_month").hint("rebalance", "event_month"),
                     f"{out}/decisions", batch_id, partition_by=["event_month"])
         written = read_batches(s, f"{out}/decisions", decision_schema, upto=batch_id).where(
             (F.col(BATCH_COL) == batch_id) & (F.col("event_month").isin(months) | F.col("event_month").isNull())
