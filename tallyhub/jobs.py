@@ -40,61 +40,73 @@ def _read(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
 
 
 def top_products_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's top-3 products by quantity (ties kept), listed, with their combined quantity."""
     headers, details = _read(spark, folder, "order_headers", "order_details")
     return sales.top_products_per_year(headers, details)
 
 
 def top_products_per_territory_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Top-3 products by quantity per territory and year, listed, with their combined quantity."""
     headers, details = _read(spark, folder, "order_headers", "order_details")
     return sales.top_products_per_territory_year(headers, details)
 
 
 def customer_loyalty(spark: SparkSession, folder: str) -> DataFrame:
+    """Named customers above id 25000 labelled by their number of orders."""
     accounts, headers = _read(spark, folder, "accounts", "order_headers")
     return sales.customer_loyalty(accounts, headers)
 
 
 def customer_rank_in_territory(spark: SparkSession, folder: str) -> DataFrame:
+    """The loyalty customers dense-ranked by order count within their territory."""
     accounts, headers = _read(spark, folder, "accounts", "order_headers")
     return sales.customer_rank_in_territory(accounts, headers)
 
 
 def worst_product_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """For every order date, the product(s) sold in the smallest quantity."""
     products, details, headers = _read(spark, folder, "products", "order_details", "order_headers")
     return sales.worst_product_per_day(products, details, headers)
 
 
 def top_salesperson_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's best salesperson(s) by summed order value, with bonus."""
     headers, reps = _read(spark, folder, "order_headers", "sales_reps")
     return sales.top_salesperson_per_year(headers, reps)
 
 
 def salesperson_yearly_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Every salesperson's yearly sales with their dense rank in the year."""
     headers, reps = _read(spark, folder, "order_headers", "sales_reps")
     return sales.salesperson_yearly_ranking(headers, reps)
 
 
 def salesperson_best_product_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Best products paired with largest orders for salespeople with an order above 450 units."""
     headers, details = _read(spark, folder, "order_headers", "order_details")
     return sales.salesperson_best_product_order(headers, details)
 
 
 def territory_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per territory: distinct products, highest and total order value, three largest orders."""
     headers, details = _read(spark, folder, "order_headers", "order_details")
     return sales.territory_summary(headers, details)
 
 
 def orders_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Order counts per salesperson name and weekday (Sunday = 1)."""
     headers, reps = _read(spark, folder, "order_headers", "sales_reps")
     return sales.orders_by_weekday(headers, reps)
 
 
 def orders_by_weekday_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """Order counts per salesperson name, one column per weekday."""
     headers, reps = _read(spark, folder, "order_headers", "sales_reps")
     return sales.orders_by_weekday_pivot(headers, reps)
 
 
 def territory_month_sales_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Total order value per territory and calendar month."""
     headers, nation = _read(spark, folder, "order_headers", "nation")
     return sales.territory_month_sales_grid(headers, nation)
 
@@ -108,16 +120,19 @@ def territory_month_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_product_qty(spark: SparkSession, folder: str) -> DataFrame:
+    """Quantity sold per product and order date over distinct order lines."""
     details, headers = _read(spark, folder, "order_details", "order_headers")
     return sales.daily_product_qty(details, headers)
 
 
 def order_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    """One calendar row per day from the first to the last order date."""
     (headers,) = _read(spark, folder, "order_headers")
     return calendar.order_calendar(spark, headers)
 
 
 def late_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines that arrived more than a day after their order."""
     details, headers = _read(spark, folder, "order_details", "order_headers")
     return sales.late_order_lines(details, headers)
 
@@ -182,21 +197,25 @@ def order_line_validated_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bom_explosion(spark: SparkSession, folder: str) -> DataFrame:
+    """Current bill-of-materials edges below assembly 992, one row per path, with depth."""
     (edges,) = _read(spark, folder, "bom_edges")
     return bom.bom_explosion(edges)
 
 
 def bom_costliest_leaf(spark: SparkSession, folder: str) -> DataFrame:
+    """Leaves of the 992 explosion with the highest list price."""
     edges, products = _read(spark, folder, "bom_edges", "products")
     return bom.bom_costliest_leaf(edges, products)
 
 
 def bom_where_used(spark: SparkSession, folder: str) -> DataFrame:
+    """Every assembly containing each component, with the fewest levels between them."""
     (edges,) = _read(spark, folder, "bom_edges")
     return bom.bom_where_used(edges)
 
 
 def bom_rolled_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    """Units of each component needed for one unit of assembly 992."""
     (edges,) = _read(spark, folder, "bom_edges")
     return bom.bom_rolled_quantity(edges)
 
@@ -205,6 +224,7 @@ def bom_rolled_quantity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flight_punctuality(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights with a reported time labelled Early, On Time or Late."""
     (flights,) = _read(spark, folder, "flights")
     return airport.flight_punctuality(flights)
 
@@ -234,6 +254,7 @@ def flights_by_airline_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def airline_punctuality_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Early, on-time and late flight counts per airline."""
     (flights,) = _read(spark, folder, "flights")
     return airport.airline_punctuality_summary(flights)
 
@@ -256,11 +277,13 @@ def runway_utilization(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def runway_daily_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights per runway and day with the share of capacity used."""
     flights, runways = _read(spark, folder, "flights", "runways")
     return airport.runway_daily_load(flights, runways)
 
 
 def staff_reporting_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """Every manager above each staff member, with the levels between them."""
     (staff,) = _read(spark, folder, "staff")
     return airport.staff_reporting_chain(staff)
 
@@ -269,41 +292,49 @@ def staff_reporting_chain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lost_luggage(spark: SparkSession, folder: str) -> DataFrame:
+    """Bags checked in but never loaded, with passenger, flight, airline and agent."""
     tables = _read(spark, folder, "bag_events", "tickets", "passengers", "flights", "staff")
     return baggage.lost_luggage(*tables)
 
 
 def lost_luggage_by_stage(spark: SparkSession, folder: str) -> DataFrame:
+    """Checked bags missing a sorting or a loading record, by ticket, agent and flight."""
     events, tickets, staff = _read(spark, folder, "bag_events", "tickets", "staff")
     return baggage.lost_luggage_by_stage(events, tickets, staff)
 
 
 def unclaimed_luggage(spark: SparkSession, folder: str) -> DataFrame:
+    """Unclaimed arriving bags with the owner's contact details and address."""
     events, tickets, passengers = _read(spark, folder, "bag_events", "tickets", "passengers")
     return baggage.unclaimed_luggage(events, tickets, passengers)
 
 
 def bag_journey(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per outbound bag with the first time it reached each stage."""
     (events,) = _read(spark, folder, "bag_events")
     return baggage.bag_journey(events)
 
 
 def flight_bag_weight(spark: SparkSession, folder: str) -> DataFrame:
+    """Checked bags and their total weight per flight."""
     events, tickets = _read(spark, folder, "bag_events", "tickets")
     return baggage.flight_bag_weight(events, tickets)
 
 
 def agent_lost_bag_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lost bags per check-in agent, dense-ranked."""
     events, staff = _read(spark, folder, "bag_events", "staff")
     return baggage.agent_lost_bag_counts(events, staff)
 
 
 def flights_most_lost_bags(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights in the top ten ranks by lost bags, ties kept."""
     events, tickets = _read(spark, folder, "bag_events", "tickets")
     return baggage.flights_most_lost_bags(events, tickets)
 
 
 def checkin_to_loading_minutes(spark: SparkSession, folder: str) -> DataFrame:
+    """Average minutes from check-in to loading per airline."""
     events, tickets, flights = _read(spark, folder, "bag_events", "tickets", "flights")
     return baggage.checkin_to_loading_minutes(events, tickets, flights)
 
@@ -317,6 +348,7 @@ def dedupe_bag_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bag_limit_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets with more than three distinct checked bags."""
     (events,) = _read(spark, folder, "bag_events")
     return admission.bag_limit_check(events)
 
@@ -332,11 +364,13 @@ def bag_quota_admission(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def guard_unclaimed_deletes(spark: SparkSession, folder: str) -> DataFrame:
+    """Unclaimed-bag changes with delete requests refused."""
     (events,) = _read(spark, folder, "bag_events")
     return guards.guard_unclaimed_deletes(events)
 
 
 def guard_unclaimed_inserts(spark: SparkSession, folder: str) -> DataFrame:
+    """Unclaimed-bag changes with inserts refused."""
     (events,) = _read(spark, folder, "bag_events")
     return guards.guard_unclaimed_inserts(events)
 
@@ -353,26 +387,31 @@ def bag_event_validated_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_passenger_dob(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed-in birth dates as dates, with a validity flag."""
     (passengers,) = _read(spark, folder, "passengers")
     return checks.normalize_passenger_dob(passengers)
 
 
 def check_passenger_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Passenger rows with the columns that break their declared type or length."""
     (passengers,) = _read(spark, folder, "passengers")
     return checks.check_passenger_types(passengers)
 
 
 def check_checkin_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Check-in records with their missing required values."""
     (events,) = _read(spark, folder, "bag_events")
     return checks.check_checkin_not_null(events)
 
 
 def check_bag_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Check-in records from 2024-07-01 on with their bag-id key violations."""
     (events,) = _read(spark, folder, "bag_events")
     return checks.check_bag_primary_key(events, BAG_CUTOFF)
 
 
 def check_ticket_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets whose passenger or flight does not exist."""
     tickets, passengers, flights = _read(spark, folder, "tickets", "passengers", "flights")
     return checks.check_ticket_foreign_keys(tickets, passengers, flights)
 
@@ -381,26 +420,31 @@ def check_ticket_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_distinct_customers_per_territory(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct ordering customers per territory."""
     (headers,) = _read(spark, folder, "order_headers")
     return estimates.approx_distinct_customers_per_territory(headers)
 
 
 def approx_distinct_passengers_per_airline(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct passengers per airline."""
     tickets, flights = _read(spark, folder, "tickets", "flights")
     return estimates.approx_distinct_passengers_per_airline(tickets, flights)
 
 
 def approx_bag_weight_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th-percentile checked-bag weight per airline."""
     events, tickets, flights = _read(spark, folder, "bag_events", "tickets", "flights")
     return estimates.approx_bag_weight_quantiles(events, tickets, flights)
 
 
 def approx_order_value_median(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median order value per territory and year."""
     (headers,) = _read(spark, folder, "order_headers")
     return estimates.approx_order_value_median(headers)
 
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products on at least 1.5% of order lines, with line counts."""
     (details,) = _read(spark, folder, "order_details")
     return estimates.approx_top_products(details)
 
@@ -418,12 +462,14 @@ def _run(query) -> None:
 
 
 def stream_bag_admission(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams inbound bags, admitting at most three per ticket; returns every decision."""
     out = run_dir(spark, "stream_bag_admission")
     _run(streams.start_bag_admission(spark, table_path(folder, "bag_events"), out))
     return streams.bag_admission_result(spark, out)
 
 
 def stream_order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams order lines and keeps order amounts before tax current."""
     (headers,) = _read(spark, folder, "order_headers")
     out = run_dir(spark, "stream_order_totals")
     _run(streams.start_order_totals(spark, table_path(folder, "order_details"), headers, out))
@@ -431,12 +477,14 @@ def stream_order_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_checkin_limit_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams check-ins and alerts once per ticket over three bags."""
     out = run_dir(spark, "stream_checkin_limit_alerts")
     _run(streams.start_checkin_limit_alerts(spark, table_path(folder, "bag_events"), out))
     return streams.checkin_limit_result(spark, out)
 
 
 def stream_lost_luggage(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams handling records and keeps the list of bags not yet loaded."""
     tickets, passengers, flights, staff = _read(spark, folder, "tickets", "passengers", "flights", "staff")
     out = run_dir(spark, "stream_lost_luggage")
     _run(streams.start_lost_luggage(spark, table_path(folder, "bag_events"), out))
@@ -444,18 +492,21 @@ def stream_lost_luggage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_bag_event_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams the bag feed and stores each distinct record once."""
     out = run_dir(spark, "stream_bag_event_dedupe")
     _run(streams.start_bag_event_dedupe(spark, table_path(folder, "bag_events"), out))
     return streams.bag_event_dedupe_result(spark, out)
 
 
 def stream_airline_punctuality_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams flights and keeps punctuality counts per airline."""
     out = run_dir(spark, "stream_airline_punctuality_counts")
     _run(streams.start_airline_punctuality_counts(spark, table_path(folder, "flights"), out))
     return streams.airline_punctuality_result(spark, out)
 
 
 def stream_daily_product_qty(spark: SparkSession, folder: str) -> DataFrame:
+    """Streams order lines and keeps quantity per product and order date."""
     (headers,) = _read(spark, folder, "order_headers")
     out = run_dir(spark, "stream_daily_product_qty")
     _run(streams.start_daily_product_qty(spark, table_path(folder, "order_details"), headers, out))
