@@ -151,6 +151,7 @@ def territory_sales_flatten(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_order_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Consecutive new ids for orders from 2024 on, after the highest earlier id."""
     (headers,) = _read(spark, folder, "order_headers")
     at = F.lit(ORDER_CUTOFF).cast("timestamp_ntz")
     stored_max = (
@@ -187,6 +188,7 @@ def refresh_order_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_line_validated_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads distinct order lines, quarantining bad ones; returns the stored lines."""
     details, headers, products = _read(spark, folder, "order_details", "order_headers", "products")
     base = run_dir(spark, "order_line_load")
     result = loads.load_order_lines(details, headers, products, f"{base}/lines", f"{base}/quarantine")
@@ -376,6 +378,7 @@ def guard_unclaimed_inserts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bag_event_validated_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads distinct bag records into per-stage tables, quarantining bad ones; returns the stored rows."""
     events, tickets, staff = _read(spark, folder, "bag_events", "tickets", "staff")
     base = run_dir(spark, "bag_event_load")
     result = loads.load_bag_events(events, tickets, staff, f"{base}/stages", f"{base}/quarantine")
