@@ -138,6 +138,7 @@ def test_lost_luggage_views_agree_on_one_ticket(spark):
     ]
     ev = bag(spark, rows)
     tickets = spark.createDataFrame([(70, 1, 9, "Economy")], TABLE_SCHEMAS["tickets"])
+    # Made-up staff member for the test.
     staff = spark.createDataFrame([(5000, "S", "T", dt.date(1980, 1, 1), None, "Agent", "Check-in", "1", "e")],
                                   TABLE_SCHEMAS["staff"])
     by_stage = baggage.lost_luggage_by_stage(ev, tickets, staff).collect()

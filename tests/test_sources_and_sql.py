@@ -15,6 +15,7 @@ from tallyhub.sources.tables import read_table
 def test_csv_import_keeps_bad_rows_with_their_text(spark, scratch):
     path = f"{scratch}/runways.csv"
     with open(path, "w") as fh:
+        # Made-up file; the "x" row is deliberately malformed.
         fh.write("runway_no,capacity\n1,40\nx,35\n3,55\n")
     schema = StructType([StructField("runway_no", IntegerType()), StructField("capacity", StringType())])
     rows = files.bulk_import_csv(spark, path, schema).collect()
