@@ -2,7 +2,7 @@
 
     python -m tallyhub --list
     python -m tallyhub top_products_per_year /data/tables --show 20
-    spark-submit -m ... or: spark-submit tallyhub/__main__.py lost_luggage /data/tables --out /data/out/lost
+    PYTHONPATH=. spark-submit tallyhub/__main__.py lost_luggage /data/tables --out /data/out/lost
 
 The job reads ``<folder>/<table>.parquet``; its result is shown, or written as
 Parquet to ``--out`` (the write fails if the folder exists).
