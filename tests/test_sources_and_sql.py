@@ -76,3 +76,14 @@ def test_sql_functions_equal_the_dataframe_reports(spark, data_dir):
         a = spark.sql(f"SELECT * FROM territory_month_sales({year}, {month})").collect()
         b = sales.territory_month_sales(headers, nation, year, month).collect()
         assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+
+
+def test_runway_utilization_sql_function_equals_the_report(spark, data_dir):
+    folder = f"{data_dir}/odd"
+    flights, runways = read_table(spark, folder, "flights"), read_table(spark, folder, "runways")
+    scores = airport.runway_utilization(flights, runways)
+    sqlfn.publish_view(scores, "runway_utilization_scores")
+    sqlfn.register_runway_utilization(spark)
+    via_sql = spark.sql("SELECT runway_no, runway_utilization(runway_no) AS u FROM {r}", r=runways).collect()
+    assert sorted(map(tuple, via_sql), key=str) == sorted(map(tuple, scores.collect()), key=str)
+    assert spark.sql("SELECT runway_utilization(77) AS u").first().u is None
