@@ -55,7 +55,12 @@ def register_runway_utilization(
     spark: SparkSession, scores_view: str = "runway_utilization_scores",
     name: str = "runway_utilization",
 ) -> None:
-    """Scalar function ``runway_utilization(runway_no)`` reading the scores view."""
+    """Scalar function ``runway_utilization(runway_no)`` reading the scores view.
+
+    Call it on a column (``FROM runways`` or ``FROM VALUES (7) AS t(r)``):
+    with a constant argument Spark 4.1 plans the lookup as a nested-loop
+    single-row join it then refuses to run.
+    """
     spark.sql(
         f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {name}(r INT) RETURNS DOUBLE

@@ -86,4 +86,5 @@ def test_runway_utilization_sql_function_equals_the_report(spark, data_dir):
     sqlfn.register_runway_utilization(spark)
     via_sql = spark.sql("SELECT runway_no, runway_utilization(runway_no) AS u FROM {r}", r=runways).collect()
     assert sorted(map(tuple, via_sql), key=str) == sorted(map(tuple, scores.collect()), key=str)
-    assert spark.sql("SELECT runway_utilization(77) AS u").first().u is None
+    unknown = spark.sql("SELECT runway_utilization(r) AS u FROM VALUES (77) AS t(r)").first()
+    assert unknown.u is None
