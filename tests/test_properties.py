@@ -155,3 +155,27 @@ def test_frequent_products_cover_the_heavy_hitters(spark, data_dir):
     assert {p for p, c in counts.items() if c >= 0.02 * n} <= set(got)
     assert all(counts[p] >= 0.01 * n for p in got)
     assert all(abs(got[p] - counts[p]) <= 0.005 * n for p in got)
+
+
+def test_weight_quantiles_are_within_one_percent_of_rank(spark, data_dir):
+    from tallyhub.plans import estimates
+
+    folder = f"{data_dir}/odd"
+    events, tickets, flights = (read_table(spark, folder, n) for n in ("bag_events", "tickets", "flights"))
+    got = estimates.approx_bag_weight_quantiles(events, tickets, flights).collect()
+    rows = (
+        baggage.checkins(events).where("weight IS NOT NULL").dropDuplicates()
+        .join(tickets.select("ticket_id", "flight_id"), "ticket_id")
+        .join(flights.select("flight_id", "airline_id"), "flight_id")
+        .select("airline_id", "weight").collect()
+    )
+    weights = {}
+    for r in rows:
+        weights.setdefault(r.airline_id, []).append(r.weight)
+    assert {r.airline_id for r in got} == set(weights)
+    for r in got:
+        ws = weights[r.airline_id]
+        for value, q in ((r.p50, 0.5), (r.p90, 0.9)):
+            share = sum(w <= value for w in ws) / len(ws)
+            assert value in ws
+            assert q - 0.01 - 1 / len(ws) <= share <= q + 0.01 + 1 / len(ws)
