@@ -11,8 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhub.llm.exact import exact_duplicates
+from tallyhub.llm.languages import predict_languages
 from tallyhub.llm.packing import pack_documents
 from tallyhub.llm.pieces import piece_digests
+from tallyhub.llm.severity import grade_severity
 from tallyhub.sources.tables import read_table
 
 
@@ -34,3 +36,13 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The documents' place in training sequences of 2048 tokens."""
     return pack_documents(read_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json").decode())
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learnt from four fifths of them."""
+    return predict_languages(read_table(spark, folder, "documents"))
+
+
+def document_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected toxicity grade of each document, learnt from the labelled ones."""
+    return grade_severity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

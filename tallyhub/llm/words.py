@@ -21,8 +21,10 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _LOWER += np.uint64(0x51ED27)
-_IN_WORD = np.ones(256, dtype=bool)
-_IN_WORD[[32, *range(9, 14)]] = False
+BETWEEN_BLANKS = np.ones(256, dtype=bool)
+BETWEEN_BLANKS[[32, *range(9, 14)]] = False
+# Digits, letters and all characters beyond ASCII; punctuation ends a word.
+ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -47,17 +49,19 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text", max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut a batch into runs of rows of about ``max_bytes`` of text, at least one row each."""
-    if not batch.num_rows:
-        return
-    sizes = np.nan_to_num(
-        pc.binary_length(batch.column(column)).to_numpy(zero_copy_only=False).astype(np.float64)
-    )
-    piece = (np.cumsum(sizes) // max_bytes).astype(np.int64)
-    starts = [0, *(np.flatnonzero(np.diff(piece)) + 1).tolist(), batch.num_rows]
-    for start, end in zip(starts, starts[1:], strict=False):
-        yield batch.slice(start, end - start)
+def text_runs(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> list[tuple[int, int]]:
+    """Cut a text column into runs ``(start, length)`` of about ``max_bytes``, at least one row each."""
+    if not len(texts):
+        return []
+    run = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // max_bytes
+    starts = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(texts)]
+    return [(start, end - start) for start, end in zip(starts, starts[1:], strict=False)]
+
+
+def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of a batch in runs of bounded text, so that memory does not follow the batch size."""
+    for start, length in text_runs(batch.column(column)):
+        yield batch.slice(start, length)
 
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -79,13 +83,16 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array) -> Words:
-    """Hash every word of every text to 64 bits."""
+def word_hashes(texts: pa.Array, in_word: np.ndarray = BETWEEN_BLANKS) -> Words:
+    """Hash every word of every text to 64 bits.
+
+    ``in_word`` tells for each byte whether it belongs to a word.
+    """
     raw, offsets = text_bytes(texts)
     n = len(raw)
     if not n:
         return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
-    inside = _IN_WORD[raw]
+    inside = in_word[raw]
     cut = np.zeros(n + 1, bool)
     cut[offsets] = True
     starts = inside.copy()
