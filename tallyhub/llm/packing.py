@@ -12,8 +12,9 @@ their running number within it.
 
 from __future__ import annotations
 
-import re
+import base64
 import zlib
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -23,14 +24,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhub.llm.segments import SegmentIds
 from tallyhub.llm.words import text_slices
 from tallyhub.session import run_dir
 
-# Unicode white space; a token may start with it but never holds it further on,
-# save for runs of white space alone.
-_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_PARTS = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# How byte-level vocabularies of this family split text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, nth long"
 
@@ -157,36 +155,28 @@ class PackingPlan:
         return place[:, 1] + nth // place[:, 2], place[:, 3] + nth % place[:, 2] * place[:, 4]
 
 
-def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Tokenize whole texts, add ``end_id`` and cut what exceeds ``capacity`` tokens.
 
-    ``tokenizer_json`` is the content of a tokenizer file.  Every row gives at
+    ``ranks`` is the content of a byte-level vocabulary file with one
+    base64-coded token and its id per line.  Strings of special tokens are
+    ordinary text.  Every row gives at
     least one piece; null text counts as empty.  Of a longer document, the
     first piece takes what is left over and the others are full.  ``part`` and
     ``nth`` number the pieces of one length within each task.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    end = np.array([end_id], "<u4").tobytes()
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
+        import tiktoken
 
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.encode_special_tokens = True
-
-        def encode_many(parts: list[str]) -> list[bytes]:
-            encoded = tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-            return [np.array(e.ids, "<u4").tobytes() for e in encoded]
-
-        ids_of = SegmentIds(encode_many)
+        merges = {base64.b64decode(token): int(i) for token, i in map(bytes.split, shared.value.splitlines())}
+        encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={}).encode_ordinary
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64).tolist()
         for batch in (s for b in batches for s in text_slices(b)):
-            texts = batch.column("text").to_pylist()
             rows = []
-            for doc_id, ids in zip(
-                batch.column("doc_id").to_pylist(), ids_of.encode([_PARTS.findall(t or "") for t in texts]), strict=True
-            ):
-                ids += end
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
+                ids = array("I", [*encode(text or ""), end_id]).tobytes()
                 n, start = len(ids) // 4, 0
                 stop = (n - 1) % capacity + 1
                 for piece in range(-(-n // capacity)):
@@ -205,7 +195,7 @@ def token_pieces(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end
 _ARROW_PIECES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
 
 
-def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = 2048, end_id: int = 0) -> DataFrame:
     """Assign every piece of every document to a sequence of at most ``capacity`` tokens.
 
     Returns one row per piece: ``doc_id, piece, start, length, ids_crc32,
@@ -215,7 +205,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 2048, e
     """
     spark = docs.sparkSession
     path = run_dir(spark, "packing")
-    token_pieces(docs, tokenizer_json, capacity, end_id).write.parquet(path)
+    token_pieces(docs, ranks, capacity, end_id).write.parquet(path)
     pieces = spark.read.parquet(path)
 
     per_part = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))

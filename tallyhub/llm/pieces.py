@@ -10,8 +10,10 @@ worker is also given to the sentencepiece library, and a difference stops the jo
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -44,7 +46,32 @@ class PieceEncoder:
 
     def encode_part(self, text: str) -> list[int]:
         """Ids of a normalised text, by joining the best-scored adjacent pair again and again."""
-        symbols, order, n = list(text), self._order, len(text)
+        symbols = (self._join_few if len(text) <= 40 else self._join_many)(list(text))
+        ids: list[int] = []
+        for symbol in symbols:
+            if symbol in self._ids:
+                ids.append(self._ids[symbol])
+            else:
+                ids += [self._byte_ids[b] for b in symbol.encode()]
+        return ids
+
+    def _join_few(self, symbols: list[str]) -> list[str]:
+        """Keep the agenda as a plain list in text order, which is faster for words."""
+        order, none = self._order.get, math.inf
+        agenda = [order(a + b, none) for a, b in zip(symbols, symbols[1:], strict=False)]
+        while agenda and (best := min(agenda)) != none:
+            i = agenda.index(best)
+            symbols[i] = joined = symbols[i] + symbols.pop(i + 1)
+            del agenda[i]
+            if i:
+                agenda[i - 1] = order(symbols[i - 1] + joined, none)
+            if i < len(agenda):
+                agenda[i] = order(joined + symbols[i + 1], none)
+        return symbols
+
+    def _join_many(self, symbols: list[str]) -> list[str]:
+        """Keep the agenda as a heap, so that text without blanks takes n log n steps."""
+        order, n = self._order, len(symbols)
         before, after = list(range(-1, n - 1)), list(range(1, n + 1))
         agenda = [
             (order[pair], i, i + 1, 2) for i in range(n - 1) if (pair := symbols[i] + symbols[i + 1]) in order
@@ -63,13 +90,7 @@ class PieceEncoder:
                     heappush(agenda, (order[pair], left, following, len(pair)))
             if (previous := before[left]) >= 0 and (pair := symbols[previous] + symbols[left]) in order:
                 heappush(agenda, (order[pair], previous, left, len(pair)))
-        ids: list[int] = []
-        for symbol in filter(None, symbols):
-            if symbol in self._ids:
-                ids.append(self._ids[symbol])
-            else:
-                ids += [self._byte_ids[b] for b in symbol.encode()]
-        return ids
+        return [symbol for symbol in symbols if symbol]
 
     def encode_checked(self, parts: list[str]) -> list[bytes]:
         """Packed ids of several parts, each compared with the library's."""
@@ -81,6 +102,13 @@ class PieceEncoder:
         return [np.array(ids, "<u4").tobytes() for ids in own]
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: bytes) -> tuple[PieceEncoder, SegmentIds]:
+    """One encoder for each Python worker, with what it remembers from task to task."""
+    encoder = PieceEncoder(model)
+    return encoder, SegmentIds(encoder.encode_checked)
+
+
 def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
     """Encode and decode the text of every row.
 
@@ -118,8 +146,7 @@ def _per_document(docs: DataFrame, model: bytes, schema: str, columns) -> DataFr
     names = [field.split()[0] for field in schema.split(", ")]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(shared.value)
-        ids_of = SegmentIds(encoder.encode_checked)
+        encoder, ids_of = _encoder(shared.value)
         for batch in (s for b in batches for s in text_slices(b)):
             texts = [encoder.library.normalize(t or "") for t in batch.column("text").to_pylist()]
             ids = [np.frombuffer(i, "<u4") for i in ids_of.encode([_PARTS.findall(t) for t in texts])]

@@ -35,7 +35,7 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The documents' place in training sequences of 2048 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.json").decode())
+    return pack_documents(read_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.tiktoken"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

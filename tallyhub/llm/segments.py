@@ -1,6 +1,6 @@
 """Tokenize long texts through a bounded memory of their blank-separated parts.
 
-Neither tokenizer used here merges characters across the start of a blank, so
+A vocabulary whose pieces hold a blank only at their start never merges over it, so
 a text's ids are the ids of its parts in order.  Parts repeat a lot, so each
 Python worker keeps the ids of those it has met, up to a fixed number.
 """
@@ -20,7 +20,7 @@ class SegmentIds:
     memory is bounded by ``max_kept`` short entries.
     """
 
-    def __init__(self, encode_many: Callable[[list[str]], list[bytes]], max_kept: int = 400_000):
+    def __init__(self, encode_many: Callable[[list[str]], list[bytes]], max_kept: int = 500_000):
         self._encode_many = encode_many
         self._max_kept = max_kept
         self._kept: dict[str, bytes] = {}

@@ -74,19 +74,19 @@ def test_plans_are_gapless_and_within_capacity():
 
 
 @pytest.fixture(scope="module")
-def tokenizer_json(tokenizer_dir):
-    with open(f"{tokenizer_dir}/byte_bpe_50k.json") as f:
+def ranks(tokenizer_dir):
+    with open(f"{tokenizer_dir}/byte_bpe_50k.tiktoken", "rb") as f:
         return f.read()
 
 
-def test_packed_documents_hold_the_tokenizers_ids(documents, tokenizer_json):
+def test_packed_documents_hold_the_tokenizers_ids(documents, ranks, tokenizer_dir):
     texts = [
         None, "", " ", "a", "Hello  world \n\n x", "<|endoftext|> as text", "\x1c!\x1c!   a b\x85c",
         "word " * 3000, "x" * 500, "same", "same", "Ünïcode — naïve 漢字 🙂  \t tab", "a\r\n 　 b",
     ]
-    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
     tokenizer.encode_special_tokens = True
-    rows = pack_documents(documents(texts), tokenizer_json, capacity=64).collect()
+    rows = pack_documents(documents(texts), ranks, capacity=64).collect()
     ids = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
     by_doc = defaultdict(list)
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):
@@ -102,5 +102,5 @@ def test_packed_documents_hold_the_tokenizers_ids(documents, tokenizer_json):
         assert [o for o, _ in sorted(pieces)] == ends[:-1] and ends[-1] <= 64
 
 
-def test_no_documents_give_no_pieces(documents, tokenizer_json):
-    assert pack_documents(documents([]), tokenizer_json).collect() == []
+def test_no_documents_give_no_pieces(documents, ranks):
+    assert pack_documents(documents([]), ranks).collect() == []
