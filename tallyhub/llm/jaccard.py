@@ -12,7 +12,6 @@ still in different groups are looked at one by one.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,13 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhub.llm.components import connected_components
+from tallyhub.llm.counters import sum_counters
 from tallyhub.llm.words import Words, mix, shingle_hashes, text_slices, word_hashes
 from tallyhub.session import run_dir
 
 # Counters that estimate how common an n-gram is.  With more text they get
 # coarser, which gives more candidates but never another result.
 COUNTERS = 1 << 21
-BLOCK = 1 << 16
 ID_BITS = 1 << 26
 
 
@@ -51,28 +50,12 @@ def _set_keys(sets: Words) -> np.ndarray:
 def commonness(docs: DataFrame) -> np.ndarray:
     """For each counter the binary logarithm of how many documents' n-grams fall on it."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(COUNTERS, np.uint32)
-        for batch in (s for b in batches for s in text_slices(b)):
-            found, n = np.unique(_distinct_shingles(batch.column("text")).hashes & np.uint64(COUNTERS - 1), return_counts=True)
+    def add(batch: pa.RecordBatch, counts: np.ndarray) -> None:
+        for part in text_slices(batch):
+            found, n = np.unique(_distinct_shingles(part.column("text")).hashes & np.uint64(COUNTERS - 1), return_counts=True)
             counts[found.astype(np.int64)] += n.astype(np.uint32)
-        for k, block in enumerate(counts.reshape(-1, BLOCK)):
-            if block.any():
-                planes = block.view(np.uint8).reshape(-1, 4).T.tobytes()
-                yield pa.RecordBatch.from_pydict({"block": pa.array([k], pa.int32()), "counts": [zlib.compress(planes, 1)]})
-
-    def add(table: pa.Table) -> pa.Table:
-        total = np.zeros(BLOCK, np.int64)
-        for planes in table.column("counts").to_pylist():
-            total += np.frombuffer(zlib.decompress(planes), np.uint8).reshape(4, -1).T.copy().view(np.uint32).reshape(-1)
-        level = np.log2(np.maximum(total, 1)).astype(np.uint8)
-        return pa.table({"block": table.column("block")[:1], "levels": [level.tobytes()]})
-
-    counted = docs.select("text").mapInArrow(count, "block int, counts binary")
-    levels = np.zeros((COUNTERS // BLOCK, BLOCK), np.uint8)
-    for row in counted.groupBy("block").applyInArrow(add, "block int, levels binary").toLocalIterator():
-        levels[row.block] = np.frombuffer(row.levels, np.uint8)
-    return levels.reshape(-1)
+
+    return sum_counters(docs.select("text"), COUNTERS, add, lambda sums: np.log2(np.maximum(sums, 1)).astype(np.uint8))
 
 
 def _ordered(sets: Words, levels: np.ndarray) -> Words:

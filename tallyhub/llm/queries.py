@@ -11,10 +11,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhub.llm.exact import exact_duplicates
+from tallyhub.llm.jaccard import near_duplicates
 from tallyhub.llm.languages import predict_languages
+from tallyhub.llm.mixing import score_texts
 from tallyhub.llm.packing import pack_documents
 from tallyhub.llm.pieces import piece_digests
 from tallyhub.llm.severity import grade_severity
+from tallyhub.llm.vectors import vector_links
 from tallyhub.sources.tables import read_table
 
 
@@ -46,3 +49,18 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def document_severity(spark: SparkSession, folder: str) -> DataFrame:
     """Expected toxicity grade of each document, learnt from the labelled ones."""
     return grade_severity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of embedding vectors of one label with a cosine of 0.98 or more."""
+    return vector_links(read_table(spark, folder, "embeddings"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their 5-word shingles."""
+    return near_duplicates(read_table(spark, folder, "documents"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of each document's text by word counts and by the language model."""
+    return score_texts(read_table(spark, folder, "documents"))
