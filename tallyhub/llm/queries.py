@@ -9,15 +9,19 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhub.llm.exact import exact_duplicates
 from tallyhub.llm.jaccard import near_duplicates
 from tallyhub.llm.languages import predict_languages
+from tallyhub.llm.lines import dedupe_lines
 from tallyhub.llm.mixing import score_texts
 from tallyhub.llm.packing import pack_documents
 from tallyhub.llm.pieces import piece_digests
 from tallyhub.llm.severity import grade_severity
+from tallyhub.llm.token_counts import commit_changes, token_totals
 from tallyhub.llm.vectors import vector_links
+from tallyhub.session import run_dir
 from tallyhub.sources.tables import read_table
 
 
@@ -26,6 +30,11 @@ def _vocabulary(name: str) -> bytes:
         return f.read()
 
 
+def pack(docs: DataFrame) -> DataFrame:
+    """Pack documents into sequences of 2048 tokens of the byte-level vocabulary."""
+    return pack_documents(docs, _vocabulary("byte_bpe_50k.tiktoken"))
+
+
 def sentencepiece_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of each document's SentencePiece ids and decoded text."""
     return piece_digests(read_table(spark, folder, "documents"), _vocabulary("piece_bpe_32k.model"))
@@ -38,7 +47,7 @@ def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The documents' place in training sequences of 2048 tokens."""
-    return pack_documents(read_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.tiktoken"))
+    return pack(read_table(spark, folder, "documents"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,3 +73,16 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Probability of each document's text by word counts and by the language model."""
     return score_texts(read_table(spark, folder, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents without lines that repeat earlier ones but for a word."""
+    return dedupe_lines(read_table(spark, folder, "documents"))
+
+
+def token_count_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer, from a first load of all documents."""
+    totals = run_dir(spark, "token-totals")
+    vocabularies = {name: _vocabulary(f"{name}.tiktoken") for name in ("byte_bpe_50k", "byte_bpe_multi_50k")}
+    commit_changes(read_table(spark, folder, "documents").withColumn("sign", F.lit(1)), totals, "first load", vocabularies)
+    return token_totals(spark, totals)
