@@ -124,4 +124,4 @@ def violations(*checks: tuple[str, Column]) -> Column:
 
 def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Minutes from ``start`` to ``end`` with fractions, for wall-clock timestamps."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(60_000_000.0)
+    return (_col(end) - _col(start)).cast("interval second").cast("decimal(18,6)").cast("double") / 60.0

@@ -382,8 +382,8 @@ def bag_event_validated_load(spark: SparkSession, folder: str) -> DataFrame:
     events, tickets, staff = _read(spark, folder, "bag_events", "tickets", "staff")
     base = run_dir(spark, "bag_event_load")
     result = loads.load_bag_events(events, tickets, staff, f"{base}/stages", f"{base}/quarantine")
-    stored = spark.read.parquet(result.target)
-    return stored.select(*[f.name for f in TABLE_SCHEMAS["bag_events"].fields])
+    schema = TABLE_SCHEMAS["bag_events"]
+    return spark.read.schema(schema).parquet(result.target).select(*schema.fieldNames())
 
 
 # Passengers and tickets -----------------------------------------------------

@@ -96,7 +96,7 @@ def walk_levels(
 
 
 def transitive_closure(
-    edges: DataFrame, src: str, dst: str, depth_col: str = "depth", max_steps: int | None = None
+    edges: DataFrame, src: str, dst: str, depth_col: str = "depth"
 ) -> DataFrame:
     """All pairs (src, dst) joined by a chain of one or more edges, with the
     fewest edges on such a chain.
@@ -114,8 +114,6 @@ def transitive_closure(
     depth = 1
     while True:
         depth += 1
-        if max_steps is not None and depth > max_steps:
-            break
         nxt = (
             frontier.alias("f")
             .join(step.alias("e"), F.col("f._b") == F.col("e._a"), "inner")

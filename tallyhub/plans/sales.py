@@ -398,7 +398,8 @@ def late_order_lines(details: DataFrame, headers: DataFrame, max_lag: int = 8640
     """Distinct order lines that reached the warehouse more than ``max_lag``
     seconds after their order was placed."""
     lines = order_lines(details, headers, ["order_date"])
-    lag = F.timestamp_diff("SECOND", F.col("order_date"), F.col("arrived_at"))
+    # Both are wall-clock times; their difference does not depend on a time zone.
+    lag = (F.col("arrived_at") - F.col("order_date")).cast("interval second")
     return lines.select(
         "sales_order_id", "line_no", "product_id", "order_date", "arrived_at",
         lag.cast("long").alias("lag_seconds"),

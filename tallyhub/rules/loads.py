@@ -57,7 +57,9 @@ def read_if_exists(spark: SparkSession, path: str, schema: StructType | None = N
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -67,16 +69,15 @@ def validated_load(
     quarantine: str | None = None,
     on_error: str = "quarantine",
     prepare: Callable[[DataFrame], DataFrame] | None = None,
-    protect: Callable[[DataFrame], DataFrame] | None = None,
     partition_by: list[str] | None = None,
 ) -> LoadResult:
     """Append the rows of ``checked`` with an empty ``violations`` array to ``target``.
 
-    ``prepare`` turns accepted rows into stored rows (conversions,
-    encryption).  With ``on_error='quarantine'`` rejected rows and their
-    violations are appended to ``quarantine`` after ``protect`` (for instance
-    encrypting secrets); with ``'fail'`` any rejection raises
-    :class:`BatchRejected` before anything is written.
+    ``prepare`` turns accepted rows into stored rows.  With
+    ``on_error='quarantine'`` rejected rows and their violations are appended
+    to ``quarantine``; with ``'fail'`` any rejection raises
+    :class:`BatchRejected` before anything is stored.  All rows pass through the
+    checkpoint folder as they are, so secrets must be encrypted beforehand.
     """
     if on_error not in ("quarantine", "fail"):
         raise ValueError(f"on_error must be 'quarantine' or 'fail', not {on_error!r}")
@@ -98,8 +99,6 @@ def validated_load(
     writer.parquet(target)
     if rejected and quarantine is not None:
         bad = marked.where(F.col("_rejected")).drop("_rejected")
-        if protect is not None:
-            bad = protect(bad)
         bad.write.mode("append").parquet(quarantine)
     return LoadResult(accepted, rejected, target, quarantine)
 
@@ -124,13 +123,6 @@ def check_passenger_batch(batch: DataFrame, stored: DataFrame | None = None) ->
     return keyed.withColumn("violations", violations(*checks)).drop("_key_count", "_key_stored")
 
 
-def store_passengers(rows: DataFrame, key: bytes | str) -> DataFrame:
-    """Passenger rows as stored: date of birth parsed, passport encrypted."""
-    return encrypt_column(
-        rows.withColumn("dob", parse_typed_date("dob")), "passport_no", key, "passport_enc"
-    )
-
-
 def load_passengers(
     batch: DataFrame, target: str, quarantine: str, key: bytes | str, on_error: str = "quarantine"
 ) -> LoadResult:
@@ -138,14 +130,10 @@ def load_passengers(
     spark = batch.sparkSession
     existing = read_if_exists(spark, target)
     stored = existing.select("passenger_id") if existing is not None else None
-    checked = check_passenger_batch(batch, stored)
-
-    def protect(rows: DataFrame) -> DataFrame:
-        return encrypt_column(rows, "passport_no", key, "passport_enc")
-
+    # Encrypted before anything is written, intermediate copies included.
+    checked = encrypt_column(check_passenger_batch(batch, stored), "passport_no", key, "passport_enc")
     return validated_load(
-        checked, target, quarantine, on_error,
-        prepare=lambda rows: store_passengers(rows, key), protect=protect,
+        checked, target, quarantine, on_error, prepare=lambda rows: rows.withColumn("dob", parse_typed_date("dob"))
     )
 
 

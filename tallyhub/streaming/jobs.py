@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tallyhub.functions.scalar import punctuality
 from tallyhub.operators.joins import anti_join_null_safe, null_safe_on
@@ -21,7 +22,7 @@ from tallyhub.plans import baggage
 from tallyhub.plans.airport import punctuality_counts
 from tallyhub.rules.admission import quota_admission
 from tallyhub.rules.crypto import encrypt_column
-from tallyhub.rules.totals import order_amounts
+from tallyhub.rules.totals import AMOUNT_TYPE, order_amounts
 from tallyhub.sources.tables import TABLE_SCHEMAS, stream_table
 from tallyhub.streaming.state import (
     BATCH_COL,
@@ -57,6 +58,11 @@ def _file_sink(df: DataFrame, path: str, out: str, trigger: dict | None) -> Stre
     )
 
 
+def _table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
+    """A table written per micro-batch; without rows if no batch had any."""
+    return read_batches(spark, path, StructType.fromDDL(ddl))
+
+
 # Inbound bag admission ------------------------------------------------------
 
 DECISION_COLS = EVENT_COLS + ["_arrival", "admitted"]
@@ -118,7 +124,8 @@ def start_bag_admission(
 
 def bag_admission_result(spark: SparkSession, out: str) -> DataFrame:
     """Every distinct inbound row seen so far with its decision."""
-    return spark.read.parquet(f"{out}/decisions").select(
+    schema = StructType([*TABLE_SCHEMAS["bag_events"].fields]).add("admitted", "boolean")
+    return read_batches(spark, f"{out}/decisions", schema).select(
         "luggage_id", "ticket_id", "event_time", "admitted"
     )
 
@@ -149,7 +156,7 @@ def start_order_totals(
 
 def order_totals_result(spark: SparkSession, out: str) -> DataFrame:
     """Current amount before tax of every order with lines."""
-    return latest_versions(spark.read.parquet(f"{out}/totals"), ["sales_order_id"], ["amount_before_tax"])
+    return latest_versions(_table(spark, f"{out}/totals", f"sales_order_id long, amount_before_tax {AMOUNT_TYPE}"), ["sales_order_id"], ["amount_before_tax"])
 
 
 # Passport encryption ------------------------------------------------------------
@@ -209,12 +216,12 @@ def start_checkin_limit_alerts(
 
 def checkin_limit_result(spark: SparkSession, out: str) -> DataFrame:
     """Tickets over the limit with their current distinct bag count."""
-    return latest_versions(spark.read.parquet(f"{out}/counts"), ["ticket_id"], ["bags"])
+    return latest_versions(_table(spark, f"{out}/counts", "ticket_id long, bags long"), ["ticket_id"], ["bags"])
 
 
 def checkin_limit_alerts(spark: SparkSession, out: str) -> DataFrame:
     """One alert per ticket: the count at which it first passed the limit."""
-    return spark.read.parquet(f"{out}/alerts").select("ticket_id", "bags", BATCH_COL)
+    return _table(spark, f"{out}/alerts", "ticket_id long, bags long").select("ticket_id", "bags", BATCH_COL)
 
 
 # Lost luggage list --------------------------------------------------------------
@@ -249,7 +256,7 @@ def lost_luggage_result(
     flights: DataFrame, staff: DataFrame,
 ) -> DataFrame:
     """The current list of checked bags without a loading record, with details."""
-    tracked = spark.read.parquet(f"{out}/tracked").select(*TRACKED_COLS)
+    tracked = read_batches(spark, f"{out}/tracked", TABLE_SCHEMAS["bag_events"]).select(*TRACKED_COLS)
     return baggage.lost_luggage(tracked, tickets, passengers, flights, staff)
 
 
@@ -301,7 +308,7 @@ def start_airline_punctuality_counts(
 
 
 def airline_punctuality_result(spark: SparkSession, out: str) -> DataFrame:
-    return latest_versions(spark.read.parquet(f"{out}/counts"), ["airline_id"], COUNT_COLS)
+    return latest_versions(_table(spark, f"{out}/counts", "airline_id string, " + ", ".join(f"{c} long" for c in COUNT_COLS)), ["airline_id"], COUNT_COLS)
 
 
 # Daily product quantities ----------------------------------------------------------
@@ -333,4 +340,4 @@ def start_daily_product_qty(
 
 
 def daily_product_qty_result(spark: SparkSession, out: str) -> DataFrame:
-    return latest_versions(spark.read.parquet(f"{out}/qty"), ["order_date", "product_id"], ["qty"])
+    return latest_versions(_table(spark, f"{out}/qty", "order_date date, product_id long, qty long"), ["order_date", "product_id"], ["qty"])

@@ -41,7 +41,9 @@ def read_batches(
     full = StructType(list(schema.fields) + [StructField(BATCH_COL, LongType(), True)])
     try:
         df = spark.read.schema(full).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         df = spark.createDataFrame([], full)
     if before is not None:
         df = df.where(F.col(BATCH_COL) < before)
