@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -107,12 +108,10 @@ class Mixer:
     def fresh(cls, followed: np.ndarray) -> Mixer:
         return cls(followed.reshape(-1, 2), np.full((GATES, CONTEXTS), 0.4), np.zeros((GATES, LEVELS, 2)))
 
-    def _forecasts(self, slots: np.ndarray, seen: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def _forecasts(self, slots: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log odds by context, and the gate; ``seen`` outcomes are first taken out of the counts."""
-        counts = self.followed[slots].astype(np.float32)
-        if seen is not None:
-            own = np.stack([1 - seen, seen], axis=1).astype(np.float32)
-            counts = np.maximum(counts - own, 0)
+        own = np.stack([1 - seen, seen], axis=1).astype(np.float32)
+        counts = np.maximum(self.followed[slots].astype(np.float32) - own, 0)
         total = counts.sum(axis=2)
         level = np.minimum(np.log2(total[[1, 4]] + 1) / 2, 3).astype(np.int64)
         return np.log((counts[..., 1] + 0.2) / (counts[..., 0] + 0.2)).T, level[0] * 4 + level[1]
@@ -133,10 +132,18 @@ class Mixer:
             slope = np.stack([np.bincount(gate, error * f, GATES) for f in forecasts.T], axis=1)
             self.weights += 0.05 * slope / np.maximum(n, 100)
 
+    @cached_property
+    def _known(self) -> tuple[np.ndarray, np.ndarray]:
+        """Log odds and level of knowledge of every slot, worked out once for scoring."""
+        counts = self.followed.astype(np.float32)
+        level = np.minimum(np.log2(counts.sum(axis=1) + 1) / 2, 3).astype(np.uint8)
+        return np.log((counts[:, 1] + np.float32(0.2)) / (counts[:, 0] + np.float32(0.2))), level
+
     def chance(self, slots: np.ndarray, outcome: np.ndarray) -> np.ndarray:
         """Probability that the model gives to each outcome."""
-        forecasts, gate = self._forecasts(slots)
-        odds = (forecasts * self.weights[gate]).sum(axis=1)
+        log_odds, level = self._known
+        gate = level[slots[1]].astype(np.int64) * 4 + level[slots[4]]
+        odds = sum(log_odds[of_context] * weight[gate] for of_context, weight in zip(slots, self.weights.T, strict=True))
         yes = np.clip(0.5 * (1 + np.tanh(odds / 2)), 1e-5, 1 - 1e-5)
         came = self.outcomes[gate, self._level(odds)]
         yes = (yes + (came[:, 1] + 20 * yes) / (came.sum(axis=1) + 20)) / 2
