@@ -22,12 +22,15 @@ from tallyhub.session import run_dir
 
 CELL_ROWS = 2048
 MAX_PIVOTS = 20_000
+ASSIGN_ROWS = 512
 
 
 def _unit(vectors: pa.Array) -> np.ndarray:
     """Unit vectors in double precision; all of one length."""
-    rows = np.array(vectors.to_pylist(), np.float64)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True) if len(rows) else np.empty((0, 1))
+    if not len(vectors):
+        return np.empty((0, 1))
+    rows = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(vectors), -1)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
 def _cells(usable: DataFrame, radius: float) -> DataFrame:
@@ -41,16 +44,16 @@ def _cells(usable: DataFrame, radius: float) -> DataFrame:
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             spaces = batch.column("space").to_numpy()
-            for space in np.unique(spaces).tolist():
-                rows = batch.filter(pa.array(spaces == space))
+            for space, start in ((s, k) for s in np.unique(spaces).tolist() for k in range(0, int((spaces == s).sum()), ASSIGN_ROWS)):
+                rows = batch.take(pa.array(np.flatnonzero(spaces == space)[start : start + ASSIGN_ROWS]))
                 at = shared.value.get(space)
                 if at is None:
                     row, cell, home = np.arange(rows.num_rows), np.zeros(rows.num_rows, np.int64), np.ones(rows.num_rows, bool)
                 else:
                     closeness = _unit(rows.column("embedding")) @ at.T
                     nearest = closeness.argmax(axis=1)
-                    between = np.sqrt(np.maximum(2 - 2 * at @ at.T, 1e-30))
-                    to_border = (closeness[np.arange(len(nearest)), nearest][:, None] - closeness) / between[nearest]
+                    between = np.sqrt(np.maximum(2 - 2 * at[nearest] @ at.T, 1e-30))
+                    to_border = (closeness[np.arange(len(nearest)), nearest][:, None] - closeness) / between
                     row, cell = np.nonzero(to_border <= radius + 1e-6)
                     home = cell == nearest[row]
                 yield rows.take(pa.array(row)).append_column("cell", pa.array(cell)).append_column("home", pa.array(home))
