@@ -70,16 +70,22 @@ def register_runway_utilization(
 
 
 def register_territory_month_sales(
-    spark: SparkSession, grid_view: str = "territory_month_sales_grid",
+    spark: SparkSession, orders_view: str = "order_headers", names_view: str = "territory_names",
     name: str = "territory_month_sales",
 ) -> None:
-    """Table function ``territory_month_sales(year, month)`` over the
-    territory-by-month grid view."""
+    """Table function ``territory_month_sales(year, month)`` over the views of
+    order headers and territory names.  The month is a range of order dates, so
+    a Parquet scan skips the rest."""
+    month = f"make_timestamp_ntz({name}.y, {name}.m, 1, 0, 0, 0)"
     spark.sql(
         f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {name}(y INT, m INT)
         RETURNS TABLE (territory_id INT, territory_name STRING, total_sale BIGINT)
-        RETURN SELECT g.territory_id, g.territory_name, g.total_sale
-               FROM {grid_view} g WHERE g.year = {name}.y AND g.month = {name}.m
+        RETURN SELECT s.territory_id, t.territory_name, s.total_sale
+               FROM (SELECT o.territory_id, CAST(round(sum(o.total_due), 0) AS BIGINT) AS total_sale
+                     FROM {orders_view} o
+                     WHERE o.order_date >= {month} AND o.order_date < {month} + INTERVAL 1 MONTH
+                     GROUP BY o.territory_id) s
+               JOIN {names_view} t ON s.territory_id = t.territory_id
         """
     )

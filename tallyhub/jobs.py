@@ -114,7 +114,8 @@ def territory_month_sales_grid(spark: SparkSession, folder: str) -> DataFrame:
 def territory_month_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The single-month report, called through its SQL table function."""
     headers, nation = _read(spark, folder, "order_headers", "nation")
-    sqlfn.publish_view(sales.territory_month_sales_grid(headers, nation), "territory_month_sales_grid")
+    sqlfn.publish_view(headers, "order_headers")
+    sqlfn.publish_view(sales.territory_names(nation), "territory_names")
     sqlfn.register_territory_month_sales(spark)
     return spark.sql(f"SELECT * FROM territory_month_sales({REPORT_YEAR}, {REPORT_MONTH})")
 

@@ -103,13 +103,18 @@ def transitive_closure(
 
     Semi-naive evaluation: each step extends only the pairs found in the
     previous step and keeps those not reached before, so it terminates on any
-    input, cycles included (a node on a cycle is paired with itself).
+    input, cycles included (a node on a cycle is paired with itself).  A step
+    writes only its new pairs; the result is the union of all steps.
     """
     step = edges.select(F.col(src).alias("_a"), F.col(dst).alias("_b")).where(
         F.col("_a").isNotNull() & F.col("_b").isNotNull()
     ).dropDuplicates()
     step = _checkpoint(step)
-    reached = _checkpoint(step.withColumn("_d", F.lit(1)))
+
+    def found(pairs: DataFrame, depth: int) -> DataFrame:
+        return pairs.select(F.col("_a").alias("_from"), F.col("_b").alias("_to"), F.lit(depth).alias("_d"))
+
+    reached = found(step, 1)
     frontier = step
     depth = 1
     while True:
@@ -120,11 +125,12 @@ def transitive_closure(
             .select(F.col("f._a").alias("_a"), F.col("e._b").alias("_b"))
             .dropDuplicates()
         )
-        new = _checkpoint(nxt.join(reached.select("_a", "_b"), ["_a", "_b"], "left_anti"))
+        known = (F.col("_a") == F.col("_from")) & (F.col("_b") == F.col("_to"))
+        new = _checkpoint(nxt.join(reached, known, "left_anti"))
         if new.isEmpty():
             break
-        reached = _checkpoint(reached.unionByName(new.withColumn("_d", F.lit(depth))))
+        reached = reached.unionByName(found(new, depth))
         frontier = new
     return reached.select(
-        F.col("_a").alias(src), F.col("_b").alias(dst), F.col("_d").cast("int").alias(depth_col)
+        F.col("_from").alias(src), F.col("_to").alias(dst), F.col("_d").cast("int").alias(depth_col)
     )

@@ -27,6 +27,15 @@ def anti_join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str])
     return left.join(r, null_safe_on(left, r, keys), "left_anti")
 
 
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Add the columns of ``right`` to ``left`` where ``keys`` are equal (NULL equals NULL)."""
+    r = right.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_of_{k}"))
+    return left.join(r, cond, how).drop(*(f"_of_{k}" for k in keys))
+
+
 def flag_members(
     df: DataFrame, keys: DataFrame, on: str | Sequence[str], flag: str
 ) -> DataFrame:

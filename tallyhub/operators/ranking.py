@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhub.operators.ids import consecutive_ids
+from tallyhub.operators.joins import join_null_safe
+
 
 def _order(measure: str, descending: bool):
     c = F.col(measure)
@@ -63,6 +66,22 @@ def dense_rank_by_value(
     return df.join(ranked, cond, "inner").select(df["*"], ranked[rank_col])
 
 
+def dense_rank_of_many_values(
+    df: DataFrame, by: Sequence[str], measure: str, descending: bool = True, rank_col: str = "rank"
+) -> DataFrame:
+    """As :func:`dense_rank_by_value`, for groups with too many distinct values for one task.
+
+    The distinct ``(by, measure)`` pairs are numbered in order over range
+    partitions; a value's rank is its distance from its group's first number.
+    """
+    keys = [*by, measure]
+    order = [F.col(c).asc_nulls_first() for c in by] + [_order(measure, descending)]
+    numbered = consecutive_ids(df.select(*keys).dropDuplicates(), order, 0, "_number")
+    starts = numbered.groupBy(*by).agg(F.min("_number").alias("_start"))
+    rank = (F.col("_number") - F.col("_start") + 1).alias(rank_col)
+    return join_null_safe(df, join_null_safe(numbered, starts, by).select(*keys, rank), keys)
+
+
 def global_top_k_with_ties(
     df: DataFrame, measure: str, k: int, descending: bool = True, rank_col: str = "rank"
 ) -> DataFrame:

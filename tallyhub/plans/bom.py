@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from tallyhub.operators.hierarchy import transitive_closure, walk_levels
 from tallyhub.operators.ranking import global_top_k_with_ties
 
+# Rows that one array holds at most while paths are multiplied out.
+PATH_BLOCK = 10_000
+
 EDGE_COLS = ["assembly_id", "component_id", "per_assembly_qty", "end_date"]
 
 
@@ -28,7 +31,11 @@ def _walk(bom: DataFrame, root, max_level: int) -> DataFrame:
 
 
 def _one_row_per_path(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_path", F.explode(F.sequence(F.lit(1).cast("long"), F.col("paths"))))
+    """Repeat each row ``paths`` times: first into blocks, which spread over tasks, then within each block."""
+    last_block = F.floor((F.col("paths") - 1) / PATH_BLOCK)
+    blocks = rows.withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), last_block))).hint("rebalance")
+    in_block = F.least(F.lit(PATH_BLOCK).cast("long"), F.col("paths") - F.col("_block") * PATH_BLOCK)
+    return blocks.withColumn("_path", F.explode(F.sequence(F.lit(1).cast("long"), in_block)))
 
 
 def bom_explosion(bom: DataFrame, root=992, max_level: int = 100) -> DataFrame:

@@ -19,11 +19,11 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhub.functions.scalar import weekday_number, whole_number
-from tallyhub.operators.ranking import dense_rank_by_value, top_k_with_ties
+from tallyhub.operators.ranking import dense_rank_by_value, dense_rank_of_many_values, top_k_with_ties
 from tallyhub.operators.reshape import ordered_list, pivot_counts
 
 # Order-count bands for the loyalty label (inclusive bounds).
@@ -144,12 +144,11 @@ def top_salesperson_per_year(headers: DataFrame, reps: DataFrame) -> DataFrame:
 def salesperson_yearly_ranking(headers: DataFrame, reps: DataFrame) -> DataFrame:
     """Every salesperson's yearly sales with their dense rank within the year."""
     yearly = _yearly_rep_sales(headers, reps)
-    w = Window.partitionBy("year").orderBy(F.col("exact_sales").desc())
-    return yearly.select(
+    return dense_rank_of_many_values(yearly, ["year"], "exact_sales").select(
         "year",
         "salesperson_id",
         whole_number("exact_sales").alias("yearly_sales"),
-        F.dense_rank().over(w).cast("int").alias("rank"),
+        F.col("rank").cast("int").alias("rank"),
         "bonus",
     )
 
@@ -301,7 +300,8 @@ def _month_bounds(year: int, month: int):
     )
 
 
-def _territory_names(nation: DataFrame) -> DataFrame:
+def territory_names(nation: DataFrame) -> DataFrame:
+    """The name of every territory."""
     return nation.select(
         F.col("n_nationkey").alias("territory_id"), F.col("n_name").alias("territory_name")
     )
@@ -323,7 +323,7 @@ def territory_month_sales(headers: DataFrame, nation: DataFrame, year: int, mont
         .groupBy("territory_id")
         .agg(F.sum("total_due").alias("_sum"))
     )
-    return sums.join(_territory_names(nation), "territory_id", "inner").select(
+    return sums.join(territory_names(nation), "territory_id", "inner").select(
         "territory_id", "territory_name", whole_number("_sum").alias("total_sale")
     )
 
@@ -339,7 +339,7 @@ def territory_month_sales_grid(headers: DataFrame, nation: DataFrame) -> DataFra
         )
         .agg(F.sum("total_due").alias("_sum"))
     )
-    return sums.join(_territory_names(nation), "territory_id", "inner").select(
+    return sums.join(territory_names(nation), "territory_id", "inner").select(
         "territory_id", "territory_name", "year", "month", whole_number("_sum").alias("total_sale")
     )
 
@@ -368,7 +368,7 @@ def territory_sales_documents(headers: DataFrame, reps: DataFrame, nation: DataF
             )
         ).alias("Sales")
     )
-    return docs.join(_territory_names(nation), "territory_id", "left").select(
+    return docs.join(territory_names(nation), "territory_id", "left").select(
         F.col("territory_id").alias("TerritoryID"),
         F.col("territory_name").alias("Name"),
         "Sales",

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tallyhub.functions.scalar import parse_typed_date, typed_date_is_valid, violations
-from tallyhub.operators.joins import flag_members
+from tallyhub.operators.joins import flag_members, join_null_safe
 
 # Declared length limits of the passenger columns, in characters.
 PASSENGER_LENGTHS = {
@@ -98,14 +98,14 @@ def key_counts(batch: DataFrame, keys: str | Sequence[str], out_col: str = "_key
     The counts come from a grouped count (map-side partial aggregation), joined
     back on the key, rather than a window over the key: a window would sort all
     rows of a hot key, or all NULL keys, in one task.  Rows with a NULL key part
-    get NULL.
+    get NULL.  NULL keys are counted too, so that both sides read the same rows
+    and Spark computes those only once.
     """
     cols = [keys] if isinstance(keys, str) else list(keys)
-    present = batch
-    for c in cols:
-        present = present.where(F.col(c).isNotNull())
-    counts = present.groupBy(*cols).agg(F.count(F.lit(1)).alias(out_col))
-    return batch.join(counts, cols, "left")
+    counts = batch.groupBy(*cols).agg(F.count(F.lit(1)).alias(out_col))
+    counted = join_null_safe(batch, counts, cols, "left")
+    incomplete = F.array_contains(F.array(*(F.col(c).isNull() for c in cols)), True)
+    return counted.withColumn(out_col, F.when(~incomplete, F.col(out_col)))
 
 
 def key_checks(batch: DataFrame, stored: DataFrame | None, key: str) -> DataFrame:

@@ -149,10 +149,10 @@ def check_order_line_batch(
     lines = details.select(*LINE_COLS).dropDuplicates()
     if stored is not None:
         lines = anti_join_null_safe(lines, stored.select(*LINE_COLS), LINE_COLS)
-    lines = flag_members(lines, headers.select("sales_order_id"), "sales_order_id", "_known_order")
-    lines = flag_members(lines, products.select("product_id"), "product_id", "_known_product")
     key = ["sales_order_id", "line_no"]
     lines = key_counts(lines, key)
+    lines = flag_members(lines, headers.select("sales_order_id"), "sales_order_id", "_known_order")
+    lines = flag_members(lines, products.select("product_id"), "product_id", "_known_product")
     if stored is not None:
         lines = flag_members(lines, stored.select(*key), key, "_key_stored")
     else:
@@ -184,10 +184,17 @@ def load_order_lines(
 
 
 def check_bag_event_batch(events: DataFrame, tickets: DataFrame, staff: DataFrame) -> DataFrame:
-    """Distinct bag-handling records with their load violations."""
+    """Distinct bag-handling records with their load violations.
+
+    Many records have no ticket or no staff member.  They are looked up under
+    a key of their own, so that they do not all meet in one task; what the
+    lookup says of them is not used.
+    """
     rows = events.dropDuplicates()
-    rows = flag_members(rows, tickets.select("ticket_id"), "ticket_id", "_known_ticket")
-    rows = flag_members(rows, staff.select("staff_id"), "staff_id", "_known_staff")
+    for name, parents in (("ticket", tickets), ("staff", staff)):
+        spread = F.coalesce(F.col(f"{name}_id").cast("long"), F.xxhash64("luggage_id", "event_time"))
+        keys = parents.select(F.col(f"{name}_id").cast("long").alias("_key"))
+        rows = flag_members(rows.withColumn("_key", spread), keys, "_key", f"_known_{name}").drop("_key")
     stage = F.col("stage")
     checks = [
         ("bad_stage", ~stage.isin(*BAG_STAGES) | stage.isNull()),

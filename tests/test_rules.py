@@ -227,3 +227,13 @@ def test_generic_type_checks_flag_unconvertible_and_long_values(spark):
                                 "n string, w string, s string, id int")
     got = {r.id: r.violations for r in checks.check_types(raw, ["id"], schema, {"s": 5}).collect()}
     assert got == {1: [], 2: ["n", "s_length", "w"], 3: []}
+
+
+def test_order_line_check_removes_repeats_once(spark, data_dir):
+    details, headers, products = (
+        read_table(spark, f"{data_dir}/sf0.001", t) for t in ("order_details", "order_headers", "products")
+    )
+    checked = check_order_line_batch(details, headers, products)
+    checked.collect()
+    plan = checked._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("arrived_at:timestamp") <= 1 and "ReusedExchange" in plan

@@ -70,12 +70,15 @@ def test_sql_functions_equal_the_dataframe_reports(spark, data_dir):
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
     headers, nation = read_table(spark, folder, "order_headers"), read_table(spark, folder, "nation")
-    sqlfn.publish_view(sales.territory_month_sales_grid(headers, nation), "territory_month_sales_grid")
+    sqlfn.publish_view(headers, "order_headers")
+    sqlfn.publish_view(sales.territory_names(nation), "territory_names")
     sqlfn.register_territory_month_sales(spark)
     for year, month in [(2023, 10), (2022, 12), (2030, 1)]:
         a = spark.sql(f"SELECT * FROM territory_month_sales({year}, {month})").collect()
         b = sales.territory_month_sales(headers, nation, year, month).collect()
         assert sorted(map(tuple, a)) == sorted(map(tuple, b))
+    plan = spark.sql("SELECT * FROM territory_month_sales(2023, 10)")._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(order_date,2023-10-01" in plan and "LessThan(order_date,2023" in plan
 
 
 def test_runway_utilization_sql_function_equals_the_report(spark, data_dir):
