@@ -33,6 +33,10 @@ SLOTS = 1 << 22
 CONTEXTS = 5
 GATES, LEVELS = 16, 33
 STEP_BITS = 16_384
+# The gate goes by how often these contexts were seen: under 3, 15 or 63 times, or more.
+GATE_CONTEXTS = (1, 4)
+GATE_STEPS = np.array([3, 15, 63])
+LOGS = np.log(np.arange(65_536) + 0.2)
 
 
 @dataclass
@@ -92,7 +96,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    for start, length in text_runs(batch.column("text"), 1 << 20):
+    for start, length in text_runs(batch.column("text"), 1 << 17):
         yield batch.slice(start, length)
 
 
@@ -108,13 +112,16 @@ class Mixer:
     def fresh(cls, followed: np.ndarray) -> Mixer:
         return cls(followed.reshape(-1, 2), np.full((GATES, CONTEXTS), 0.4), np.zeros((GATES, LEVELS, 2)))
 
-    def _forecasts(self, slots: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _forecasts(self, slots: np.ndarray, seen: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
         """Log odds by context, and the gate; ``seen`` outcomes are first taken out of the counts."""
-        own = np.stack([1 - seen, seen], axis=1).astype(np.float32)
-        counts = np.maximum(self.followed[slots].astype(np.float32) - own, 0)
-        total = counts.sum(axis=2)
-        level = np.minimum(np.log2(total[[1, 4]] + 1) / 2, 3).astype(np.int64)
-        return np.log((counts[..., 1] + 0.2) / (counts[..., 0] + 0.2)).T, level[0] * 4 + level[1]
+        odds, gate = [], np.zeros(len(seen), np.int64)
+        for context, of_context in enumerate(slots):
+            no, yes = self.followed[:, 0][of_context], self.followed[:, 1][of_context]
+            no, yes = no - np.minimum(no, 1 - seen), yes - np.minimum(yes, seen)
+            odds.append(LOGS[yes] - LOGS[no])
+            if context in GATE_CONTEXTS:
+                gate = gate * 4 + np.searchsorted(GATE_STEPS, no + yes, side="right")
+        return odds, gate
 
     @staticmethod
     def _level(odds: np.ndarray) -> np.ndarray:
@@ -125,11 +132,12 @@ class Mixer:
         for start in range(0, len(outcome), STEP_BITS):
             came = outcome[start : start + STEP_BITS]
             forecasts, gate = self._forecasts(slots[:, start : start + STEP_BITS], came)
-            odds = (forecasts * self.weights[gate]).sum(axis=1)
-            np.add.at(self.outcomes, (gate, self._level(odds), came), 1)
+            odds = sum(f * weight[gate] for f, weight in zip(forecasts, self.weights.T, strict=True))
+            place = (gate * LEVELS + self._level(odds)) * 2 + came
+            self.outcomes += np.bincount(place, minlength=self.outcomes.size).reshape(self.outcomes.shape)
             error = came - 0.5 * (1 + np.tanh(odds / 2))
             n = np.bincount(gate, minlength=GATES)[:, None]
-            slope = np.stack([np.bincount(gate, error * f, GATES) for f in forecasts.T], axis=1)
+            slope = np.stack([np.bincount(gate, error * f, GATES) for f in forecasts], axis=1)
             self.weights += 0.05 * slope / np.maximum(n, 100)
 
     @cached_property
@@ -141,12 +149,20 @@ class Mixer:
 
     def chance(self, slots: np.ndarray, outcome: np.ndarray) -> np.ndarray:
         """Probability that the model gives to each outcome."""
+        chances = np.empty(len(outcome))
+        for start in range(0, len(outcome), STEP_BITS):
+            run = slice(start, start + STEP_BITS)
+            chances[run] = self._chance(slots[:, run], outcome[run])
+        return chances
+
+    def _chance(self, slots: np.ndarray, outcome: np.ndarray) -> np.ndarray:
         log_odds, level = self._known
         gate = level[slots[1]].astype(np.int64) * 4 + level[slots[4]]
         odds = sum(log_odds[of_context] * weight[gate] for of_context, weight in zip(slots, self.weights.T, strict=True))
         yes = np.clip(0.5 * (1 + np.tanh(odds / 2)), 1e-5, 1 - 1e-5)
-        came = self.outcomes[gate, self._level(odds)]
-        yes = (yes + (came[:, 1] + 20 * yes) / (came.sum(axis=1) + 20)) / 2
+        place = gate * LEVELS + self._level(odds)
+        came, all_came = self.outcomes[..., 1].reshape(-1)[place], self.outcomes.sum(axis=2).reshape(-1)[place]
+        yes = (yes + (came + 20 * yes) / (all_came + 20)) / 2
         return np.where(outcome == 1, yes, 1 - yes)
 
 
