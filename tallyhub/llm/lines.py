@@ -4,8 +4,8 @@ Two lines are within one word edit (a word changed, added or left out) exactly
 if they become equal when at most one word is deleted from each, at the same
 place if both lose one.  So each line stands for itself and for its variants
 with one word deleted, as hashed keys, and equal keys bring near-equal lines
-together.  Such lines also share their first or last half, and only lines that
-share a half with another one need variants at all.
+together.  Such lines also share their first or their last words, and only lines
+that share these with another one need variants at all.
 
 Everything here is a DataFrame expression; no Python runs on the rows.
 """
@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 from tallyhub.session import run_dir
 
 MIN_WORDS = 8
+BITMAP_BITS = 1 << 26
 
 
 def _words(line: Column) -> Column:
-    return F.filter(F.split(line, r"[\x20\x09-\x0D]+"), lambda w: w != "")
+    blanks = F.when(line.rlike(r"[\x09-\x0D]"), F.translate(line, "\t\n\x0b\f\r", "     ")).otherwise(line)
+    return F.array_remove(F.split(blanks, " "), "")
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -35,15 +37,38 @@ def _key(words: Column) -> Column:
     return F.unhex(F.md5(F.array_join(words, " ")))
 
 
-def _halves(words: Column) -> Column:
-    """Keys of the first and last half, cut for a partner of the same length and for one of a word more."""
+def _ends(words: Column) -> Column:
+    """Keys of the first and of the last words, at most half of them each.
+
+    How many words count follows from the length in coarse steps.  Where a line
+    with a word less has another number, there are keys for both numbers.
+    """
     n = F.size(words)
-    keys = []
-    for longer in (0, 1):
-        half = F.floor((n + longer) / 2).cast("int")
-        first, last = F.slice(words, F.lit(1), half), F.slice(words, n - half + 1, half)
-        keys += [F.xxhash64(F.lit(side), n + longer, part) for side, part in ((0, first), (1, last))]
-    return F.array(*keys)
+
+    def counted(length: Column) -> Column:
+        half = F.floor(length / 2)
+        return F.least(half, F.greatest(F.lit(4), F.floor(length / 16) * 8)).cast("int")
+
+    def keys(count: Column) -> list[Column]:
+        first, last = F.slice(words, F.lit(1), count), F.slice(words, n - count + 1, count)
+        return [F.xxhash64(F.lit(side), count, part) for side, part in ((0, first), (1, last))]
+
+    own, shorter = counted(n), counted(n - 1)
+    return F.when(own == shorter, F.array(*keys(own))).otherwise(F.array(*keys(own), *keys(shorter)))
+
+
+def _flag_possible(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Add ``possible``, which is false only if ``doc`` is for certain not in ``wanted``.
+
+    The wanted rows are marked in a bitmap of 8 MB at most, however many there
+    are, so it can be sent to all tasks and other rows need no shuffle.
+    """
+    place = F.col("doc").bitwiseAND(BITMAP_BITS - 1) + 1
+    bitmap = wanted.groupBy(F.bitmap_bucket_number(place).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    position = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    marked = docs.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(bitmap), "bucket", "left")
+    return marked.withColumn("possible", F.coalesce(F.getbit(byte, (position % 8).cast("int")) == 1, F.lit(False))).drop("bucket", "bits")
 
 
 def _variants(words: Column) -> Column:
@@ -94,50 +119,57 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         return spark.read.parquet(path)
 
     row = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), F.split("text", "\n").alias("all_lines"))
-    lines = row.select("doc_id", "doc", F.posexplode("all_lines").alias("line", "content")).withColumn("words", _words(F.col("content")))
-    at = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "doc", "line").alias("at")
-    long_enough = F.size("words") >= min_words
-    seen = stored(lines.where(F.size("words") > 0).select(
-        at, _key(F.col("words")).alias("key"), F.when(long_enough, _halves(F.col("words"))).alias("halves")
-    ))
-
-    firsts = seen.groupBy("key").agg(F.min("at").alias("first"), F.first("halves").alias("halves"))
-    firsts = stored(firsts)
-    halves = firsts.select("key", "first", F.explode("halves").alias("half"))
-    shared = halves.groupBy("half").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high").select("half")
-    candidates = halves.join(shared, "half").select("key", "first").distinct()
-    wanted = candidates.groupBy(F.col("first.doc").alias("doc")).agg(F.collect_list(F.struct(F.col("first.line").alias("line"), "key", "first")).alias("wanted"))
-    near = stored(row.join(wanted, "doc").select("all_lines", F.explode("wanted").alias("of")).select(
-        "of.key", F.col("of.first").alias("at"), _words(F.col("all_lines")[F.col("of.line")]).alias("words")
-    ).dropDuplicates(["key"]))
-
-    variants = near.select("key", F.explode(_variants(F.col("words"))).alias("v")).select("key", "v.place", "v.variant")
-    together = variants.groupBy("variant").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low <> high").select("variant")
-    places = stored(variants.join(together, "variant").join(near.select("key", "at"), "key"))
+    lines = row.select("doc_id", "doc", F.posexplode("all_lines").alias("line", "content"))
+    lines = lines.select("doc_id", "doc", "line", _words(F.col("content")).alias("words"))
+    n_words = F.size("words")
+    seen = stored(lines.select(
+        "doc_id", "doc", "line", F.when(n_words > 0, _key(F.col("words"))).alias("key"),
+        F.when(n_words >= min_words, _ends(F.col("words"))).alias("ends"),
+    )).where("key IS NOT NULL")
+    at = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "doc", "line")
+
+    firsts = stored(seen.groupBy("key").agg(F.min(at).alias("first"), F.first("ends").alias("ends"), F.count("*").alias("n")))
+    ends = firsts.select("first.doc", "first.line", F.explode("ends").alias("end"))
+    spot = F.xxhash64("doc", "line")
+    several = [F.min(spot).alias("low"), F.max(spot).alias("high")]
+    shared = ends.groupBy("end").agg(*several).where("low <> high").select("end")
+    wanted = stored(ends.join(shared, "end").groupBy("doc").agg(F.collect_set("line").alias("wanted")))
+    near = stored(
+        _flag_possible(row, wanted).where("possible").join(wanted, "doc").dropDuplicates(["doc"])
+        .select("doc_id", "doc", "all_lines", F.explode("wanted").alias("line"))
+        .select("doc_id", "doc", "line", _words(F.col("all_lines")[F.col("line")]).alias("words"))
+    )
+
+    variants = near.select("doc", "line", F.explode(_variants(F.col("words"))).alias("v")).select("doc", "line", "v.place", "v.variant")
+    together = variants.groupBy("variant").agg(*several).where("low <> high").select("variant")
+    places = stored(variants.join(together, "variant").join(near.select("doc_id", "doc", "line"), ["doc", "line"]).select("variant", "place", at.alias("at")))
     shortened = places.where("place >= 0")
     first = F.min(F.struct("at", "place")).alias("other")
     same_place = shortened.groupBy("variant", "place").agg(first)
     longer = shortened.groupBy("variant").agg(first)
     shorter = places.where("place < 0").groupBy("variant").agg(first)
-    columns = ["key", "at", "place", "other"]
+    columns = ["at", "place", "other"]
     partners = (
         shortened.join(same_place, ["variant", "place"]).select(columns)
         .union(shortened.join(shorter, "variant").select(columns))
         .union(places.where("place < 0").join(longer, "variant").select(columns))
     ).where("other.at < at")
-    earliest = partners.groupBy("key").agg(F.min(F.struct("other", "place")).alias("to"))
+    earliest = partners.groupBy("at").agg(F.min(F.struct("other", "place")).alias("to"))
 
     # Verify on the words themselves that the two lines are one edit apart.
     def remainder(words: str, place: str) -> Column:
         return F.filter(words, lambda w, i: i != F.col(place))
 
-    left = earliest.join(near.select("key", "words"), "key").withColumn("other_at", F.col("to.other.at"))
-    both = left.join(near.select(F.col("at").alias("other_at"), F.col("words").alias("other_words")), "other_at")
-    late = both.where(remainder("words", "to.place") == remainder("other_words", "to.other.place")).select("key", F.lit(True).alias("late"))
+    texts = near.select("doc", "line", "words")
+    left = earliest.select("to", "at.doc", "at.line").join(texts, ["doc", "line"])
+    left = left.select("to", F.col("doc").alias("late_doc"), F.col("line").alias("late_line"), F.col("words").alias("late_words"), "to.other.at.doc", "to.other.at.line")
+    both = left.join(texts, ["doc", "line"])
+    late = both.where(remainder("late_words", "to.place") == remainder("words", "to.other.place")).select("late_doc", "late_line", F.lit(True).alias("late"))
 
-    known = firsts.select("key", "first").join(late, "key", "left")
-    removed = seen.select("key", "at").join(known, "key").where(F.coalesce("late", F.lit(False)) | (F.col("at") > F.col("first")))
-    return removed.groupBy(F.col("at.doc").alias("doc")).agg(F.collect_set("at.line").alias("removed"))
+    found = firsts.select("key", "first", "n", F.col("first.doc").alias("late_doc"), F.col("first.line").alias("late_line"))
+    known = found.join(late, ["late_doc", "late_line"], "left").where("n > 1 OR late").select("key", "first", "late")
+    removed = seen.select("key", "doc", "line", at.alias("at")).join(known, "key").where(F.coalesce("late", F.lit(False)) | (F.col("at") > F.col("first")))
+    return stored(removed.groupBy("doc").agg(F.collect_set("line").alias("removed")))
 
 
 def dedupe_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
@@ -151,13 +183,17 @@ def dedupe_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     text stays null, a text may become empty, rows that repeat are treated
     alike, and null ids come last.
     """
-    removed = repeated_lines(docs, min_words).select(F.col("doc").alias("_doc"), F.col("removed").alias("_removed"))
+    removed = repeated_lines(docs, min_words)
 
     def others(lines: Column) -> Column:
-        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_removed"))
+        places = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed"))
         return F.array_join(F.transform(places, lambda i: lines[i]), "\n")
 
-    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(_once(F.split("text", "\n"), others))
-    columns = [text.alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_removed"]
-    keyed = docs.withColumn("_doc", F.xxhash64("doc_id", "text"))
-    return keyed.join(removed, "_doc", "left").select(*columns, F.coalesce(F.size("_removed"), F.lit(0)).alias("n_removed"))
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("doc"), F.struct(*(F.col(c) for c in docs.columns)).alias("row"))
+    flagged = _flag_possible(rows, removed)
+    joined = flagged.where("possible").join(removed, "doc", "left")
+    text = F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(_once(F.split("row.text", "\n"), others))
+    kept = [c for c in docs.columns if c != "n_removed"]
+    changed = joined.select(*(text.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in kept), F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"))
+    untouched = flagged.where("NOT possible").select(*(F.col("row")[c].alias(c) for c in kept), F.lit(0).alias("n_removed"))
+    return changed.unionByName(untouched)
