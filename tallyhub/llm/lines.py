@@ -37,23 +37,22 @@ def _key(words: Column) -> Column:
     return F.unhex(F.md5(F.array_join(words, " ")))
 
 
-def _ends(words: Column) -> Column:
-    """Keys of the first and of the last words, at most half of them each.
+def _end_words(length: Column) -> Column:
+    """How many words at each end of a line count: at most half of them, in coarse steps."""
+    return F.least(F.floor(length / 2), F.greatest(F.lit(4), F.floor(length / 16) * 8)).cast("int")
 
-    How many words count follows from the length in coarse steps.  Where a line
-    with a word less has another number, there are keys for both numbers.
-    """
-    n = F.size(words)
 
-    def counted(length: Column) -> Column:
-        half = F.floor(length / 2)
-        return F.least(half, F.greatest(F.lit(4), F.floor(length / 16) * 8)).cast("int")
+def _ends(words: Column, own: Column, shorter: Column) -> Column:
+    """Keys of the first and of the last ``own`` words.
+
+    Where a line with a word less has another number, ``shorter``, there are
+    keys for both numbers.
+    """
 
     def keys(count: Column) -> list[Column]:
-        first, last = F.slice(words, F.lit(1), count), F.slice(words, n - count + 1, count)
+        first, last = F.slice(words, F.lit(1), count), F.slice(words, F.size(words) - count + 1, count)
         return [F.xxhash64(F.lit(side), count, part) for side, part in ((0, first), (1, last))]
 
-    own, shorter = counted(n), counted(n - 1)
     return F.when(own == shorter, F.array(*keys(own))).otherwise(F.array(*keys(own), *keys(shorter)))
 
 
@@ -121,11 +120,14 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     row = docs.where("text IS NOT NULL").select("doc_id", F.xxhash64("doc_id", "text").alias("doc"), F.split("text", "\n").alias("all_lines"))
     lines = row.select("doc_id", "doc", F.posexplode("all_lines").alias("line", "content"))
     lines = lines.select("doc_id", "doc", "line", _words(F.col("content")).alias("words"))
+    # In steps: as one expression, the generated code is too long for the JVM to compile and runs four times slower.
     n_words = F.size("words")
-    seen = stored(lines.select(
-        "doc_id", "doc", "line", F.when(n_words > 0, _key(F.col("words"))).alias("key"),
-        F.when(n_words >= min_words, _ends(F.col("words"))).alias("ends"),
-    )).where("key IS NOT NULL")
+    keyed = lines.select(
+        "doc_id", "doc", "line", "words", F.when(n_words > 0, _key(F.col("words"))).alias("key"),
+        _end_words(n_words).alias("own"), _end_words(n_words - 1).alias("shorter"),
+    )
+    ends = F.when(n_words >= min_words, _ends(F.col("words"), F.col("own"), F.col("shorter")))
+    seen = stored(keyed.select("doc_id", "doc", "line", "key", ends.alias("ends"))).where("key IS NOT NULL")
     at = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "doc", "line")
 
     firsts = stored(seen.groupBy("key").agg(F.min(at).alias("first"), F.first("ends").alias("ends"), F.count("*").alias("n")))
