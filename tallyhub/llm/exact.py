@@ -98,9 +98,13 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     marked as kept if its id is.  A null id comes after all others.  Other columns of ``docs`` are not used.
     """
     spark = docs.sparkSession
-    path = run_dir(spark, "digests")
-    text_digests(docs).write.parquet(path)
-    digests = spark.read.parquet(path)
+
+    def stored(frame: DataFrame) -> DataFrame:
+        path = run_dir(spark, "digests")
+        frame.write.parquet(path)
+        return spark.read.parquet(path)
+
+    digests = stored(text_digests(docs))
     n_bits = min(MOST_BITS, max(LEAST_BITS, 1 << (16 * digests.count()).bit_length()))
     again = spark.sparkContext.broadcast(repeated_bits(digests, n_bits))
 
@@ -113,7 +117,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     flagged = digests.mapInArrow(flag, "doc_id long, sha256 binary, n_points long, repeated boolean")
     possible = flagged.where("repeated").drop("repeated")
     best = F.min(F.struct((-F.col("n_points")).alias("longest"), F.col("doc_id").isNull().alias("no_id"), "doc_id"))
-    groups = possible.groupBy("sha256").agg(best.doc_id.alias("keep_id"), F.count("*").alias("group_size"))
+    # Read back from a table, so that the join shuffles both sides and Spark can split a large group over tasks.
+    groups = stored(possible.groupBy("sha256").agg(best.doc_id.alias("keep_id"), F.count("*").alias("group_size")))
     grouped = possible.join(groups, "sha256").select("doc_id", "sha256", "keep_id", "group_size")
     unique = flagged.where("NOT repeated").select("doc_id", "sha256", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     return unique.unionByName(grouped).select(
