@@ -1,18 +1,19 @@
 """Score texts with a language model that mixes the forecasts of several contexts.
 
-Every word is coded as a few yes-or-no decisions, frequent words with fewer.
-For each decision, hashed counts of what followed in several contexts give one
-forecast each.  A logistic mixer combines them with weights that a gate selects
-by how much is known about the context; the weights are learnt online, decision
-by decision.  A last stage corrects the mixed forecast by what came of similar
-ones.  Words outside the coded ones are an escape and then a share of the rest.
+A word is forecast by its share of all words and by its shares of what followed
+the one, two and three words before it.  The shares come from exact counts of
+every run of up to four words in all documents learnt from, so what is known
+grows with the documents.  They are mixed with weights that go by how often each
+context was seen.
+
+Texts are handled in blocks.  A block asks for the counts of its own runs only,
+and these are dealt by key over as many groups as the number of words needs.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -20,73 +21,28 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhub.llm.counters import sum_counters
 from tallyhub.llm.languages import held_out
 from tallyhub.llm.words import mix, text_bytes, text_runs, word_hashes
 from tallyhub.session import run_dir
 
 END = np.uint64(0x0E4D)
-ESCAPE = np.uint64(0xE5C)
-CODED_WORDS = 4095
-KNOWN_WORDS = 65_536
-SLOTS = 1 << 22
-CONTEXTS = 5
-GATES, LEVELS = 16, 33
-STEP_BITS = 16_384
-# The gate goes by how often these contexts were seen: under 3, 15 or 63 times, or more.
-GATE_CONTEXTS = (1, 4)
-GATE_STEPS = np.array([3, 15, 63])
-LOGS = np.log(np.arange(65_536) + 0.2)
-
-
-@dataclass
-class Vocabulary:
-    """Frequent words (sorted hashes) with their counts, and the codes of the most frequent ones.
-
-    Index 0 of ``codes`` and ``lengths`` is the escape.
-    """
+ORDERS = 4
+BLOCK_BYTES = 4 << 20
+GROUP_WORDS = 2 << 20
+# A context's level is 0 if it was never seen, and grows with the logarithm of its count.
+LEVELS = 8
+GATES = LEVELS ** (ORDERS - 1)
+ROUNDS = 4
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Compress integers with their bytes sorted by rank, as the high ones are mostly zero."""
+    return zlib.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
 
-    words: np.ndarray
-    counts: np.ndarray
-    tokens: int
-    distinct: int
-
-    def __post_init__(self) -> None:
-        top = np.lexsort((self.words, -self.counts))[:CODED_WORDS]
-        self.rest_tokens = self.tokens - int(self.counts[top].sum())
-        self.rest_distinct = self.distinct - len(top)
-        sizes = np.concatenate([[max(self.rest_tokens, 1)], self.counts[top]])
-        lengths = np.ceil(-np.log2(sizes / sizes.sum())).astype(np.int64)
-        order = np.argsort(lengths, kind="stable")
-        starts = np.concatenate([[0.0], np.cumsum(0.5 ** lengths[order])[:-1]])
-        self.codes, self.lengths = np.zeros(len(sizes), np.int64), lengths
-        self.codes[order] = (starts * 2.0 ** lengths[order]).astype(np.int64)
-        self.code_of = np.zeros(len(self.words), np.int64)
-        self.code_of[top] = np.arange(1, len(top) + 1)
-
-    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Count (0 if not among the frequent words) and code number of each word."""
-        if not len(self.words):
-            return np.zeros(len(hashes), np.int64), np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        hit = self.words[at] == hashes
-        return np.where(hit, self.counts[at], 0), np.where(hit, self.code_of[at], 0)
-
-    def decisions(self, hashes: np.ndarray, first: np.ndarray, code: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Word number and outcome of each decision, and its slots in all contexts."""
-        before = np.concatenate([np.full(3, ESCAPE), np.where(code > 0, hashes, ESCAPE)])
-        place = np.arange(len(hashes)) - np.repeat(first[:-1], np.diff(first))
-        one, two, three = (np.where(place >= k, before[3 - k : len(before) - k], END) for k in (1, 2, 3))
-        known = (np.zeros_like(one), one, two * np.uint64(3), three * np.uint64(5), one * np.uint64(7) + mix(two))
-        length = self.lengths[code]
-        word = np.repeat(np.arange(len(hashes)), length)
-        depth = np.arange(len(word)) - np.repeat(np.cumsum(length) - length, length)
-        path = self.codes[code][word]
-        left = length[word] - depth
-        node = ((np.int64(1) << depth) | (path >> left)).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        slots = np.stack([mix(c + np.uint64(k + 1))[word] ^ node for k, c in enumerate(known)])
-        slots = (slots * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - SLOTS.bit_length() + 1)
-        return word, (path >> (left - 1)) & 1, slots.astype(np.int64)
+
+def _unpack(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return planes.T.copy().view(kind).reshape(-1)
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -95,127 +51,151 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first))
 
 
-def _runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    for start, length in text_runs(batch.column("text"), 1 << 17):
-        yield batch.slice(start, length)
-
-
-@dataclass
-class Mixer:
-    """Weights by gate, and outcomes by gate and level of the mixed forecast."""
-
-    followed: np.ndarray
-    weights: np.ndarray
-    outcomes: np.ndarray
-
-    @classmethod
-    def fresh(cls, followed: np.ndarray) -> Mixer:
-        return cls(followed.reshape(-1, 2), np.full((GATES, CONTEXTS), 0.4), np.zeros((GATES, LEVELS, 2)))
-
-    def _forecasts(self, slots: np.ndarray, seen: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """Log odds by context, and the gate; ``seen`` outcomes are first taken out of the counts."""
-        odds, gate = [], np.zeros(len(seen), np.int64)
-        for context, of_context in enumerate(slots):
-            no, yes = self.followed[:, 0][of_context], self.followed[:, 1][of_context]
-            no, yes = no - np.minimum(no, 1 - seen), yes - np.minimum(yes, seen)
-            odds.append(LOGS[yes] - LOGS[no])
-            if context in GATE_CONTEXTS:
-                gate = gate * 4 + np.searchsorted(GATE_STEPS, no + yes, side="right")
-        return odds, gate
-
-    @staticmethod
-    def _level(odds: np.ndarray) -> np.ndarray:
-        return np.clip(np.rint(odds * 2) + LEVELS // 2, 0, LEVELS - 1).astype(np.int64)
-
-    def learn(self, slots: np.ndarray, outcome: np.ndarray) -> None:
-        """Adjust the weights after each run of decisions, and note what came of the forecasts."""
-        for start in range(0, len(outcome), STEP_BITS):
-            came = outcome[start : start + STEP_BITS]
-            forecasts, gate = self._forecasts(slots[:, start : start + STEP_BITS], came)
-            odds = sum(f * weight[gate] for f, weight in zip(forecasts, self.weights.T, strict=True))
-            place = (gate * LEVELS + self._level(odds)) * 2 + came
-            self.outcomes += np.bincount(place, minlength=self.outcomes.size).reshape(self.outcomes.shape)
-            error = came - 0.5 * (1 + np.tanh(odds / 2))
-            n = np.bincount(gate, minlength=GATES)[:, None]
-            slope = np.stack([np.bincount(gate, error * f, GATES) for f in forecasts], axis=1)
-            self.weights += 0.05 * slope / np.maximum(n, 100)
-
-    @cached_property
-    def _known(self) -> tuple[np.ndarray, np.ndarray]:
-        """Log odds and level of knowledge of every slot, worked out once for scoring."""
-        counts = self.followed.astype(np.float32)
-        level = np.minimum(np.log2(counts.sum(axis=1) + 1) / 2, 3).astype(np.uint8)
-        return np.log((counts[:, 1] + np.float32(0.2)) / (counts[:, 0] + np.float32(0.2))), level
-
-    def chance(self, slots: np.ndarray, outcome: np.ndarray) -> np.ndarray:
-        """Probability that the model gives to each outcome."""
-        chances = np.empty(len(outcome))
-        for start in range(0, len(outcome), STEP_BITS):
-            run = slice(start, start + STEP_BITS)
-            chances[run] = self._chance(slots[:, run], outcome[run])
-        return chances
-
-    def _chance(self, slots: np.ndarray, outcome: np.ndarray) -> np.ndarray:
-        log_odds, level = self._known
-        gate = level[slots[1]].astype(np.int64) * 4 + level[slots[4]]
-        odds = sum(log_odds[of_context] * weight[gate] for of_context, weight in zip(slots, self.weights.T, strict=True))
-        yes = np.clip(0.5 * (1 + np.tanh(odds / 2)), 1e-5, 1 - 1e-5)
-        place = gate * LEVELS + self._level(odds)
-        came, all_came = self.outcomes[..., 1].reshape(-1)[place], self.outcomes.sum(axis=2).reshape(-1)[place]
-        yes = (yes + (came + 20 * yes) / (all_came + 20)) / 2
-        return np.where(outcome == 1, yes, 1 - yes)
-
-
-def _word_counts(docs: DataFrame) -> DataFrame:
-    """``word, n`` for every word and the end mark."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start, length in text_runs(batch.column("text"), 16 << 20):
-                word, n = np.unique(_tokens(batch.column("text").slice(start, length))[0], return_counts=True)
-                yield pa.RecordBatch.from_pydict({"word": word.astype(np.int64), "n": n})
-
-    return docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def _fit(docs: DataFrame, vocabulary) -> Mixer:
-    """Count what follows in each context, then learn the mixing over the same documents.
-
-    While learning, a decision's own outcome is left out of the counts.  Tasks
-    learn side by side; their weights are averaged by the number of decisions.
+def _starts(n_tokens: np.ndarray) -> np.ndarray:
+    """Whether each word is the first of its text."""
+    starts = np.zeros(n_tokens.sum(), bool)
+    starts[np.cumsum(n_tokens) - n_tokens] = True
+    return starts
+
+
+def run_keys(hashes: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
+    """For each length up to ``ORDERS``, keys of the runs of words that end at each word.
+
+    A run that would begin before the text begins with one mark instead.
     """
+    keys = hashes
+    yield keys
+    for order in range(1, ORDERS):
+        before = np.where(starts, END, np.roll(keys, 1))
+        keys = mix(before * np.uint64(0x9E3779B97F4A7C15) + hashes + np.uint64(order))
+        yield keys
+
 
-    def decisions(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for part in _runs(batch):
+def forecasts(counts: np.ndarray, starts: np.ndarray, totals: tuple[int, int, int], own: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Probability of each word by each context, and the gate that selects the weights.
+
+    ``counts`` has a row for each length of run, ``totals`` the learnt words,
+    different words and texts.  ``own`` is 1 to leave each word's own
+    occurrence out of the counts.
+    """
+    tokens, distinct, texts = totals
+    shares, gate = [(counts[0] - own + 0.1) / (tokens - own + 0.1 * (distinct + 1))], np.zeros(counts.shape[1], np.int64)
+    for shorter, longer in zip(counts, counts[1:], strict=False):
+        # Each run but those at an end is followed by one word, so its count is that of the context.
+        seen = np.where(starts, texts, np.roll(shorter, 1)) - own
+        shares.append((longer - own) / np.maximum(seen, 1))
+        gate = gate * LEVELS + np.minimum(np.ceil(np.log2(seen + 1) / 1.5), LEVELS - 1).astype(np.int64)
+    return np.stack(shares), gate
+
+
+def usable(weights: np.ndarray) -> np.ndarray:
+    """Weights that add up to one for each gate, without those of contexts never seen."""
+    levels = np.stack(np.unravel_index(np.arange(GATES), (LEVELS,) * (ORDERS - 1)), axis=1)
+    weights = weights * np.concatenate([np.ones((GATES, 1)), levels > 0], axis=1)
+    return weights / weights.sum(axis=1, keepdims=True)
+
+
+def improve(weights: np.ndarray, shares: np.ndarray, gate: np.ndarray) -> np.ndarray:
+    """One step of expectation maximisation; gates without words keep their weights."""
+    parts = shares * weights[gate].T
+    parts /= parts.sum(axis=0)
+    return usable(np.stack([np.bincount(gate, part, GATES) for part in parts], axis=1) + 0.1 * weights)
+
+
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of texts as word numbers, with the hashes of the block's words."""
+    block = TaskContext.get().partitionId() << 32
+    for batch in batches:
+        for start, length in text_runs(batch.column("text"), BLOCK_BYTES):
+            part = batch.slice(start, length)
             hashes, first = _tokens(part.column("text"))
-            yield vocabulary.value.decisions(hashes, first, vocabulary.value.find(hashes)[1])[1:]
+            words, index = np.unique(hashes, return_inverse=True)
+            yield pa.RecordBatch.from_pydict({
+                "block": [block], "doc_id": pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())), "held_out": [part.column("held_out").to_pylist()],
+                "n_bytes": [np.diff(text_bytes(part.column("text"))[1])], "n_tokens": [np.diff(first)],
+                "words": [_pack(words)], "index": [_pack(index.astype(np.int32))],
+            })
+            block += 1
+
 
-    def add(batch: pa.RecordBatch, counts: np.ndarray) -> None:
-        for outcome, slots in decisions(batch):
-            for of_context in slots:
-                np.add.at(counts, of_context * 2 + outcome, np.uint32(1))
+def _block_keys(row: dict) -> Iterator[np.ndarray]:
+    hashes = _unpack(row["words"], np.uint64)[_unpack(row["index"], np.int32)]
+    return run_keys(hashes, _starts(np.array(row["n_tokens"])))
 
-    def shrink(sums: np.ndarray) -> np.ndarray:
-        pairs = sums.reshape(-1, 2)
-        return (pairs / np.maximum(1, pairs.max(axis=1, keepdims=True) / 65535)).astype(np.uint16).reshape(-1)
 
-    followed = docs.sparkSession.sparkContext.broadcast(sum_counters(docs.select("text"), 2 * SLOTS, add, shrink))
+def _run_counts(blocks: DataFrame, n_groups: int) -> DataFrame:
+    """``block, order, part, counts, distinct``: how often the runs of each block were learnt.
+
+    The parts of an order, one after the other, follow the order of the keys.
+    ``distinct`` adds up to the number of different runs learnt.
+    """
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (r for b in batches for r in b.to_pylist()):
+            learnt = np.repeat(~np.array(row["held_out"]), row["n_tokens"])
+            for order, all_keys in enumerate(_block_keys(row)):
+                keys, index = np.unique(all_keys, return_inverse=True)
+                own = np.bincount(index[learnt], minlength=len(keys))
+                part = ((keys >> np.uint64(32)) * np.uint64(n_groups) >> np.uint64(32)).astype(np.int64)
+                cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(keys)]
+                spans = [slice(a, b) for a, b in zip(cuts, cuts[1:], strict=False)]
+                yield pa.RecordBatch.from_pydict({
+                    "block": np.full(len(spans), row["block"]), "order": np.full(len(spans), order), "part": part[cuts[:-1]],
+                    "keys": [_pack(np.diff(keys[s], prepend=np.uint64(0))) for s in spans], "own": [_pack(own[s]) for s in spans],
+                })
+
+    def add(table: pa.Table) -> pa.Table:
+        keys = [np.cumsum(_unpack(k, np.uint64), dtype=np.uint64) for k in table.column("keys").to_pylist()]
+        own = np.concatenate([_unpack(n, np.int64) for n in table.column("own").to_pylist()])
+        found, index = np.unique(np.concatenate(keys), return_inverse=True)
+        sums = np.bincount(index, own, len(found)).astype(np.int64)
+        counts = np.split(sums[index], np.cumsum([len(k) for k in keys])[:-1])
+        distinct = np.zeros(len(keys), np.int64)
+        distinct[0] = np.count_nonzero(sums)
+        return table.select(["block", "order", "part"]).append_column("counts", [[_pack(c) for c in counts]]).append_column("distinct", [distinct])
+
+    asked = blocks.mapInArrow(ask, "block long, order long, part long, keys binary, own binary")
+    return asked.groupBy("order", "part").applyInArrow(add, "block long, order long, part long, counts binary, distinct long")
+
+
+def _with_counts(blocks: DataFrame, counts: DataFrame) -> DataFrame:
+    """The blocks with the counts of the runs that end at each word, all orders in a row."""
+
+    def place(block: pa.Table, found: pa.Table) -> pa.Table:
+        row, parts = block.to_pylist()[0], found.sort_by([("order", "ascending"), ("part", "ascending")]).to_pylist()
+        placed = []
+        for order, keys in enumerate(_block_keys(row)):
+            of_keys = np.concatenate([_unpack(p["counts"], np.int64) for p in parts if p["order"] == order])
+            placed.append(of_keys[np.unique(keys, return_inverse=True)[1]])
+        return block.select(["doc_id", "held_out", "n_bytes", "n_tokens"]).append_column("counts", [[_pack(np.concatenate(placed))]])
+
+    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
+        place, "doc_id array<long>, held_out array<boolean>, n_bytes array<long>, n_tokens array<long>, counts binary")
+
+
+def _learn_weights(counted: DataFrame, totals: tuple[int, int, int]) -> np.ndarray:
+    """Fit the weights on the documents learnt from, each word's own occurrence left out.
+
+    Tasks learn side by side; their weights are averaged by the words of each gate.
+    """
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, n = Mixer.fresh(followed.value), 0
-        for batch in batches:
-            for outcome, slots in decisions(batch):
-                mixer.learn(slots, outcome)
-                n += len(outcome)
-        values = np.concatenate([mixer.weights.reshape(-1) * n, mixer.outcomes.reshape(-1), [n]])
-        yield pa.RecordBatch.from_pydict({"place": np.arange(len(values)), "value": values})
-
-    sums = docs.select("text").mapInArrow(learn, "place long, value double").groupBy("place").agg(F.sum("value").alias("value"))
-    mixer, values = Mixer.fresh(followed.value), sums.orderBy("place").toPandas()["value"].to_numpy()
-    if len(values) and values[-1]:
-        mixer.weights = (values[: mixer.weights.size] / values[-1]).reshape(mixer.weights.shape)
-        mixer.outcomes = values[mixer.weights.size : -1].reshape(mixer.outcomes.shape)
-    return mixer
+        weights, sums = usable(np.ones((GATES, ORDERS))), np.zeros((GATES, ORDERS))
+        for row in (r for b in batches for r in b.to_pylist()):
+            n_tokens = np.array(row["n_tokens"])
+            learnt = np.repeat(~np.array(row["held_out"]), n_tokens)
+            if learnt.any():
+                counts = _unpack(row["counts"], np.int64).reshape(ORDERS, -1)[:, learnt]
+                shares, gate = forecasts(counts, _starts(n_tokens)[learnt], totals, own=1)
+                for _ in range(ROUNDS):
+                    weights = improve(weights, shares, gate)
+                sums += weights * np.bincount(gate, minlength=GATES)[:, None]
+        yield pa.RecordBatch.from_pydict({"place": np.arange(sums.size), "value": sums.reshape(-1)})
+
+    sums = counted.mapInArrow(learn, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+    weights = np.full(GATES * ORDERS, 1e-6)
+    weights[sums["place"].to_numpy(np.int64)] += sums["value"].to_numpy(float)
+    return usable(weights.reshape(GATES, ORDERS))
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -229,54 +209,36 @@ def score_texts(docs: DataFrame) -> DataFrame:
     counts as empty and is an end mark alone.  Other columns are not used.
     """
     spark = docs.sparkSession
-    learnt = docs.where(~held_out(10))
 
     def stored(frame: DataFrame) -> DataFrame:
         path = run_dir(spark, "mixing")
         frame.write.parquet(path)
         return spark.read.parquet(path)
 
-    counts = stored(_word_counts(learnt))
-    totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
-    order = np.argsort(top["word"].to_numpy(np.int64).astype(np.uint64))
-    words = top["word"].to_numpy(np.int64).astype(np.uint64)[order]
-    vocabulary = spark.sparkContext.broadcast(Vocabulary(words, top["n"].to_numpy(np.int64)[order], totals.tokens, totals.distinct))
-    mixer = spark.sparkContext.broadcast(_fit(learnt, vocabulary))
+    blocks = stored(docs.select(F.col("doc_id").cast("long"), held_out(10).alias("held_out"), "text").mapInArrow(
+        _cut, "block long, doc_id array<long>, held_out array<boolean>, n_bytes array<long>, n_tokens array<long>, words binary, index binary"))
+    sizes = blocks.select(F.explode(F.arrays_zip("held_out", "n_tokens")).alias("text")).groupBy("text.held_out").agg(
+        F.sum("text.n_tokens").alias("tokens"), F.count("*").alias("texts")).collect()
+    tokens, texts = (sum(r[name] for r in sizes if not r.held_out) for name in ("tokens", "texts"))
+    counts = stored(_run_counts(blocks, 1 + sum(r.tokens for r in sizes) // GROUP_WORDS))
+    distinct = counts.where("order = 0").agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
+    totals = (tokens, distinct, texts)
+    counted = stored(_with_counts(blocks, counts))
+    weights = _learn_weights(counted, totals)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row, known_words = TaskContext.get().partitionId() << 40, vocabulary.value
-        for part in (p for b in batches for p in _runs(b)):
-            hashes, first = _tokens(part.column("text"))
-            text = np.repeat(np.arange(part.num_rows), np.diff(first))
-            count, code = known_words.find(hashes)
-            word, outcome, slots = known_words.decisions(hashes, first, code)
-            modelled = np.bincount(text[word], np.log10(mixer.value.chance(slots, outcome)), part.num_rows).astype(float)
-            rare = np.flatnonzero(count == 0)
-            offsets = np.searchsorted(text[rare], np.arange(part.num_rows + 1)).astype(np.int32)
-            logs = np.where(count > 0, np.log10(count + 0.1), 0.0)
+        for row in (r for b in batches for r in b.to_pylist()):
+            n_tokens = np.array(row["n_tokens"])
+            counts = _unpack(row["counts"], np.int64).reshape(ORDERS, -1)
+            shares, gate = forecasts(counts, _starts(n_tokens), totals)
+            first = np.cumsum(n_tokens) - n_tokens
+            by_model = np.add.reduceat(np.log10((shares * weights[gate].T).sum(axis=0)), first)
             yield pa.RecordBatch.from_pydict({
-                "row": row + np.arange(part.num_rows), "doc_id": part.column("doc_id"), "held_out": part.column("held_out"),
-                "n_bytes": np.diff(text_bytes(part.column("text"))[1]), "n_tokens": np.diff(first),
-                "n_known": np.bincount(text, count > 0, part.num_rows).astype(np.int64), "n_escaped": np.bincount(text, code == 0, part.num_rows).astype(np.int64),
-                "logs": np.bincount(text, logs, part.num_rows), "escaped_logs": np.bincount(text, np.where(code == 0, logs, 0.0), part.num_rows),
-                "modelled": modelled, "rare": pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes[rare].astype(np.int64))),
+                "doc_id": pa.array(row["doc_id"], pa.int64()), "held_out": row["held_out"], "n_tokens": n_tokens,
+                "n_known": np.add.reduceat((counts[0] > 0).astype(np.int64), first), "train_tokens": np.full(len(first), tokens),
+                "base_score": np.add.reduceat(np.log10(shares[0]), first), "score": by_model,
+                "bits_per_byte": -by_model / np.log10(2) / np.maximum(row["n_bytes"], 1),
             })
-            row += part.num_rows
-
-    scored = stored(docs.select(F.col("doc_id").cast("long"), held_out(10).alias("held_out"), "text").mapInArrow(
-        score, "row long, doc_id long, held_out boolean, n_bytes long, n_tokens long, n_known long, n_escaped long,"
-        "logs double, escaped_logs double, modelled double, rare array<long>"))
-    found = scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left").groupBy("row").agg(
-        F.count("n").alias("rare_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 0.1)).alias("rare_logs")
-    )
-    rare_logs, size = F.coalesce("rare_logs", F.lit(0.0)), vocabulary.value
-    all_log = float(np.log10(size.tokens + 0.1 * (size.distinct + 1)))
-    rest_log = float(np.log10(size.rest_tokens + 0.1 * (size.rest_distinct + 1)))
-    model_score = F.col("modelled") + F.col("escaped_logs") + rare_logs - F.col("n_escaped") * rest_log
-    return scored.join(found, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        F.lit(size.tokens).cast("long").alias("train_tokens"),
-        (F.col("logs") + rare_logs - F.col("n_tokens") * all_log).alias("base_score"), model_score.alias("score"),
-        (-model_score / float(np.log10(2)) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"),
-    )
+
+    return counted.mapInArrow(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double")

@@ -19,7 +19,8 @@ def learns(i):
 
 
 def test_base_scores_equal_brute_force(spark, documents, data_dir, monkeypatch):
-    monkeypatch.setattr(mixing, "KNOWN_WORDS", 500)
+    monkeypatch.setattr(mixing, "GROUP_WORDS", 5000)
+    monkeypatch.setattr(mixing, "BLOCK_BYTES", 50_000)
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").collect()]
     rows += [(None, "The the"), (9000, None), (9001, ""), (9002, "zzz unseen"), rows[0], (9003, "word " * 30000)]
     count = Counter(w for i, t in rows if learns(i) for w in words(t))
@@ -40,17 +41,27 @@ def test_model_beats_word_counts_on_held_out_texts(spark, data_dir):
 
 def test_probabilities_of_all_next_words_sum_to_one():
     rng = np.random.default_rng(2)
-    names = pa.array(["a b c d e f g h"])
-    hashes = mixing.word_hashes(names).hashes
-    vocabulary = mixing.Vocabulary(np.sort(hashes), rng.integers(1, 90, 8), 600, 20)
-    mixer = mixing.Mixer.fresh(rng.integers(0, 9, 2 * mixing.SLOTS).astype(np.uint16))
-    mixer.outcomes += rng.integers(0, 50, mixer.outcomes.shape)
-    total = 0.0
-    for nxt in [*hashes, np.uint64(77)]:
-        text = np.array([hashes[0], hashes[3], nxt])
-        word, outcome, slots = vocabulary.decisions(text, np.array([0, 3]), vocabulary.find(text)[1])
-        total += np.prod(mixer.chance(slots, outcome)[word == 2])
-    assert total <= 1 + 1e-9
+    texts = [[*rng.integers(1, 9, rng.integers(0, 12)).tolist(), 0] for _ in range(40)]
+    n_tokens = np.array([len(t) for t in texts])
+    learnt = [dict(zip(*np.unique(k, return_counts=True), strict=True)) for k in mixing.run_keys(np.concatenate(texts).astype(np.uint64), mixing._starts(n_tokens))]
+    weights = mixing.usable(rng.random((mixing.GATES, mixing.ORDERS)))
+    for before in ([], [3], [3, 5], [1, 2, 3, 4], [77, 3], [77]):
+        total = 0.0
+        for following in [*range(9), 99]:
+            text = np.array([*before, following], np.uint64)
+            starts = np.arange(len(text)) == 0
+            counts = np.array([[of.get(k, 0) for k in keys] for of, keys in zip(learnt, mixing.run_keys(text, starts), strict=True)])
+            shares, gate = mixing.forecasts(counts, starts, (n_tokens.sum(), len(learnt[0]), len(texts)))
+            total += (shares * weights[gate].T).sum(axis=0)[-1]
+        assert abs(total - 1) < 1e-9
+
+
+def test_contexts_of_rare_words_are_learnt(documents):
+    # 6,000 pairs of words, each pair in three texts, so no word is more frequent than another.
+    pairs = [f"left{i} right{i}" for i in range(6000)]
+    rows = [(i, " ".join(pairs[k : k + 20])) for i, k in enumerate([*range(0, 6000, 20)] * 3)]
+    r = mixing.score_texts(documents(rows)).where("held_out").agg(F.sum("score").alias("model"), F.sum("base_score").alias("base")).first()
+    assert r.model > 0.3 * r.base
 
 
 def test_no_documents(documents):
