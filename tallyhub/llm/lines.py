@@ -73,36 +73,31 @@ def _flag_possible(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def _variants(words: Column) -> Column:
     """Keys of the line (``place`` -1) and of its variants without the word at ``place``.
 
-    A key is made of the sum and the exclusive or of the hashes of neighbouring
-    words, so all of a line's keys together take one pass over it.
+    A key is the exclusive or of a hash for each word and its place, so it
+    depends on the order of the words.  From one variant to the next a single
+    place gets another word, so running sums give the keys of all variants.
     """
-    zero = F.lit(0).cast("long")
 
-    def small(pair: Column) -> Column:
-        return pair.bitwiseAND((1 << 40) - 1)
+    def either(hashes: Column) -> Column:
+        return F.aggregate(hashes, F.lit(0).cast("long"), lambda x, y: x.bitwiseXOR(y))
 
-    def keys(known: Column) -> Column:
-        framed, pairs, n = known["framed"], known["pairs"], F.size(known["pairs"]) - 1
-
-        def without(sums: Column, i: Column) -> Column:
-            joined = F.xxhash64(framed[i], framed[i + 2])
-            total = sums["total"] - small(pairs[i]) - small(pairs[i + 1]) + small(joined)
-            either = sums["either"].bitwiseXOR(pairs[i]).bitwiseXOR(pairs[i + 1]).bitwiseXOR(joined)
-            return F.struct(i.alias("place"), F.xxhash64(n - 1, total, either).alias("variant"))
-
-        def all_keys(sums: Column) -> Column:
-            whole = F.struct(F.lit(-1).alias("place"), F.xxhash64(n, sums["total"], sums["either"]).alias("variant"))
-            return F.concat(F.array(whole), F.transform(F.sequence(F.lit(0), n - 1), lambda i: without(sums, i)))
+    def running(changes: Column) -> Column:
+        """Each element combined with all before it, in steps that double their reach."""
+        steps = F.sequence(F.lit(0), F.ceil(F.log2(F.size(changes))).cast("int"))
+        reaches = F.transform(steps, lambda k: F.pow(F.lit(2), k).cast("int"))
+        return F.aggregate(reaches, changes, lambda sums, reach: F.transform(
+            sums, lambda x, i: F.when(i >= reach, x.bitwiseXOR(sums[i - reach])).otherwise(x)))
 
-        total = F.aggregate(pairs, zero, lambda x, y: x + small(y))
-        either = F.aggregate(pairs, zero, lambda x, y: x.bitwiseXOR(y))
-        return _once(F.struct(total.alias("total"), either.alias("either")), all_keys)
-
-    def paired(framed: Column) -> Column:
-        pairs = F.transform(F.sequence(F.lit(0), F.size(framed) - 2), lambda i: F.xxhash64(framed[i], framed[i + 1]))
-        return F.struct(framed.alias("framed"), pairs.alias("pairs"))
-
-    return _once(_once(F.concat(F.array(F.lit("")), words, F.array(F.lit(""))), paired), keys)
+    def keys(known: Column) -> Column:
+        own, moved = known["own"], known["moved"]
+        changes = F.transform(moved, lambda hashed, i: F.when(i > 0, own[i - 1].bitwiseXOR(hashed)).otherwise(either(moved).bitwiseXOR(hashed)))
+        whole = F.struct(F.lit(-1).alias("place"), either(own).alias("variant"))
+        return F.concat(F.array(whole), F.transform(_once(changes, running), lambda key, i: F.struct(i.alias("place"), key.alias("variant"))))
+
+    # Hashes of the words at their own places, and at those that they move to when an earlier word is left out.
+    own = F.transform(words, lambda word, i: F.xxhash64(i, word))
+    moved = F.transform(words, lambda word, i: F.xxhash64(i - 1, word))
+    return _once(F.struct(own.alias("own"), moved.alias("moved")), keys)
 
 
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:

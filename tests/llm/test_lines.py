@@ -44,6 +44,8 @@ def test_lines_equal_brute_force(documents):
                 words[k : k + rng.randint(0, 1)] = [f"x{rng.randint(0, 2)}"] * rng.randint(0, 1)
             lines.append(rng.choice([" ", "  "]).join(words))
         rows.append((i, "\n".join(lines)))
+    parts = [" | ".join(order) for order in ("ABCDE", "ACBDE", "ACBDF", "BAABC", "ABBAC", "ABBAD")]
+    rows += [(70 + i, line) for i, line in enumerate(parts)]
     rows += [(90, None), (91, ""), (92, "\n\n"), (None, rows[3][1]), (93, "very long " * 20000), (94, "very long " * 20000 + "line")]
     got = dedupe_lines(documents(rows).repartition(3).withColumn("n_removed", F.lit("x"))).select("doc_id", "text").collect()
     assert sorted(map(tuple, got), key=str) == brute_force(rows, 8)
