@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhub.llm.jaccard import near_duplicates
-from tallyhub.llm.languages import UNDETERMINED, language_of, learn_languages
+from tallyhub.llm.languages import in_known_languages
 from tallyhub.llm.lines import dedupe_lines
 from tallyhub.llm.queries import pack
 from tallyhub.llm.severity import learn_severity, severity_of
@@ -25,8 +25,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents whose language cannot be told, such as those without a letter."""
-    return docs.where(language_of(docs, learn_languages(docs))["lang_pred"] != UNDETERMINED)
+    """Drop documents without a letter, and those in none of the languages that the documents name."""
+    return in_known_languages(docs)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhub.llm.words import mix, text_runs, text_slices
+from tallyhub.session import run_dir
 
 UNDETERMINED = "und"
 
@@ -28,6 +29,11 @@ LEAST_PART = 0.4
 HASHES = 3
 SLOTS_PER_TRIGRAM = 12
 
+# A text is in none of the learnt languages if its score lies this many standard
+# deviations below the middle one of the language's own texts.
+FAR_BELOW = 8
+LEAST_DEVIATION = 0.02
+
 
 @cache
 def _letters() -> np.ndarray:
@@ -75,12 +81,12 @@ class LanguageFilter:
         filled = np.unpackbits(masks, axis=1, bitorder="little")[:, : len(languages)].mean(axis=0)
         return cls(languages, masks, filled**HASHES)
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """Language and score of each text; the score is the share of trigrams that the language has."""
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language, score and number of trigrams of each text; the score is the share that the language has."""
         grams, first = trigrams(texts)
         n = np.diff(first)
         if not self.languages or not len(grams):
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), n
         masks = np.bitwise_and.reduce([self.masks[at] for at in _slots(grams, len(self.masks))])
         bits = np.unpackbits(masks, axis=1, bitorder="little")[:, : len(self.languages)]
         hits = np.concatenate([np.zeros((1, bits.shape[1]), np.int64), np.cumsum(bits, axis=0, dtype=np.int64)])
@@ -88,7 +94,7 @@ class LanguageFilter:
         share = np.clip((share - self.by_chance) / (1 - self.by_chance), 0, 1)
         best = share.argmax(axis=1)
         named = [self.languages[b] if k else UNDETERMINED for b, k in zip(best.tolist(), n.tolist(), strict=True)]
-        return named, np.where(n > 0, share[np.arange(len(best)), best], 0.0)
+        return named, np.where(n > 0, share[np.arange(len(best)), best], 0.0), n
 
 
 def learn_languages(docs: DataFrame) -> LanguageFilter:
@@ -113,25 +119,50 @@ def learn_languages(docs: DataFrame) -> LanguageFilter:
 
 
 def language_of(docs: DataFrame, model: LanguageFilter, text: str = "text") -> Column:
-    """Column with a struct of ``lang_pred`` and ``score`` for the texts of ``docs``.
+    """Column with a struct of ``lang_pred``, ``score`` and ``n_trigrams`` for the texts of ``docs``.
 
     Null text, and text without a letter, gives ``und`` and 0.  Of languages
     with equal counts the first by name wins.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.arrow_udf("struct<lang_pred: string, score: double>")
+    @F.arrow_udf("struct<lang_pred: string, score: double, n_trigrams: long>")
     def predict(texts: pa.Array) -> pa.Array:
-        names, scores = [], [np.empty(0)]
+        names, scores, sizes = [], [np.empty(0)], [np.empty(0, np.int64)]
         for start, length in text_runs(texts):
-            name, score = shared.value.predict(texts.slice(start, length).to_pylist())
+            name, score, size = shared.value.predict(texts.slice(start, length).to_pylist())
             names += name
             scores.append(score)
-        return pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(np.concatenate(scores))], ["lang_pred", "score"])
+            sizes.append(size)
+        columns = [pa.array(names, pa.string()), pa.array(np.concatenate(scores)), pa.array(np.concatenate(sizes))]
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "n_trigrams"])
 
     return predict(F.col(text))
 
 
+def in_known_languages(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text is in a language that the rows' ``lang`` names.
+
+    The language is learnt from all rows.  A text goes if it has no letter, or
+    if its score lies far below those of the language's own texts.  Short texts
+    may lie further below, as chance has more part in their scores.
+    """
+    path = run_dir(docs.sparkSession, "languages")
+    docs.withColumn("_found", language_of(docs, learn_languages(docs))).write.parquet(path)
+    scored = docs.sparkSession.read.parquet(path)
+    quartiles = F.percentile_approx("_found.score", [0.25, 0.5], 10_000).alias("_usual")
+    usual = scored.where("lang = _found.lang_pred").groupBy(F.col("lang").alias("_lang")).agg(quartiles)
+    middle = F.col("_usual")[1]
+    # A quartile of a normal distribution lies 0.674 deviations from its middle.
+    deviation = F.greatest((middle - F.col("_usual")[0]) / 0.674, F.lit(LEAST_DEVIATION))
+    share = F.least(middle, F.lit(0.95))
+    # A letter is part of three trigrams, so these miss in threes.
+    by_chance = 3 * share * (1 - share) / F.col("_found.n_trigrams")
+    floor = middle - FAR_BELOW * F.sqrt(deviation * deviation + by_chance)
+    told = scored.where(F.col("_found.lang_pred") != UNDETERMINED).join(F.broadcast(usual), F.col("_found.lang_pred") == F.col("_lang"), "left")
+    return told.where(F.coalesce(F.col("_found.score") >= floor, F.lit(True))).select(docs.columns)
+
+
 def held_out(parts: int, doc_id: str = "doc_id") -> Column:
     """Whether a document is kept from learning: one in ``parts``, by its id; always without an id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts == 0, F.lit(True))

@@ -1,7 +1,9 @@
+import random
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from tallyhub.llm.languages import LanguageFilter, learn_languages, language_of, predict_languages, trigrams
+from tallyhub.llm.languages import LanguageFilter, in_known_languages, learn_languages, language_of, predict_languages, trigrams
 
 
 def test_filter_returns_every_language_of_a_trigram():
@@ -30,3 +32,20 @@ def test_empty_tables_and_clashing_columns(documents):
     assert predict_languages(documents([])).collect() == []
     docs = documents(["some words here"]).withColumn("lang", F.lit(None).cast("string")).withColumn("score", F.lit(1))
     assert [r.lang_pred for r in predict_languages(docs).collect()] == ["und"]
+
+
+def test_only_texts_in_known_languages_stay(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
+    rng = random.Random(4)
+    # Made up for the test: random letters, and short texts as people write them.
+    noise = [" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 9))) for _ in range(n)) for n in (12, 40, 300)]
+    short = ["Thank you very much.", "See you there", "Das ist gut.", "Merci", "¿Dónde está la casa?", "ok"]
+    finnish = "Tänään on kaunis päivä ja lähdemme yhdessä järvelle uimaan, koska vesi on jo lämmintä ja aurinko paistaa."
+    extra = [*noise, finnish, "12 + 30", *short]
+    given = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(extra)], docs.schema)
+    english = docs.where("lang = 'en'")
+    unnamed = english.orderBy("doc_id").limit(20).withColumn("lang", F.lit(None).cast("string"))
+    stay = {r.text for r in in_known_languages(docs.union(given)).where("doc_id < 0").collect()}
+    assert stay == set(short)
+    assert in_known_languages(docs).count() >= 0.995 * docs.count()
+    assert in_known_languages(docs.where("lang <> 'en'").union(unnamed)).where("lang IS NULL").count() <= 1
