@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tallyhub.llm.components import connected_components
 from tallyhub.llm.counters import sum_counters
-from tallyhub.llm.words import Words, mix, shingle_hashes, text_slices, word_hashes
+from tallyhub.llm.words import Words, common_hashes, mix, shingle_hashes, text_slices, word_hashes
 from tallyhub.session import run_dir
 
 # Counters that estimate how common an n-gram is.  With more text they get
@@ -132,9 +132,8 @@ def _overlaps(docs: DataFrame, levels, pairs: DataFrame) -> DataFrame:
                 sets = _ordered(_distinct_shingles(part.column("text")), levels.value)
                 keys, fragment, text = np.repeat(part.column("key").to_numpy(), np.diff(sets.first)), sets.hashes >> np.uint64(56), sets.text_of
                 start = np.flatnonzero(np.concatenate([[True], (fragment[1:] != fragment[:-1]) | (text[1:] != text[:-1])])) if len(text) else text
-                low = ((sets.hashes >> np.uint64(24)) & np.uint64(0xFFFFFFFF)).astype("<u4")
-                offsets = np.append(start, len(text)).astype(np.int32) * 4
-                grams = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(low)])
+                offsets = np.append(start, len(text)).astype(np.int32) * 8
+                grams = pa.Array.from_buffers(pa.binary(), len(start), [None, pa.py_buffer(offsets), pa.py_buffer(sets.hashes.astype("<u8"))])
                 yield pa.RecordBatch.from_arrays([pa.array(keys[start]), pa.array(fragment[start].astype(np.int32)), grams], names=["key", "fragment", "grams"])
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,19 +143,9 @@ def _overlaps(docs: DataFrame, levels, pairs: DataFrame) -> DataFrame:
     parts = docs.where("text IS NOT NULL").select("text").mapInArrow(keyed, "text string, key long").withColumn("at", at)
     parts = parts.mapInArrow(fragments, "key long, fragment int, grams binary").dropDuplicates(["key", "fragment"])
 
-    @F.arrow_udf("long")
-    def shared(left: pa.Array, right: pa.Array) -> pa.Array:
-        both = []
-        for side in (left, right):
-            offsets = np.frombuffer(side.buffers()[1], np.int32)[side.offset : side.offset + len(side) + 1]
-            grams = np.frombuffer(side.buffers()[2], "<u4", count=(offsets[-1] - offsets[0]) // 4, offset=offsets[0])
-            both.append((np.repeat(np.arange(len(side), dtype=np.uint64), np.diff(offsets) // 4) << np.uint64(32)) | grams)
-        common = np.intersect1d(*both, assume_unique=True) >> np.uint64(32)
-        return pa.array(np.bincount(common.astype(np.int64), minlength=len(left)).astype(np.int64))
-
     left = parts.select(F.col("key").alias("a"), "fragment", F.col("grams").alias("left"))
     right = parts.select(F.col("key").alias("b"), "fragment", F.col("grams").alias("right"))
-    counted = pairs.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", "n_a", "n_b", shared("left", "right").alias("shared"))
+    counted = pairs.join(left, "a").join(right, ["b", "fragment"]).select("a", "b", "n_a", "n_b", common_hashes("left", "right").alias("shared"))
     return counted.groupBy("a", "b", "n_a", "n_b").agg(F.sum("shared").alias("shared"))
 
 

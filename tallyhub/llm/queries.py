@@ -17,6 +17,7 @@ from tallyhub.llm.languages import predict_languages
 from tallyhub.llm.lines import dedupe_lines
 from tallyhub.llm.mixing import score_texts
 from tallyhub.llm.packing import pack_documents
+from tallyhub.llm.phrases import collocations
 from tallyhub.llm.pieces import piece_digests
 from tallyhub.llm.severity import grade_severity
 from tallyhub.llm.token_counts import commit_changes, token_totals
@@ -75,6 +76,11 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     return score_texts(read_table(spark, folder, "documents"))
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return collocations(read_table(spark, folder, "documents"))
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The documents without lines that repeat earlier ones but for a word."""
     return dedupe_lines(read_table(spark, folder, "documents"))

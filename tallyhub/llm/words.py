@@ -13,8 +13,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 19
+CHUNK = 1 << 16
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
@@ -25,7 +28,15 @@ BETWEEN_BLANKS = np.ones(256, dtype=bool)
 BETWEEN_BLANKS[[32, *range(9, 14)]] = False
 # Digits, letters and all characters beyond ASCII; punctuation ends a word.
 ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def _powers(base: int) -> np.ndarray:
+    table = np.full(CHUNK + 1, base, np.uint64)
+    table[0] = 1
+    return np.cumprod(table, dtype=np.uint64)
+
+
+POWERS, INVERSE_POWERS = _powers(_BASE), _powers(_BASE_INVERSE)
 
 
 @dataclass
@@ -64,16 +75,6 @@ def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.Reco
         yield batch.slice(start, length)
 
 
-def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
-    if len(_powers[0]) < n:
-        size = max(n, 1 << 16)
-        for k, base in enumerate((_BASE, _BASE_INVERSE)):
-            table = np.full(size, base, np.uint64)
-            table[0] = 1
-            _powers[k] = np.cumprod(table, dtype=np.uint64)
-    return _powers[0], _powers[1]
-
-
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column and where each text starts; null counts as empty."""
     texts = texts.cast(pa.large_string()).fill_null("")
@@ -83,28 +84,51 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array, in_word: np.ndarray = BETWEEN_BLANKS) -> Words:
-    """Hash every word of every text to 64 bits.
+def word_spans(raw: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = BETWEEN_BLANKS) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts and ends in the bytes of texts that start at ``offsets``.
 
     ``in_word`` tells for each byte whether it belongs to a word.
     """
-    raw, offsets = text_bytes(texts)
     n = len(raw)
-    if not n:
-        return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
     inside = in_word[raw]
     cut = np.zeros(n + 1, bool)
     cut[offsets] = True
     starts = inside.copy()
     starts[1:] &= ~inside[:-1] | cut[1:n]
-    ends = inside.copy()
+    ends = inside
     ends[:-1] &= ~inside[1:] | cut[1:n]
-    start, end = np.flatnonzero(starts), np.flatnonzero(ends) + 1
-    power, inverse = _power_tables(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_LOWER[raw] * power[:n], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
-    return Words(hashes, np.searchsorted(start, offsets))
+    return np.flatnonzero(starts), np.flatnonzero(ends) + 1
+
+
+def span_hashes(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hash the bytes of every span, ``A-Z`` lower-cased, to 64 bits, a chunk of bytes at a time.
+
+    Spans must not overlap and must stand in order.
+    """
+    at_start, at_end, inverse = (np.empty(len(start), np.uint64) for _ in range(3))
+    sums = np.zeros(CHUNK + 1, np.uint64)
+    total = 0
+    for first in range(0, len(raw), CHUNK):
+        part = raw[first : first + CHUNK]
+        np.cumsum(_LOWER[part] * POWERS[: len(part)], out=sums[1 : len(part) + 1])
+        power, back = (np.uint64(pow(base, first, 1 << 64)) for base in (_BASE, _BASE_INVERSE))
+        here = sums * power + np.uint64(total)
+        a, b = np.searchsorted(start, [first, first + len(part)])
+        at_start[a:b] = here[start[a:b] - first]
+        inverse[a:b] = INVERSE_POWERS[start[a:b] - first] * back
+        a, b = np.searchsorted(end, [first + 1, first + len(part) + 1])
+        at_end[a:b] = here[end[a:b] - first]
+        total = int(here[len(part)])
+    return mix((at_end - at_start) * inverse + (end - start).astype(np.uint64))
+
+
+def word_hashes(texts: pa.Array, in_word: np.ndarray = BETWEEN_BLANKS) -> Words:
+    """Hash every word of every text to 64 bits."""
+    raw, offsets = text_bytes(texts)
+    if not len(raw):
+        return Words(np.empty(0, np.uint64), np.zeros(len(texts) + 1, np.int64))
+    start, end = word_spans(raw, offsets, in_word)
+    return Words(span_hashes(raw, start, end), np.searchsorted(start, offsets))
 
 
 def shingle_hashes(words: Words, size: int = 5) -> Words:
@@ -120,3 +144,32 @@ def shingle_hashes(words: Words, size: int = 5) -> Words:
         word = np.where(at < last, words.hashes[np.minimum(at, len(words.hashes) - 1)], np.uint64(0)) if len(at) else total
         total = mix(total * np.uint64(_BASE) + word)
     return Words(total, first)
+
+
+def hash_sets(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """Size and bytes of each text's set of shingles, as sorted 64-bit hashes."""
+    shingles = shingle_hashes(word_hashes(texts))
+    text = shingles.text_of
+    order = np.lexsort((shingles.hashes, text))
+    hashes, text = shingles.hashes[order], text[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
+    hashes, offsets = hashes[new], np.searchsorted(text[new], np.arange(len(texts) + 1))
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32) * 8), pa.py_buffer(np.ascontiguousarray(hashes, "<u8"))]
+    return np.diff(offsets), pa.Array.from_buffers(pa.binary(), len(texts), buffers)
+
+
+@F.arrow_udf(LongType())
+def common_hashes(left: pa.Array, right: pa.Array) -> pa.Array:
+    """How many values two sets share, each given as the bytes of distinct 64-bit hashes."""
+    out = [np.empty(0, np.int64)]
+    for start, length in text_runs(left, 4 * SLICE_BYTES):
+        both = []
+        for side in (left.slice(start, length), right.slice(start, length)):
+            offsets = np.frombuffer(side.buffers()[1], np.int32)[side.offset : side.offset + length + 1]
+            hashes = np.frombuffer(side.buffers()[2], "<u8", count=(offsets[-1] - offsets[0]) // 8, offset=offsets[0])
+            row = np.repeat(np.arange(length), np.diff(offsets) // 8)
+            both.append((mix(hashes + row.astype(np.uint64) * np.uint64(_BASE)), row))
+        (a, row), (b, _) = both
+        out.append(np.bincount(row[np.isin(a, b)], minlength=length))
+    return pa.array(np.concatenate(out))

@@ -57,3 +57,10 @@ def test_components(spark, links):
                 root[a] = root[b] = min(root[a], root[b])
     got = connected_components(spark.createDataFrame(links, "a long, b long"))
     assert {r.node: r.component for r in got.collect()} == root
+
+
+def test_long_texts_just_below_the_threshold_stay_apart(documents):
+    shared = " ".join(f"s{i}" for i in range(400_003))
+    texts = [f"{shared} " + " ".join(f"{side}{i}" for i in range(50_001)) for side in "ab"]
+    got = jaccard.near_duplicates(documents(texts)).collect()
+    assert sorted(map(tuple, got)) == [(0, 450_000, 0), (1, 450_000, 1)]
