@@ -28,7 +28,7 @@ IN_WORD = BETWEEN_BLANKS & ~PHRASE_ENDS
 # The most frequent words get small numbers, which travel in fewer bytes.
 MOST_NUMBERED = 1 << 20
 # Word sequences that a group, and a task between two outputs, hold in memory.
-GROUP_SIZE = 1 << 20
+GROUP_SIZE = 1 << 19
 # Hot prefixes stay fewer than this times the phrase length, whatever the input.
 MOST_HOT = 1 << 20
 _KEY = np.uint64(1 << 63)
