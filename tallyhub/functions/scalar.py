@@ -111,6 +111,21 @@ def whole_number_text(c: ColumnOrName) -> Column:
     return F.when(text.rlike(r"^[0-9]+$"), text.try_cast("int"))
 
 
+def splice(c: ColumnOrName, start, length, replacement) -> Column:
+    """Text with ``length`` characters from position ``start`` (1 = first) replaced.
+
+    The replacement may be longer or shorter.  NULL if any argument is NULL.
+    """
+    return F.overlay(_col(c), F.lit(replacement), F.lit(start), F.lit(length))
+
+
+def mask_digits(c: ColumnOrName, shown: int = 4) -> Column:
+    """A number's digits with all but the last ``shown`` replaced by ``*``."""
+    digits = F.abs(_col(c)).cast("string")
+    hidden = F.length(digits) - shown
+    return F.when(hidden > 0, splice(digits, 1, hidden, F.repeat(F.lit("*"), hidden))).otherwise(digits)
+
+
 def violations(*checks: tuple[str, Column]) -> Column:
     """Array of the names whose check is true, sorted by name.
 

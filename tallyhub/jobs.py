@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhub.functions import sql as sqlfn
 from tallyhub.operators.ids import consecutive_ids
 from tallyhub.plans import airport, baggage, bom, calendar, estimates, sales
-from tallyhub.rules import admission, checks, guards, loads, totals
+from tallyhub.rules import admission, checks, fines, guards, intake, loads, totals
 from tallyhub.session import run_dir
 from tallyhub.sources.files import (
     TERRITORY_DOCUMENT,
@@ -93,6 +93,24 @@ def territory_summary(spark: SparkSession, folder: str) -> DataFrame:
     return sales.territory_summary(headers, details)
 
 
+def territory_summary_per_order(spark: SparkSession, folder: str) -> DataFrame:
+    """The territory summary with each order's value counted once, however many lines it has."""
+    headers, details = _read(spark, folder, "order_headers", "order_details")
+    return sales.territory_summary(headers, details, per_order=True)
+
+
+def loyalty_by_territory(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and order value of each loyalty group per territory, customers without orders included."""
+    accounts, headers = _read(spark, folder, "accounts", "order_headers")
+    return sales.loyalty_by_territory(accounts, headers)
+
+
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the customers won in each month order again later, and for how much."""
+    headers, accounts = _read(spark, folder, "order_headers", "accounts")
+    return sales.customer_retention(headers, accounts)
+
+
 def orders_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Order counts per salesperson name and weekday (Sunday = 1)."""
     headers, reps = _read(spark, folder, "order_headers", "sales_reps")
@@ -196,6 +214,13 @@ def order_line_validated_load(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS["order_details"]).parquet(result.target)
 
 
+def order_intake(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders from the cutoff on arrive: they are numbered after the stored ones and stored with their lines."""
+    headers, details, accounts = _read(spark, folder, "order_headers", "order_details", "accounts")
+    earlier = F.col("order_date") < F.lit(ORDER_CUTOFF).cast("timestamp_ntz")
+    return intake.take_in_orders(headers.where(earlier), headers.where(~earlier), details, accounts, run_dir(spark, "order_intake"))
+
+
 # Bill of materials ----------------------------------------------------------
 
 
@@ -279,6 +304,12 @@ def runway_utilization(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def runway_utilization_exact(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights of each runway in percent of its capacity."""
+    flights, runways = _read(spark, folder, "flights", "runways")
+    return airport.runway_utilization(flights, runways, exact=True)
+
+
 def runway_daily_load(spark: SparkSession, folder: str) -> DataFrame:
     """Flights per runway and day with the share of capacity used."""
     flights, runways = _read(spark, folder, "flights", "runways")
@@ -312,6 +343,24 @@ def unclaimed_luggage(spark: SparkSession, folder: str) -> DataFrame:
     return baggage.unclaimed_luggage(events, tickets, passengers)
 
 
+def missing_bag_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Passengers whose bags are missing, how to reach them, and how far the bags got."""
+    events, tickets, passengers = _read(spark, folder, "bag_events", "tickets", "passengers")
+    return baggage.missing_bag_contacts(events, tickets, passengers)
+
+
+def flight_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Passengers of every flight with checked bags and masked phone numbers."""
+    tickets, flights, passengers, events = _read(spark, folder, "tickets", "flights", "passengers", "bag_events")
+    return baggage.flight_manifest(tickets, flights, passengers, events)
+
+
+def hub_daily_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Flights, tickets and bags of the hub per day."""
+    flights, tickets, events = _read(spark, folder, "flights", "tickets", "bag_events")
+    return baggage.hub_daily_report(flights, tickets, events)
+
+
 def bag_journey(spark: SparkSession, folder: str) -> DataFrame:
     """One row per outbound bag with the first time it reached each stage."""
     (events,) = _read(spark, folder, "bag_events")
@@ -420,6 +469,21 @@ def check_ticket_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return checks.check_ticket_foreign_keys(tickets, passengers, flights)
 
 
+# Students -------------------------------------------------------------------
+
+
+def unpaid_fine_gate(spark: SparkSession, folder: str) -> DataFrame:
+    """Requested enrollments, rejected where the student has unpaid fines; repeated records count once."""
+    enrollments, unpaid = _read(spark, folder, "enrollments", "fines")
+    return fines.unpaid_fine_gate(enrollments.dropDuplicates(), unpaid.dropDuplicates())
+
+
+def student_account_holds(spark: SparkSession, folder: str) -> DataFrame:
+    """What students with unpaid fines owe, since when, and the courses it blocks."""
+    unpaid, enrollments = _read(spark, folder, "fines", "enrollments")
+    return fines.student_account_holds(unpaid, enrollments)
+
+
 # Estimates -------------------------------------------------------------------
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhub.functions.scalar import minutes_between
+from tallyhub.functions.scalar import DEPARTING, flight_direction, mask_digits, minutes_between
 from tallyhub.operators.ranking import dense_rank_by_value, global_top_k_with_ties
 
 OUTBOUND = ["checkin", "sorting", "loading"]
@@ -263,3 +263,73 @@ def checkin_to_loading_minutes(
         F.count(F.lit(1)).alias("bags"),
         F.avg(minutes_between("checked_at", "loaded_at")).cast("double").alias("avg_minutes"),
     )
+
+
+def missing_bag_contacts(events: DataFrame, tickets: DataFrame, passengers: DataFrame) -> DataFrame:
+    """Passengers with missing bags, how to reach them, and how far the bags got.
+
+    A checked bag without any sorting record is not sorted; one that was sorted
+    but has no loading record is not loaded.  A bag counts once for every
+    passenger that its check-in tickets lead to.
+    """
+    def seen(stage: str):
+        return F.bool_or(F.col("stage") == stage).alias(stage)
+
+    handled = events.where(F.col("stage").isin("sorting", "loading")).groupBy("luggage_id").agg(seen("sorting"), seen("loading"))
+    owned = checkins(events).select("luggage_id", "ticket_id").dropDuplicates()
+    owned = owned.join(tickets.select("ticket_id", "passenger_id"), "ticket_id").select("luggage_id", "passenger_id").dropDuplicates()
+    bags = owned.join(handled, "luggage_id", "left")
+    is_sorted, is_loaded = F.coalesce("sorting", F.lit(False)), F.coalesce("loading", F.lit(False))
+    missing = bags.groupBy("passenger_id").agg(
+        F.count_if(~is_sorted).alias("not_sorted"), F.count_if(is_sorted & ~is_loaded).alias("not_loaded")
+    )
+    return missing.where("not_sorted + not_loaded > 0").join(passengers, "passenger_id").select(
+        "passenger_id", "first_name", "last_name", "contact_no", "address.*", "not_sorted", "not_loaded"
+    )
+
+
+def flight_manifest(tickets: DataFrame, flights: DataFrame, passengers: DataFrame, events: DataFrame) -> DataFrame:
+    """Every ticketed passenger of every flight with their number of checked bags.
+
+    Made to be handed to airlines: phone numbers show only their last four digits.
+    """
+    bags = checkins(events).groupBy("ticket_id").agg(F.count_distinct("luggage_id").alias("bags"))
+    people = passengers.select("passenger_id", "first_name", "last_name", mask_digits("contact_no").alias("contact_masked"))
+    return (
+        tickets.join(flights.select("flight_id", "flight_no", "schedule_date"), "flight_id")
+        .join(people, "passenger_id")
+        .join(bags, "ticket_id", "left")
+        .select(
+            "flight_id", "flight_no", "schedule_date", "ticket_id", "passenger_id", "first_name", "last_name", "class",
+            "contact_masked", F.coalesce("bags", F.lit(0)).alias("bags"),
+        )
+    )
+
+
+def hub_daily_report(flights: DataFrame, tickets: DataFrame, events: DataFrame, home: str = "JFK") -> DataFrame:
+    """One row per day of the schedule: flights, tickets and bags of the hub.
+
+    Bags belong to the day of the flight that their record's ticket is for, and
+    count once on each such day.
+    """
+    departing = flight_direction("origin", home) == DEPARTING
+    daily = flights.groupBy("schedule_date").agg(
+        F.count_if(departing).alias("departing"), F.count_if(~departing).alias("arriving"),
+        F.count_if(F.col("actual_time") > F.col("schedule_time")).alias("late"),
+    )
+    booked = tickets.join(flights.select("flight_id", "schedule_date"), "flight_id").select("ticket_id", "schedule_date")
+    sold = booked.groupBy("schedule_date").agg(F.count("*").alias("tickets"))
+
+    added = F.col("op") == "I"
+    loading, unclaimed = F.col("stage") == "loading", (F.col("stage") == "unclaimed") & added
+    later = events.where(loading | unclaimed).groupBy("luggage_id").agg(F.bool_or(loading).alias("loaded"), F.bool_or(unclaimed).alias("left"))
+    checkin, inbound = (F.col("stage") == "checkin") & added, F.col("stage") == "inbound"
+    bags = events.where(checkin | inbound).join(booked, "ticket_id").groupBy("schedule_date", "luggage_id")
+    bags = bags.agg(F.bool_or(checkin).alias("checked"), F.bool_or(inbound).alias("inbound")).join(later, "luggage_id", "left")
+    handled = bags.groupBy("schedule_date").agg(
+        F.count_if("checked").alias("checked_bags"), F.count_if(F.col("checked") & ~F.coalesce("loaded", F.lit(False))).alias("lost_bags"),
+        F.count_if("inbound").alias("inbound_bags"), F.count_if(F.col("inbound") & F.col("left")).alias("unclaimed_bags"),
+    )
+    counts = ["tickets", "checked_bags", "lost_bags", "inbound_bags", "unclaimed_bags"]
+    report = daily.join(sold, "schedule_date", "left").join(handled, "schedule_date", "left")
+    return report.select("schedule_date", "departing", "arriving", "late", *(F.coalesce(c, F.lit(0)).alias(c) for c in counts))

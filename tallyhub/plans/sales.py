@@ -412,3 +412,36 @@ def daily_product_qty(details: DataFrame, headers: DataFrame) -> DataFrame:
     return lines.groupBy(F.to_date("order_date").alias("order_date"), "product_id").agg(
         F.sum("order_qty").cast("long").alias("qty")
     )
+
+
+def loyalty_by_territory(accounts: DataFrame, headers: DataFrame) -> DataFrame:
+    """Customers, orders and order value of each loyalty group per home territory.
+
+    Customers without an order form the group 'No Order'.
+    """
+    orders = headers.groupBy("customer_id").agg(F.count("*").alias("orders"), F.sum("total_due").alias("value"))
+    people = accounts.where("person_id IS NOT NULL").select("customer_id", "territory_id").join(orders, "customer_id", "left")
+    people = people.withColumn("orders", F.coalesce("orders", F.lit(0)))
+    return people.groupBy("territory_id", _loyalty(F.col("orders")).alias("loyalty")).agg(
+        F.count("*").alias("customers"), F.sum("orders").alias("total_orders"),
+        F.coalesce(F.sum("value"), F.lit(0)).cast("decimal(38,4)").alias("order_value"),
+    )
+
+
+def customer_retention(headers: DataFrame, accounts: DataFrame) -> DataFrame:
+    """How many of each month's new customers order again in later months, and for how much.
+
+    A customer belongs to the month of their first order.  Orders of unknown
+    customers are ignored.
+    """
+    month = F.trunc("order_date", "month").alias("month")
+    monthly = headers.join(accounts.select("customer_id"), "customer_id", "left_semi")
+    monthly = monthly.groupBy("customer_id", month).agg(F.sum("total_due").alias("value"))
+    cohorts = monthly.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    cells = monthly.join(cohorts, "customer_id").groupBy("cohort_month", since)
+    cells = cells.agg(F.count("*").alias("customers"), F.sum("value").cast("decimal(38,4)").alias("order_value"))
+    sizes = cells.where("months_since = 0").select("cohort_month", F.col("customers").alias("size"))
+    return cells.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "customers", (F.col("customers") / F.col("size")).alias("share"), "order_value"
+    )

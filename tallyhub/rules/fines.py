@@ -34,3 +34,19 @@ def unpaid_fine_gate(
         .withColumn("unpaid_fines", F.coalesce(F.col("unpaid_fines"), F.lit(0)).cast("long"))
         .withColumn("rejected", F.col("unpaid_fines") > 0)
     )
+
+
+def student_account_holds(fines: DataFrame, enrollments: DataFrame) -> DataFrame:
+    """Students with unpaid fines: what they owe, since when, and how many courses it blocks.
+
+    A fine is unpaid while its paid date is empty or blank; NULL counts as paid.
+    Repeated records of a fine count once.
+    """
+    unpaid = fines.where(F.trim("paid_date") == "").dropDuplicates()
+    owed = unpaid.groupBy("student_id").agg(
+        F.count("*").alias("unpaid_fines"),
+        F.sum("amount").cast("decimal(38,4)").alias("amount_owed"),
+        F.min("issue_date").alias("oldest_issue"),
+    )
+    courses = enrollments.groupBy("student_id").agg(F.count_distinct("course_id").alias("held_enrollments"))
+    return owed.join(courses, "student_id", "left").withColumn("held_enrollments", F.coalesce("held_enrollments", F.lit(0)))

@@ -27,6 +27,8 @@ from tallyhub.rules.checks import (
 )
 from tallyhub.rules.crypto import encrypt_column
 from tallyhub.session import shared_dir
+from tallyhub.sources.files import CORRUPT_COLUMN, bulk_import_csv
+from tallyhub.sources.tables import TABLE_SCHEMAS
 
 # Stages a bag-handling record may have.
 BAG_STAGES = ["checkin", "sorting", "loading", "inbound", "unclaimed"]
@@ -180,6 +182,34 @@ def load_order_lines(
     return validated_load(checked, target, quarantine, on_error)
 
 
+# Flights --------------------------------------------------------------------
+
+# Longest text that the flight table holds.
+FLIGHT_LENGTHS = {"flight_no": 10, "airline_id": 10, "origin": 10, "destination": 10, "airline_name": 40}
+
+
+def check_flight_batch(batch: DataFrame, runways: DataFrame) -> DataFrame:
+    """Imported flights with their load violations: unreadable records, text
+    that is too long (blanks count) and unknown runways."""
+    rows = flag_members(batch, runways, "runway_no", "_known_runway")
+    unreadable = F.col(CORRUPT_COLUMN).isNotNull()
+    checks = [("unreadable", unreadable), ("unknown_runway", ~unreadable & ~F.col("_known_runway"))] + [
+        (f"{name}_too_long", F.length(name) > most) for name, most in FLIGHT_LENGTHS.items()
+    ]
+    return rows.withColumn("violations", violations(*checks)).drop("_known_runway")
+
+
+def import_flights(spark: SparkSession, path: str, runways: DataFrame, target: str, quarantine: str) -> LoadResult:
+    """Import a delimited flight schedule and append its good records to ``target``.
+
+    The others go to ``quarantine`` with their reasons; records that cannot be
+    read keep their raw text in ``_corrupt_record``.
+    """
+    columns = TABLE_SCHEMAS["flights"]
+    checked = check_flight_batch(bulk_import_csv(spark, path, columns), runways)
+    return validated_load(checked, target, quarantine, prepare=lambda rows: rows.select(columns.fieldNames()))
+
+
 # Bag-handling records -------------------------------------------------------
 
 

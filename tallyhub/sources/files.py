@@ -40,24 +40,42 @@ TERRITORY_DOCUMENT = StructType(
 )
 
 
+# The reader would take quoted empty text for NULL, so it gets this value first.
+QUOTED_EMPTY = "\0"
+# Quotes inside a value are doubled.  An empty field is NULL and a quoted empty one is
+# empty text; blanks and line ends inside values are kept as they are.
+CSV_OPTIONS = {
+    "header": True, "quote": '"', "escape": '"', "nullValue": "", "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def bulk_import_csv(
     spark: SparkSession, path: str, schema: StructType, header: bool = True, sep: str = ","
 ) -> DataFrame:
-    """Read CSV files under a declared schema.
+    """Read delimited text files under a declared schema.
 
-    Rows that do not fit the schema are kept, with their raw text in
+    Quoted values may hold separators, quotes and line breaks.  Records that do not fit the schema are kept, with their raw text in
     ``_corrupt_record`` and NULL fields, so a validated load can quarantine
-    them instead of losing them.
+    them instead of losing them.  A file is read by one task, because only its
+    start tells which line breaks are inside quotes; large imports should come
+    as many files.
     """
     with_corrupt = StructType(list(schema.fields) + [StructField(CORRUPT_COLUMN, StringType(), True)])
-    return (
+    rows = (
         spark.read.schema(with_corrupt)
-        .option("header", header)
-        .option("sep", sep)
+        .options(**CSV_OPTIONS | {"header": header, "sep": sep, "emptyValue": QUOTED_EMPTY, "multiLine": True})
         .option("mode", "PERMISSIVE")
         .option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
         .csv(path)
     )
+    text = [f.name for f in schema.fields if isinstance(f.dataType, StringType)]
+    return rows.withColumns({name: F.when(F.col(name) == QUOTED_EMPTY, "").otherwise(F.col(name)) for name in text})
+
+
+def export_csv(df: DataFrame, path: str, sep: str = ",") -> None:
+    """Write delimited text files that ``bulk_import_csv`` reads back value for value."""
+    df.write.options(**CSV_OPTIONS | {"sep": sep, "emptyValue": '""'}).csv(path)
 
 
 def typed_table(df: DataFrame, schema: StructType) -> DataFrame:

@@ -146,6 +146,17 @@ TABLE_SCHEMAS: dict[str, StructType] = {
         ("station_no", IntegerType()),
         ("event_time", TimestampNTZType()),
     ),
+    "enrollments": _schema(
+        ("student_id", LongType()),
+        ("course_id", LongType()),
+        ("register_date", DateType()),
+    ),
+    "fines": _schema(
+        ("student_id", LongType()),
+        ("issue_date", DateType()),
+        ("amount", MONEY),
+        ("paid_date", StringType()),
+    ),
     "nation": _schema(
         ("n_nationkey", IntegerType()),
         ("n_name", StringType()),

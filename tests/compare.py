@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "order_headers", "order_details", "accounts", "sales_reps", "products", "bom_edges",
-    "flights", "tickets", "passengers", "staff", "runways", "bag_events", "nation",
+    "flights", "tickets", "passengers", "staff", "runways", "bag_events", "nation", "enrollments", "fines",
 ]
 
 
