@@ -190,20 +190,14 @@ def dedupe_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_order_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Order totals kept in snapshots: lines arriving before and after the
-    order cut-off form two batches; the second snapshot recomputes only the
-    orders its lines touch."""
+    """Stored order totals: lines arriving before and after the order cut-off form
+    two batches; the second recomputes only the orders its lines touch."""
     details, headers = _read(spark, folder, "order_details", "order_headers")
     lines = totals.known_order_lines(details, headers)
-    at = F.lit(ORDER_CUTOFF).cast("timestamp_ntz")
-    first = lines.where(F.col("arrived_at") < at)
-    second = lines.where(~(F.col("arrived_at") < at) | F.col("arrived_at").isNull())
+    earlier = F.coalesce(F.col("arrived_at") < F.lit(ORDER_CUTOFF).cast("timestamp_ntz"), F.lit(False))
     base = run_dir(spark, "order_totals")
-    totals.refresh_order_totals(None, first, first).write.parquet(f"{base}/snapshot=1")
-    previous = spark.read.parquet(f"{base}/snapshot=1")
-    nxt = totals.refresh_order_totals(previous, lines, second)
-    nxt.write.parquet(f"{base}/snapshot=2")
-    return spark.read.parquet(f"{base}/snapshot=2")
+    totals.refresh_stored_totals(base, lines.where(earlier), lines.where(earlier))
+    return totals.refresh_stored_totals(base, lines, lines.where(~earlier))
 
 
 def order_line_validated_load(spark: SparkSession, folder: str) -> DataFrame:

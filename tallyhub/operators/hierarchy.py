@@ -1,7 +1,7 @@
 """Walking parent-child edge tables: path counts per level and closures.
 
-Both walks proceed one level per step.  Each step is a distributed join of the
-current frontier with the edge table; the frontier is checkpointed to the
+A walk proceeds one level per step, a closure doubles its chains.  Each step is a
+distributed join of the current frontier; the frontier is checkpointed to the
 shared folder so that the lineage stays one step long and a lost executor
 recomputes at most one step.  The driver only tests whether the frontier is
 empty.
@@ -101,36 +101,24 @@ def transitive_closure(
     """All pairs (src, dst) joined by a chain of one or more edges, with the
     fewest edges on such a chain.
 
-    Semi-naive evaluation: each step extends only the pairs found in the
-    previous step and keeps those not reached before, so it terminates on any
-    input, cycles included (a node on a cycle is paired with itself).  A step
+    Every step doubles the length of the chains.  A shortest chain of more than
+    ``n`` edges starts with a shortest chain of exactly ``n``, so only those are
+    extended, by every chain found so far.  The steps grow with the logarithm of
+    the depth, cycles included (a node on a cycle is paired with itself).  A step
     writes only its new pairs; the result is the union of all steps.
     """
-    step = edges.select(F.col(src).alias("_a"), F.col(dst).alias("_b")).where(
-        F.col("_a").isNotNull() & F.col("_b").isNotNull()
-    ).dropDuplicates()
-    step = _checkpoint(step)
-
-    def found(pairs: DataFrame, depth: int) -> DataFrame:
-        return pairs.select(F.col("_a").alias("_from"), F.col("_b").alias("_to"), F.lit(depth).alias("_d"))
-
-    reached = found(step, 1)
-    frontier = step
-    depth = 1
+    pairs = edges.select(F.col(src).alias("_from"), F.col(dst).alias("_to"), F.lit(1).alias("_d"))
+    reached = new = _checkpoint(pairs.where("_from IS NOT NULL AND _to IS NOT NULL").dropDuplicates())
+    length = 1
     while True:
-        depth += 1
-        nxt = (
-            frontier.alias("f")
-            .join(step.alias("e"), F.col("f._b") == F.col("e._a"), "inner")
-            .select(F.col("f._a").alias("_a"), F.col("e._b").alias("_b"))
-            .dropDuplicates()
-        )
-        known = (F.col("_a") == F.col("_from")) & (F.col("_b") == F.col("_to"))
-        new = _checkpoint(nxt.join(reached, known, "left_anti"))
-        if new.isEmpty():
+        longest = new.where(F.col("_d") == length).select("_from", F.col("_to").alias("_mid"))
+        if longest.isEmpty():
             break
-        reached = reached.unionByName(found(new, depth))
-        frontier = new
+        further = reached.select(F.col("_from").alias("_mid"), "_to", (F.col("_d") + length).alias("_d"))
+        extended = longest.join(further, "_mid").groupBy("_from", "_to").agg(F.min("_d").alias("_d"))
+        new = _checkpoint(extended.join(reached, ["_from", "_to"], "left_anti"))
+        reached = reached.unionByName(new)
+        length *= 2
     return reached.select(
         F.col("_from").alias(src), F.col("_to").alias(dst), F.col("_d").cast("int").alias(depth_col)
     )

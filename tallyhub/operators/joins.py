@@ -47,3 +47,23 @@ def flag_members(
     cols = [on] if isinstance(on, str) else list(on)
     marks = keys.select(*cols).dropDuplicates().withColumn(flag, F.lit(True))
     return df.join(marks, cols, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+# Bits of the filter below: a broadcast of at most 262,144 small rows.
+FILTER_BITS = 1 << 24
+
+
+def possible_members(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Rows whose ``on`` value may occur in ``keys``, told without a shuffle of ``rows``.
+
+    Every key sets one bit of a filter of fixed size, which is broadcast.  All rows
+    with a key of ``keys`` stay, and few others while the keys are much fewer
+    than ``FILTER_BITS``.  Use it before a join that would move a large table for
+    the sake of a small one.
+    """
+    place = F.pmod(F.xxhash64(on), F.lit(FILTER_BITS))
+    bit = F.expr("shiftleft(1L, CAST(_place % 64 AS INT))")
+    bits = keys.select(place.alias("_place")).groupBy(F.expr("_place div 64").alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    placed = rows.withColumn("_place", place).withColumn("_word", F.expr("_place div 64")).withColumn("_bit", bit)
+    hit = (placed["_word"] == bits["_word"]) & (F.col("_bit").bitwiseAND(F.col("_bits")) != 0)
+    return placed.join(F.broadcast(bits), hit, "left_semi").drop("_place", "_word", "_bit")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tallyhub.functions.scalar import parse_typed_date, typed_date_is_valid, violations
-from tallyhub.operators.joins import flag_members, join_null_safe
+from tallyhub.operators.joins import flag_members, join_null_safe, possible_members
 
 # Declared length limits of the passenger columns, in characters.
 PASSENGER_LENGTHS = {
@@ -110,11 +110,14 @@ def key_counts(batch: DataFrame, keys: str | Sequence[str], out_col: str = "_key
 
 def key_checks(batch: DataFrame, stored: DataFrame | None, key: str) -> DataFrame:
     """Add key columns to ``batch``: ``_key_count`` (rows of the batch with the
-    same key) and ``_key_stored`` (key already in ``stored``)."""
+    same key) and ``_key_stored`` (key already in ``stored``).
+
+    Stored keys that the batch cannot hold are dropped before any are moved."""
     counted = key_counts(batch, key)
     if stored is None:
         return counted.withColumn("_key_stored", F.lit(False))
-    return flag_members(counted, stored.where(F.col(key).isNotNull()), key, "_key_stored")
+    known = possible_members(stored.select(key).where(F.col(key).isNotNull()), batch, key)
+    return flag_members(counted, known, key, "_key_stored")
 
 
 def primary_key_violations(key: str) -> list[tuple[str, object]]:

@@ -11,24 +11,26 @@ so restarting with the same folder resumes where the last run stopped.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tallyhub.functions.scalar import punctuality
-from tallyhub.operators.joins import anti_join_null_safe, null_safe_on
 from tallyhub.plans import baggage
 from tallyhub.plans.airport import punctuality_counts
-from tallyhub.rules.admission import quota_admission
 from tallyhub.rules.crypto import encrypt_column
 from tallyhub.rules.totals import AMOUNT_TYPE, order_amounts
 from tallyhub.sources.tables import TABLE_SCHEMAS, stream_table
 from tallyhub.streaming.state import (
     BATCH_COL,
-    latest_versions,
+    merge_batch,
     read_batches,
-    schema_of,
+    read_latest,
     write_batch,
 )
 
@@ -65,7 +67,20 @@ def _table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 # Inbound bag admission ------------------------------------------------------
 
-DECISION_COLS = EVENT_COLS + ["_arrival", "admitted"]
+
+
+def _admit(limit: int):
+    """Decide the new rows of one ticket; its state is the bags it has admitted, at most ``limit``."""
+
+    def decide(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(frames).sort_values(ARRIVAL)
+        held = list(state.get[0]) if state.exists else []
+        bags = rows["luggage_id"]
+        held += bags[~bags.isin(held)].drop_duplicates().head(limit - len(held)).tolist()
+        state.update((held,))
+        yield rows.assign(admitted=bags.isin(held))[[*EVENT_COLS, "admitted"]]
+
+    return decide
 
 
 def start_bag_admission(
@@ -74,52 +89,30 @@ def start_bag_admission(
 ) -> StreamingQuery:
     """Admit inbound bags as they arrive, at most ``limit`` per ticket.
 
-    The stored tables are the state.  ``out/decisions`` holds every distinct
-    row seen with its decision, partitioned by event month: an exact repeat has
-    the same event time, so a micro-batch reads only the months it contains to
-    drop rows seen before.  ``out/inbound`` holds the admitted rows; the pairs
-    stored there for the batch's tickets hold slots.  Within a micro-batch
-    rows are taken in arrival order.
+    Spark's state store keeps the admitted bags of every ticket and the rows seen,
+    so a micro-batch looks up only its own tickets and rows, however many came
+    before.  A repeat gets the decision of the row that it repeats, because a
+    full ticket stays full, and is then dropped.  ``out/decisions`` holds every
+    distinct row with its decision, ``out/inbound`` the admitted ones.
     """
     events = stream_table(spark, source, "bag_events", max_files_per_trigger)
     inbound = events.where(F.col("stage") == "inbound")
-    inbound_schema = TABLE_SCHEMAS["bag_events"]
+    decided = inbound.groupBy("ticket_id").applyInPandasWithState(
+        _admit(limit), StructType([*TABLE_SCHEMAS["bag_events"].fields]).add("admitted", "boolean"),
+        "bags array<long>", "append", GroupStateTimeout.NoTimeout,
+    )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        rows = batch.groupBy(*EVENT_COLS).agg(F.min(F.struct(*ARRIVAL)).alias("_arrival"))
-        rows = rows.withColumn("event_month", F.trunc(F.to_date("event_time"), "month")).persist()
+        batch = batch.persist()
         try:
-            _admit_batch(s, rows, batch_id)
+            write_batch(batch, f"{out}/decisions", batch_id)
+            write_batch(batch.where("admitted").drop("admitted"), f"{out}/inbound", batch_id)
         finally:
-            rows.unpersist()
-
-    def _admit_batch(s: SparkSession, rows: DataFrame, batch_id: int) -> None:
-        # Distinct calendar months of one micro-batch: a small, bounded list.
-        months = [r[0] for r in rows.select("event_month").distinct().collect()]
-        if not months:
-            return
-        decision_schema = schema_of(rows, DECISION_COLS[:-1] + ["event_month"]).add("admitted", "boolean")
-        seen = read_batches(s, f"{out}/decisions", decision_schema, before=batch_id).where(
-            F.col("event_month").isin(months) | F.col("event_month").isNull()
-        )
-        fresh = anti_join_null_safe(rows, seen, EVENT_COLS)
-        stored = read_batches(s, f"{out}/inbound", inbound_schema, before=batch_id)
-        pairs = stored.select("ticket_id", "luggage_id")
-        tickets = rows.select("ticket_id").dropDuplicates()
-        held = pairs.join(tickets, null_safe_on(pairs, tickets, ["ticket_id"]), "left_semi")
-        decided = quota_admission(fresh, held, "ticket_id", "luggage_id", ["_arrival"], limit)
-        # Rebalance rather than repartition: most rows of a batch share the
-        # current month, and adaptive execution splits a skewed rebalance
-        # partition into several writer tasks.
-        write_batch(decided.select(*DECISION_COLS, "event_month").hint("rebalance", "event_month"),
-                    f"{out}/decisions", batch_id, partition_by=["event_month"])
-        written = read_batches(s, f"{out}/decisions", decision_schema, upto=batch_id).where(
-            (F.col(BATCH_COL) == batch_id) & (F.col("event_month").isin(months) | F.col("event_month").isNull())
-        )
-        write_batch(written.where(F.col("admitted")).select(*EVENT_COLS), f"{out}/inbound", batch_id)
-
-    return _start(inbound, out, trigger, foreach_batch=process)
+            batch.unpersist()
+
+    # The projection gives rows the format that a shuffle needs; those from pandas lack it.
+    decided = decided.withColumn("admitted", F.coalesce("admitted", F.lit(False)))
+    return _start(decided.dropDuplicates(), out, trigger, foreach_batch=process)
 
 
 def bag_admission_result(spark: SparkSession, out: str) -> DataFrame:
@@ -149,14 +142,14 @@ def start_order_totals(
     amounts = order_amounts(lines.dropDuplicates().join(orders, "sales_order_id", "left_semi"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/totals", batch_id)
+        merge_batch(batch, f"{out}/totals", batch_id, ["sales_order_id"], ["amount_before_tax"])
 
     return _start(amounts, out, trigger, foreach_batch=process, outputMode="update")
 
 
 def order_totals_result(spark: SparkSession, out: str) -> DataFrame:
     """Current amount before tax of every order with lines."""
-    return latest_versions(_table(spark, f"{out}/totals", f"sales_order_id long, amount_before_tax {AMOUNT_TYPE}"), ["sales_order_id"], ["amount_before_tax"])
+    return read_latest(spark, f"{out}/totals", StructType.fromDDL(f"sales_order_id long, amount_before_tax {AMOUNT_TYPE}"), ["sales_order_id"], ["amount_before_tax"])
 
 
 # Passport encryption ------------------------------------------------------------
@@ -206,7 +199,7 @@ def start_checkin_limit_alerts(
     def process(batch: DataFrame, batch_id: int) -> None:
         s = batch.sparkSession
         over = batch.where(F.col("bags") > limit)
-        write_batch(over, f"{out}/counts", batch_id)
+        merge_batch(over, f"{out}/counts", batch_id, ["ticket_id"], ["bags"])
         alerted = read_batches(s, f"{out}/alerts", over.schema, before=batch_id)
         write_batch(over.join(alerted.select("ticket_id"), "ticket_id", "left_anti"),
                     f"{out}/alerts", batch_id)
@@ -216,7 +209,7 @@ def start_checkin_limit_alerts(
 
 def checkin_limit_result(spark: SparkSession, out: str) -> DataFrame:
     """Tickets over the limit with their current distinct bag count."""
-    return latest_versions(_table(spark, f"{out}/counts", "ticket_id long, bags long"), ["ticket_id"], ["bags"])
+    return read_latest(spark, f"{out}/counts", StructType.fromDDL("ticket_id long, bags long"), ["ticket_id"], ["bags"])
 
 
 def checkin_limit_alerts(spark: SparkSession, out: str) -> DataFrame:
@@ -301,14 +294,14 @@ def start_airline_punctuality_counts(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/counts", batch_id)
+        merge_batch(batch, f"{out}/counts", batch_id, ["airline_id"], COUNT_COLS)
 
     return _start(punctuality_counts(labelled), out, trigger, foreach_batch=process,
                   outputMode="update")
 
 
 def airline_punctuality_result(spark: SparkSession, out: str) -> DataFrame:
-    return latest_versions(_table(spark, f"{out}/counts", "airline_id string, " + ", ".join(f"{c} long" for c in COUNT_COLS)), ["airline_id"], COUNT_COLS)
+    return read_latest(spark, f"{out}/counts", StructType.fromDDL("airline_id string, " + ", ".join(f"{c} long" for c in COUNT_COLS)), ["airline_id"], COUNT_COLS)
 
 
 # Daily product quantities ----------------------------------------------------------
@@ -334,10 +327,10 @@ def start_daily_product_qty(
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out}/qty", batch_id)
+        merge_batch(batch, f"{out}/qty", batch_id, ["order_date", "product_id"], ["qty"])
 
     return _start(qty, out, trigger, foreach_batch=process, outputMode="update")
 
 
 def daily_product_qty_result(spark: SparkSession, out: str) -> DataFrame:
-    return latest_versions(_table(spark, f"{out}/qty", "order_date date, product_id long, qty long"), ["order_date", "product_id"], ["qty"])
+    return read_latest(spark, f"{out}/qty", StructType.fromDDL("order_date date, product_id long, qty long"), ["order_date", "product_id"], ["qty"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -9,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from tallyhub.sources.published import publish, published
+
 BATCH_COL = "batch_id"
+MERGE_EVERY = 16
 
 
 def write_batch(
@@ -58,5 +62,36 @@ def latest_versions(df: DataFrame, keys: Sequence[str], values: Sequence[str]) -
     return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def merge_batch(df: DataFrame, path: str, batch_id: int, keys: Sequence[str], values: Sequence[str]) -> None:
+    """Store the new ``values`` of some ``keys``; :func:`read_latest` returns the newest of each.
+
+    Every ``MERGE_EVERY`` micro-batches, the results so far are merged into one
+    snapshot.  Readers switch to it in one step, so they never read more than a
+    snapshot and the batches since, however long the stream has run.
+    """
+    spark = df.sparkSession
+    current = published(spark, path)
+    folder = f"{path}/batches/{batch_id // MERGE_EVERY}"
+    if current.get("batches") == [folder]:
+        write_batch(df, folder, batch_id)
+        return
+    folders = {"batches": [folder]}
+    if current:
+        snapshot = f"{path}/snapshots/{uuid.uuid4().hex}"
+        read_latest(spark, path, schema_of(df, [*keys, *values]), keys, values).write.parquet(snapshot)
+        folders["snapshot"] = [snapshot]
+    write_batch(df, folder, batch_id)
+    publish(spark, path, folders)
+
+
+def read_latest(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """The newest ``values`` of every key stored by :func:`merge_batch`."""
+    current = published(spark, path)
+    rows = read_batches(spark, current.get("batches", [path])[0], schema)
+    if "snapshot" in current:
+        rows = rows.unionByName(spark.read.schema(schema).parquet(*current["snapshot"]).withColumn(BATCH_COL, F.lit(-1).cast("long")))
+    return latest_versions(rows, keys, values)
+
+
 def schema_of(df: DataFrame, columns: Sequence[str]) -> StructType:
     return StructType([df.schema[c] for c in columns])

@@ -6,8 +6,10 @@ from collections import defaultdict, deque
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhub.operators import hierarchy
 from tallyhub.operators.hierarchy import CycleError, transitive_closure, walk_levels
 from tallyhub.operators.ids import consecutive_ids
+from tallyhub.operators.joins import possible_members
 from tallyhub.operators.ranking import (
     dense_rank_by_value,
     global_top_k_with_ties,
@@ -151,3 +153,23 @@ def test_transitive_closure_matches_breadth_first_search_with_cycles(spark):
     df = spark.createDataFrame(edges, "a long, b long")
     got = {(r.a, r.b): r.depth for r in transitive_closure(df, "a", "b").collect()}
     assert got == bfs_closure(edges)
+
+
+def test_closure_of_a_long_chain_takes_few_rounds(spark, monkeypatch):
+    rounds = []
+    written = hierarchy._checkpoint
+    monkeypatch.setattr(hierarchy, "_checkpoint", lambda df: rounds.append(1) or written(df))
+    got = transitive_closure(spark.range(300).selectExpr("id AS a", "id + 1 AS b"), "a", "b")
+    assert got.count() == 300 * 301 // 2 and got.where("depth <> b - a").isEmpty()
+    assert len(rounds) <= 10
+
+
+def test_possible_members_keeps_all_members_and_few_others(spark):
+    keys = spark.createDataFrame([(k,) for k in (3, 500, None)], "k long")
+    rows = spark.range(20000).select(F.col("id").alias("k"), F.lit("x").alias("payload"))
+    kept = possible_members(rows, keys, "k")
+    found = {r.k for r in kept.collect()}
+    assert {3, 500} <= found and len(found) < 10 and kept.columns == ["k", "payload"]
+    assert possible_members(rows, keys.limit(0), "k").count() == 0
+    plan = kept._jdf.queryExecution().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning(k" not in plan

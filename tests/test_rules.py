@@ -235,3 +235,15 @@ def test_order_line_check_removes_repeats_once(spark, data_dir):
     checked.collect()
     plan = checked._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
     assert "ReusedExchange" in plan
+
+
+def test_refresh_leaves_untouched_buckets_alone(spark, scratch):
+    lines = spark.range(200).selectExpr("id AS sales_order_id", "CAST(1 AS INT) AS order_qty", "CAST(id AS DECIMAL(19,4)) AS unit_price")
+    first = totals.refresh_stored_totals(scratch, lines, lines, buckets=16)
+    before = set(first.inputFiles())
+    more = spark.createDataFrame([(7, 2, Decimal(5)), (900, 1, Decimal(1))], lines.schema)
+    second = totals.refresh_stored_totals(scratch, lines.union(more), more, buckets=16)
+    got = {r.sales_order_id: r.amount_before_tax for r in second.collect()}
+    assert got == {i: i for i in range(200)} | {7: 17, 900: 1}
+    assert len(before & set(second.inputFiles())) >= 14
+    assert totals.refresh_stored_totals(scratch, lines, lines.limit(0), buckets=16).count() == 201

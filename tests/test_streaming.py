@@ -11,6 +11,7 @@ from tallyhub.rules import admission, crypto
 from tallyhub.rules.totals import known_order_lines, order_amounts
 from tallyhub.sources.tables import read_table
 from tallyhub.streaming import jobs as streams
+from tallyhub.streaming import state
 
 from compare import as_bag
 
@@ -161,3 +162,14 @@ def test_passport_stream_decrypts_and_holds_no_plaintext(spark, odd, scratch):
     back = crypto.decrypt_column(stored, "passport_enc", key, "passport_no").select("passenger_id", "passport_no")
     want = read_table(spark, odd, "passengers").select("passenger_id", "passport_no")
     assert as_bag(back.collect()) == as_bag(want.collect())
+
+
+def test_late_results_read_few_files(spark, scratch):
+    for batch_id in range(40):
+        rows = spark.createDataFrame([(batch_id % 7, batch_id)], "k long, v long").coalesce(1)
+        state.merge_batch(rows, f"{scratch}/t", batch_id, ["k"], ["v"])
+    # A replayed batch, also the one that merges, changes nothing.
+    state.merge_batch(rows, f"{scratch}/t", 39, ["k"], ["v"])
+    got = state.read_latest(spark, f"{scratch}/t", rows.schema, ["k"], ["v"])
+    assert {r.k: r.v for r in got.collect()} == {b % 7: b for b in range(33, 40)}
+    assert len(got.inputFiles()) <= state.MERGE_EVERY + spark.sparkContext.defaultParallelism
