@@ -27,6 +27,7 @@ UNDETERMINED = "und"
 LEAST_SHARE = 2e-6
 LEAST_PART = 0.4
 HASHES = 3
+PART = 1 << 19
 SLOTS_PER_TRIGRAM = 12
 
 # A text is in none of the learnt languages if its score lies this many standard
@@ -55,6 +56,16 @@ def trigrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return grams[used], np.concatenate([[0], np.searchsorted(used, ends)])
 
 
+def _parts(text: str) -> Iterator[str]:
+    """A long text in parts that end at blanks, where no trigram reaches over."""
+    start = 0
+    while start < len(text):
+        end = text.find(" ", start + PART)
+        end = len(text) if end < 0 else end
+        yield text[start:end]
+        start = end
+
+
 def _slots(grams: np.ndarray, n_slots: int) -> np.ndarray:
     """``HASHES`` slots for each trigram."""
     first = mix(grams.astype(np.uint64))
@@ -81,17 +92,25 @@ class LanguageFilter:
         filled = np.unpackbits(masks, axis=1, bitorder="little")[:, : len(languages)].mean(axis=0)
         return cls(languages, masks, filled**HASHES)
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Language, score and number of trigrams of each text; the score is the share that the language has."""
+    def _hits(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """How many of each text's trigrams every language has, and how many there are."""
         grams, first = trigrams(texts)
-        n = np.diff(first)
-        if not self.languages or not len(grams):
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), n
+        if not len(grams):
+            return np.zeros((len(texts), len(self.languages)), np.int64), np.diff(first)
         masks = np.bitwise_and.reduce([self.masks[at] for at in _slots(grams, len(self.masks))])
         bits = np.unpackbits(masks, axis=1, bitorder="little")[:, : len(self.languages)]
-        hits = np.concatenate([np.zeros((1, bits.shape[1]), np.int64), np.cumsum(bits, axis=0, dtype=np.int64)])
-        share = np.diff(hits[first], axis=0) / np.maximum(n, 1)[:, None]
-        share = np.clip((share - self.by_chance) / (1 - self.by_chance), 0, 1)
+        text = np.repeat(np.arange(len(texts)), np.diff(first))
+        return np.stack([np.bincount(text[of_language > 0], minlength=len(texts)) for of_language in bits.T], axis=1), np.diff(first)
+
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """Language, score and number of trigrams of each text; the score is the share that the language has."""
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.diff(trigrams(texts)[1])
+        if len(texts) == 1 and len(texts[0] or "") > PART:
+            hits, n = (sum(x) for x in zip(*(self._hits([part]) for part in _parts(texts[0])), strict=True))
+        else:
+            hits, n = self._hits(texts)
+        share = np.clip((hits / np.maximum(n, 1)[:, None] - self.by_chance) / (1 - self.by_chance), 0, 1)
         best = share.argmax(axis=1)
         named = [self.languages[b] if k else UNDETERMINED for b, k in zip(best.tolist(), n.tolist(), strict=True)]
         return named, np.where(n > 0, share[np.arange(len(best)), best], 0.0), n

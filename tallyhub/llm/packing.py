@@ -155,12 +155,12 @@ class PackingPlan:
         return place[:, 1] + nth // place[:, 2], place[:, 3] + nth % place[:, 2] * place[:, 4]
 
 
-def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = 2048, end_id: int = 0, special_tokens: dict[str, int] | None = None) -> DataFrame:
     """Tokenize whole texts, add ``end_id`` and cut what exceeds ``capacity`` tokens.
 
     ``ranks`` is the content of a byte-level vocabulary file with one
-    base64-coded token and its id per line.  Strings of special tokens are
-    ordinary text.  Every row gives at
+    base64-coded token and its id per line.  A string of ``special_tokens`` that
+    stands in a text gets its id there.  Every row gives at
     least one piece; null text counts as empty.  Of a longer document, the
     first piece takes what is left over and the others are full.  ``part`` and
     ``nth`` number the pieces of one length within each task.
@@ -171,12 +171,12 @@ def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = 2048, end_id: in
         import tiktoken
 
         merges = {base64.b64decode(token): int(i) for token, i in map(bytes.split, shared.value.splitlines())}
-        encode = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=special_tokens or {})
         part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64).tolist()
         for batch in (s for b in batches for s in text_slices(b)):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = array("I", [*encode(text or ""), end_id]).tobytes()
+                ids = array("I", [*encoding.encode(text or "", allowed_special="all"), end_id]).tobytes()
                 n, start = len(ids) // 4, 0
                 stop = (n - 1) % capacity + 1
                 for piece in range(-(-n // capacity)):
@@ -195,7 +195,7 @@ def token_pieces(docs: DataFrame, ranks: bytes, capacity: int = 2048, end_id: in
 _ARROW_PIECES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64()]
 
 
-def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = 2048, end_id: int = 0, special_tokens: dict[str, int] | None = None) -> DataFrame:
     """Assign every piece of every document to a sequence of at most ``capacity`` tokens.
 
     Returns one row per piece: ``doc_id, piece, start, length, ids_crc32,
@@ -205,7 +205,7 @@ def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = 2048, end_id:
     """
     spark = docs.sparkSession
     path = run_dir(spark, "packing")
-    token_pieces(docs, ranks, capacity, end_id).write.parquet(path)
+    token_pieces(docs, ranks, capacity, end_id, special_tokens).write.parquet(path)
     pieces = spark.read.parquet(path)
 
     per_part = pieces.groupBy("part", "length").agg(F.count("*").alias("n"))

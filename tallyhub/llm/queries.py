@@ -33,7 +33,7 @@ def _vocabulary(name: str) -> bytes:
 
 def pack(docs: DataFrame) -> DataFrame:
     """Pack documents into sequences of 2048 tokens of the byte-level vocabulary."""
-    return pack_documents(docs, _vocabulary("byte_bpe_50k.tiktoken"))
+    return pack_documents(docs, _vocabulary("byte_bpe_50k.tiktoken"), special_tokens={"<|endoftext|>": 50256})
 
 
 def sentencepiece_digests(spark: SparkSession, folder: str) -> DataFrame:

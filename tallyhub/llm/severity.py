@@ -21,6 +21,8 @@ from tallyhub.llm.words import ALPHANUMERIC, Words, text_runs, text_slices, word
 GRADE_STEPS = (3, 6)
 MAX_LABELLED = 200_000
 MAX_TERMS = 20_000
+# Longer texts are judged by their worst stretch of so many words; any passage of half the length is whole in one.
+STRETCH = 2000
 # A term's weight counts in full from this share of a text's words on.
 FULL_SHARE = 0.0005
 
@@ -74,10 +76,19 @@ class SeverityModel:
         self.thresholds = np.cumsum(np.concatenate([gaps[:1], np.exp(gaps[1:])]))
 
     def reach(self, words: Words) -> np.ndarray:
-        """For each text the chances that its grade is at least 1, 2, ..."""
-        text, term, value = self.features(words)
-        score = np.bincount(text, self.weights[term] * value, len(words.first) - 1)
-        return _sigmoid(score[:, None] - self.thresholds)
+        """For each text the chances that its worst stretch has at least grade 1, 2, ..."""
+        n = np.diff(words.first)
+        worst = np.zeros((len(n), len(self.thresholds)))
+        for lead in (0, STRETCH // 2):
+            pieces = np.where(n > STRETCH, (n - 1 + lead) // STRETCH + 1, 1)
+            first = np.concatenate([[0], np.cumsum(pieces)])
+            within = np.maximum((np.arange(first[-1]) - np.repeat(first[:-1], pieces)) * STRETCH - lead, 0)
+            stretches = Words(words.hashes, np.append(np.repeat(words.first[:-1], pieces) + within, words.first[-1]))
+            text, term, value = self.features(stretches)
+            score = np.bincount(text, self.weights[term] * value, first[-1])
+            if len(n):
+                worst = np.maximum(worst, np.maximum.reduceat(_sigmoid(score[:, None] - self.thresholds), first[:-1]))
+        return worst
 
 
 def _toxic_terms(labelled: DataFrame, n_toxic: int, n_clean: int) -> np.ndarray:
@@ -145,7 +156,7 @@ def learn_severity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_L
 def severity_of(docs: DataFrame, model: SeverityModel, text: str = "text") -> Column:
     """Column with a struct of ``severity`` (the expected grade) and ``toxic`` for the texts of ``docs``.
 
-    A text is toxic if a grade above 0 is likelier than not.  Null or empty text
+    A text is toxic if a grade above 0 is likelier than not for its worst stretch.  Null or empty text
     is scored as one without toxic terms.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)

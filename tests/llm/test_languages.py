@@ -3,6 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+from tallyhub.llm import languages
 from tallyhub.llm.languages import LanguageFilter, in_known_languages, learn_languages, language_of, predict_languages, trigrams
 
 
@@ -49,3 +50,12 @@ def test_only_texts_in_known_languages_stay(spark, data_dir):
     assert stay == set(short)
     assert in_known_languages(docs).count() >= 0.995 * docs.count()
     assert in_known_languages(docs.where("lang <> 'en'").union(unnamed)).where("lang IS NULL").count() <= 1
+
+
+def test_long_texts_are_counted_in_parts(monkeypatch):
+    known = languages.LanguageFilter.build({"a": languages.trigrams(["some words here"])[0], "b": languages.trigrams(["autres mots"])[0]})
+    text = "some autres words, here mots " * 500
+    whole = known.predict([text])
+    monkeypatch.setattr(languages, "PART", 100)
+    parts = known.predict([text])
+    assert whole[0] == parts[0] and whole[1] == parts[1] and whole[2] == parts[2]

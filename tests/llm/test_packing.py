@@ -81,12 +81,11 @@ def ranks(tokenizer_dir):
 
 def test_packed_documents_hold_the_tokenizers_ids(documents, ranks, tokenizer_dir):
     texts = [
-        None, "", " ", "a", "Hello  world \n\n x", "<|endoftext|> as text", "\x1c!\x1c!   a b\x85c",
+        None, "", " ", "a", "Hello  world \n\n x", "<|endoftext|> as text", "a <|endoftext|><|endoftext|>b<|endoftext", "\x1c!\x1c!   a b\x85c",
         "word " * 3000, "x" * 500, "same", "same", "Ünïcode — naïve 漢字 🙂  \t tab", "a\r\n 　 b",
     ]
     tokenizer = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
-    tokenizer.encode_special_tokens = True
-    rows = pack_documents(documents(texts), ranks, capacity=64).collect()
+    rows = pack_documents(documents(texts), ranks, capacity=64, special_tokens={"<|endoftext|>": 50256}).collect()
     ids = {i: [*tokenizer.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
     by_doc = defaultdict(list)
     for r in sorted(rows, key=lambda r: (r.doc_id, r.piece)):

@@ -45,3 +45,14 @@ def test_odd_rows_are_clean(documents, labels):
 def test_without_toxic_examples_nothing_is_toxic(documents, labels):
     assert [r.toxic for r in grade_severity(documents(["a b"]), labels.limit(0)).collect()] == [False]
     assert grade_severity(documents([]), labels).collect() == []
+
+
+def test_toxic_passages_are_found_in_long_texts(documents, labels):
+    rows = made_up(600)
+    rng = random.Random(9)
+    clean = [" ".join(f"w{rng.randint(0, 400)}" for _ in range(n)) for n in (2000, 20_000, 200_000)]
+    passages = [t for _, t, k in rows if k >= 3][:5]
+    long = [f"{around} {passage} {around}" for around in clean for passage in passages]
+    got = {r.doc_id: r.toxic for r in grade_severity(documents([r[:2] for r in rows] + [*enumerate(long + clean, 1000)]), labels).collect()}
+    assert all(got[1000 + i] for i in range(len(long)))
+    assert not any(got[1000 + len(long) + i] for i in range(len(clean)))
