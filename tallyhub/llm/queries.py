@@ -31,6 +31,11 @@ def _vocabulary(name: str) -> bytes:
         return f.read()
 
 
+def token_vocabularies() -> dict[str, bytes]:
+    """The byte-level vocabularies that tokens are counted for."""
+    return {name: _vocabulary(f"{name}.tiktoken") for name in ("byte_bpe_50k", "byte_bpe_multi_50k")}
+
+
 def pack(docs: DataFrame) -> DataFrame:
     """Pack documents into sequences of 2048 tokens of the byte-level vocabulary."""
     return pack_documents(docs, _vocabulary("byte_bpe_50k.tiktoken"), special_tokens={"<|endoftext|>": 50256})
@@ -89,6 +94,5 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def token_count_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens by source, language and tokenizer, from a first load of all documents."""
     totals = run_dir(spark, "token-totals")
-    vocabularies = {name: _vocabulary(f"{name}.tiktoken") for name in ("byte_bpe_50k", "byte_bpe_multi_50k")}
-    commit_changes(read_table(spark, folder, "documents").withColumn("sign", F.lit(1)), totals, "first load", vocabularies)
+    commit_changes(read_table(spark, folder, "documents").withColumn("sign", F.lit(1)), totals, "first load", token_vocabularies())
     return token_totals(spark, totals)
