@@ -111,6 +111,12 @@ def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
     return sales.customer_retention(headers, accounts)
 
 
+def products_ordered_together(spark: SparkSession, folder: str) -> DataFrame:
+    """For each product, the products most often ordered along with it."""
+    details, headers = _read(spark, folder, "order_details", "order_headers")
+    return sales.products_ordered_together(details, headers)
+
+
 def orders_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Order counts per salesperson name and weekday (Sunday = 1)."""
     headers, reps = _read(spark, folder, "order_headers", "sales_reps")
@@ -132,9 +138,10 @@ def territory_month_sales_grid(spark: SparkSession, folder: str) -> DataFrame:
 def territory_month_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The single-month report, called through its SQL table function."""
     headers, nation = _read(spark, folder, "order_headers", "nation")
-    sqlfn.publish_view(headers, "order_headers")
-    sqlfn.publish_view(sales.territory_names(nation), "territory_names")
-    sqlfn.register_territory_month_sales(spark)
+    orders, names = "territory_month_sales_orders", "territory_month_sales_names"
+    sqlfn.publish_view(headers, orders)
+    sqlfn.publish_view(sales.territory_names(nation), names)
+    sqlfn.register_territory_month_sales(spark, orders, names)
     return spark.sql(f"SELECT * FROM territory_month_sales({REPORT_YEAR}, {REPORT_MONTH})")
 
 
@@ -242,6 +249,12 @@ def bom_rolled_quantity(spark: SparkSession, folder: str) -> DataFrame:
     return bom.bom_rolled_quantity(edges)
 
 
+def material_requirements(spark: SparkSession, folder: str) -> DataFrame:
+    """Parts to buy each month to build everything ordered in it."""
+    details, headers, edges = _read(spark, folder, "order_details", "order_headers", "bom_edges")
+    return bom.material_requirements(details, headers, edges)
+
+
 # Flights and runways ----------------------------------------------------------
 
 

@@ -95,6 +95,35 @@ def walk_levels(
     return LevelWalk(rows=_checkpoint(rows))
 
 
+def roll_down(
+    amounts: DataFrame, edges: DataFrame, by: list[str], parent: str, child: str, qty: str, max_level: int = 100
+) -> DataFrame:
+    """Carry amounts of ``child`` nodes down to the nodes that have no edges of their own.
+
+    ``amounts`` has the columns ``by``, ``child`` and ``amount``.  A node's amount
+    goes to each of its children, multiplied by the edge's ``qty``; what reaches
+    a node from several sides in one step is added up before it goes on, so a step
+    holds one row per ``by`` and node however many paths there are.
+
+    Raises :class:`CycleError` when something is left after ``max_level`` steps.
+    """
+    keys = [*by, child]
+    inner = edges.select(F.col(parent).alias(child)).dropDuplicates()
+    steps = edges.select(F.col(parent).alias("_parent"), F.col(child).alias("_child"), F.col(qty).cast("double").alias("_qty"))
+    frontier = _checkpoint(amounts)
+    ends = frontier.join(inner, child, "left_anti")
+    for _ in range(max_level):
+        frontier = _checkpoint(
+            frontier.join(steps, F.col(child) == F.col("_parent"))
+            .select(*by, F.col("_child").alias(child), (F.col("amount") * F.col("_qty")).alias("amount"))
+            .groupBy(*keys).agg(F.sum("amount").alias("amount"))
+        )
+        if frontier.isEmpty():
+            return ends.groupBy(*keys).agg(F.sum("amount").alias("amount"))
+        ends = ends.unionByName(frontier.join(inner, child, "left_anti"))
+    raise CycleError(f"amounts are still moving after {max_level} levels; the edges contain a cycle")
+
+
 def transitive_closure(
     edges: DataFrame, src: str, dst: str, depth_col: str = "depth"
 ) -> DataFrame:

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhub.operators.hierarchy import transitive_closure, walk_levels
+from tallyhub.operators.hierarchy import roll_down, transitive_closure, walk_levels
 from tallyhub.operators.ranking import global_top_k_with_ties
+from tallyhub.plans.sales import order_lines
 
 # Rows that one array holds at most while paths are multiplied out.
 PATH_BLOCK = 10_000
@@ -91,3 +92,21 @@ def bom_where_used(bom: DataFrame) -> DataFrame:
     the assembly directly or indirectly, with the fewest levels between them."""
     edges = current_edges(bom).where(F.col("assembly_id").isNotNull())
     return transitive_closure(edges, "assembly_id", "component_id", "depth")
+
+
+def material_requirements(details: DataFrame, headers: DataFrame, bom: DataFrame, max_level: int = 100) -> DataFrame:
+    """Parts to buy in each month for everything ordered in it.
+
+    A part is bought if it has no current edges of its own; an ordered product
+    that is such a part counts itself.  The orders are summed per month and product
+    first, then carried down the bill of materials for all months together, so
+    the work grows with months times parts, not with orders or paths.  A cycle below
+    an ordered product raises ``CycleError``.
+    """
+    lines = order_lines(details.where("order_qty > 0"), headers, ["order_date"])
+    ordered = lines.groupBy(
+        F.year("order_date").alias("year"), F.month("order_date").alias("month"), F.col("product_id").alias("component_id")
+    ).agg(F.sum("order_qty").cast("double").alias("amount"))
+    edges = current_edges(bom).where(F.col("assembly_id").isNotNull())
+    bought = roll_down(ordered, edges, ["year", "month"], "assembly_id", "component_id", "per_assembly_qty", max_level)
+    return bought.withColumnRenamed("amount", "needed_qty")

@@ -445,3 +445,26 @@ def customer_retention(headers: DataFrame, accounts: DataFrame) -> DataFrame:
     return cells.join(sizes, "cohort_month").select(
         "cohort_month", "months_since", "customers", (F.col("customers") / F.col("size")).alias("share"), "order_value"
     )
+
+
+def products_ordered_together(details: DataFrame, headers: DataFrame, k: int = 3) -> DataFrame:
+    """For each product, the products in the top ``k`` ranks by number of orders that hold both.
+
+    ``share`` is the part of the product's own orders that hold the companion
+    too.  Each order gives every pair of its products once, in one direction;
+    pairs are counted before the shuffle and turned round only after counting.
+    """
+    known = headers.select("sales_order_id")
+    held = details.select("sales_order_id", "product_id").dropDuplicates().join(known, "sales_order_id", "left_semi")
+    other = held.select("sales_order_id", F.col("product_id").alias("companion_id"))
+    pairs = held.join(other, "sales_order_id").where("product_id < companion_id")
+    counted = pairs.groupBy("product_id", "companion_id").agg(F.count(F.lit(1)).alias("orders_together"))
+    both_ways = counted.select(F.explode(F.array(
+        F.struct("product_id", "companion_id", "orders_together"),
+        F.struct(F.col("companion_id").alias("product_id"), F.col("product_id").alias("companion_id"), "orders_together"),
+    )).alias("pair")).select("pair.*")
+    best = top_k_with_ties(both_ways, ["product_id"], "orders_together", k)
+    orders = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("_orders"))
+    return best.join(orders, "product_id").select(
+        "product_id", "companion_id", "orders_together", (F.col("orders_together") / F.col("_orders")).alias("share"), "rank"
+    )
