@@ -1,201 +1,253 @@
-"""Score texts with a language model that mixes the forecasts of several contexts.
-
-A word is forecast by its share of all words and by its shares of what followed
-the one, two and three words before it.  The shares come from exact counts of
-every run of up to four words in all documents learnt from, so what is known
-grows with the documents.  They are mixed with weights that go by how often each
-context was seen.
-
-Texts are handled in blocks.  A block asks for the counts of its own runs only,
-and these are dealt by key over as many groups as the number of words needs.
+"""Score texts by online logistic mixing of bit predictors over hashed contexts.
+
+Every word has a number by its rank among all words learnt from.  The number is
+coded as yes-or-no decisions: first the length of the number in bits, then the
+bits.  For each decision the one, two and three words before give a forecast
+each, from hashed counts of what was decided there.  Weights mix the forecasts
+logistically; a gate selects them by how often each context was seen.  The weights
+are adjusted after every run of decisions, and so is a last stage that corrects
+the mixed forecast by what came of similar ones.
+
+Words are dealt to groups by the word before them, which keeps each context
+together.  Every group has its own counts, weights and corrections, and the number of
+groups follows the number of words, so what is learnt grows with the documents
+while a task stays small.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhub.llm.languages import held_out
 from tallyhub.llm.words import mix, text_bytes, text_runs, word_hashes
+from tallyhub.operators.ids import consecutive_ids
 from tallyhub.session import run_dir
 
 END = np.uint64(0x0E4D)
-ORDERS = 4
 BLOCK_BYTES = 4 << 20
-GROUP_WORDS = 2 << 20
-# A context's level is 0 if it was never seen, and grows with the logarithm of its count.
-LEVELS = 8
-GATES = LEVELS ** (ORDERS - 1)
-ROUNDS = 4
+GROUP_WORDS = 1 << 19
+# Words learnt once or never share this number; the others follow by rank.
+RARE = 1
+CONTEXTS = 3
+SLOT_BITS = 21
+STEP_BITS = 1 << 15
+# A gate goes by whether each context was seen never, once or twice, under 16 times, or more often.
+SEEN_STEPS = np.array([1, 3, 16])
+GATES = 4**CONTEXTS
+LEVELS = 33
+LOGS = np.log(np.arange(1 << 16) + 0.15)
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """Compress integers with their bytes sorted by rank, as the high ones are mostly zero."""
-    return zlib.compress(values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
-
-
-def _unpack(packed: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return planes.T.copy().view(kind).reshape(-1)
-
-
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of each text with an end mark, and where each text's begin."""
-    words = word_hashes(texts)
-    return np.insert(words.hashes, words.first[1:], END), words.first + np.arange(len(words.first))
-
-
-def _starts(n_tokens: np.ndarray) -> np.ndarray:
-    """Whether each word is the first of its text."""
-    starts = np.zeros(n_tokens.sum(), bool)
-    starts[np.cumsum(n_tokens) - n_tokens] = True
-    return starts
-
-
-def run_keys(hashes: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-    """For each length up to ``ORDERS``, keys of the runs of words that end at each word.
-
-    A run that would begin before the text begins with one mark instead.
-    """
-    keys = hashes
-    yield keys
-    for order in range(1, ORDERS):
-        before = np.where(starts, END, np.roll(keys, 1))
-        keys = mix(before * np.uint64(0x9E3779B97F4A7C15) + hashes + np.uint64(order))
-        yield keys
-
-
-def forecasts(counts: np.ndarray, starts: np.ndarray, totals: tuple[int, int, int], own: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of each word by each context, and the gate that selects the weights.
-
-    ``counts`` has a row for each length of run, ``totals`` the learnt words,
-    different words and texts.  ``own`` is 1 to leave each word's own
-    occurrence out of the counts.
-    """
-    tokens, distinct, texts = totals
-    shares, gate = [(counts[0] - own + 0.1) / (tokens - own + 0.1 * (distinct + 1))], np.zeros(counts.shape[1], np.int64)
-    for shorter, longer in zip(counts, counts[1:], strict=False):
-        # Each run but those at an end is followed by one word, so its count is that of the context.
-        seen = np.where(starts, texts, np.roll(shorter, 1)) - own
-        shares.append((longer - own) / np.maximum(seen, 1))
-        gate = gate * LEVELS + np.minimum(np.ceil(np.log2(seen + 1) / 1.5), LEVELS - 1).astype(np.int64)
-    return np.stack(shares), gate
-
-
-def usable(weights: np.ndarray) -> np.ndarray:
-    """Weights that add up to one for each gate, without those of contexts never seen."""
-    levels = np.stack(np.unravel_index(np.arange(GATES), (LEVELS,) * (ORDERS - 1)), axis=1)
-    weights = weights * np.concatenate([np.ones((GATES, 1)), levels > 0], axis=1)
-    return weights / weights.sum(axis=1, keepdims=True)
+    """Compress whole numbers with their bytes sorted by rank, without those that are always zero."""
+    values = np.ascontiguousarray(values).astype("<u8")
+    width = max(1, (int(values.max(initial=0)).bit_length() + 7) // 8)
+    return bytes([width]) + zstandard.compress(values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes(), 1)
 
 
-def improve(weights: np.ndarray, shares: np.ndarray, gate: np.ndarray) -> np.ndarray:
-    """One step of expectation maximisation; gates without words keep their weights."""
-    parts = shares * weights[gate].T
-    parts /= parts.sum(axis=0)
-    return usable(np.stack([np.bincount(gate, part, GATES) for part in parts], axis=1) + 0.1 * weights)
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    values = np.zeros((planes.shape[1], 8), np.uint8)
+    values[:, : packed[0]] = planes.T
+    return values.view("<u8").reshape(-1)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of texts as word numbers, with the hashes of the block's words."""
+    """Blocks of texts as places in the list of the block's different words, an end mark after each text."""
     block = TaskContext.get().partitionId() << 32
     for batch in batches:
         for start, length in text_runs(batch.column("text"), BLOCK_BYTES):
             part = batch.slice(start, length)
-            hashes, first = _tokens(part.column("text"))
-            words, index = np.unique(hashes, return_inverse=True)
+            found = word_hashes(part.column("text"))
+            words, index = np.unique(np.insert(found.hashes, found.first[1:], END), return_inverse=True)
             yield pa.RecordBatch.from_pydict({
                 "block": [block], "doc_id": pa.array([part.column("doc_id").to_pylist()], pa.list_(pa.int64())), "held_out": [part.column("held_out").to_pylist()],
-                "n_bytes": [np.diff(text_bytes(part.column("text"))[1])], "n_tokens": [np.diff(first)],
-                "words": [_pack(words)], "index": [_pack(index.astype(np.int32))],
+                "n_bytes": [np.diff(text_bytes(part.column("text"))[1])], "n_tokens": [np.diff(found.first) + 1],
+                "words": [_pack(words)], "index": [_pack(index)],
             })
             block += 1
 
 
-def _block_keys(row: dict) -> Iterator[np.ndarray]:
-    hashes = _unpack(row["words"], np.uint64)[_unpack(row["index"], np.int32)]
-    return run_keys(hashes, _starts(np.array(row["n_tokens"])))
-
-
-def _run_counts(blocks: DataFrame, n_groups: int) -> DataFrame:
-    """``block, order, part, counts, distinct``: how often the runs of each block were learnt.
-
-    The parts of an order, one after the other, follow the order of the keys.
-    ``distinct`` adds up to the number of different runs learnt.
+def _block_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every block's different words, and how often they are learnt there."""
+    for row in (r for b in batches for r in b.to_pylist()):
+        words, learnt = _unpack(row["words"]), np.repeat(~np.array(row["held_out"]), row["n_tokens"])
+        own = np.bincount(_unpack(row["index"]).astype(np.int64)[learnt], minlength=len(words))
+        yield pa.RecordBatch.from_pydict({"block": np.full(len(words), row["block"]), "place": np.arange(len(words)), "word": words.view(np.int64), "own": own})
+
+
+@dataclass
+class Vocabulary:
+    """Sizes of what is learnt; ``level_words[k]`` counts the words whose number has ``k + 1`` bits."""
+
+    tokens: int
+    distinct: int
+    once: int
+    level_words: np.ndarray
+
+    @property
+    def level_bits(self) -> int:
+        return (len(self.level_words) - 1).bit_length()
+
+    def level_odds(self) -> np.ndarray:
+        """Log odds of each decision on the length of a number; the last entry is for all others."""
+        odds, bits = np.zeros(65), self.level_bits
+        padded = np.zeros(1 << bits)
+        padded[: len(self.level_words)] = self.level_words
+        for depth in range(bits):
+            no, yes = padded.reshape(1 << depth, 2, -1).sum(axis=2).T
+            odds[1 << depth : 2 << depth] = np.log((yes + 0.5) / (no + 0.5))
+        return odds
+
+    def rare_logs(self, counts: np.ndarray) -> np.ndarray:
+        """What a rare word adds: half of their share is for words never learnt, half for those learnt once."""
+        return np.where(counts == 0, np.log10(0.5), np.where(counts == 1, np.log10(0.5 / max(self.once, 1)), 0.0))
+
+    def most(self, number: np.ndarray) -> np.ndarray:
+        """Upper bound of how often each number occurs: a rank allows no more than its part of all words."""
+        by_level = self.level_words[np.frexp(number.astype(float))[1] - 1]
+        return np.minimum(by_level, self.tokens // np.maximum(number - 1, 1))
+
+
+def decisions(numbers: np.ndarray, contexts: np.ndarray, level_bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For each decision: place of its word, outcome, node in the tree of decisions, and slot in each context."""
+    level = np.frexp(numbers.astype(float))[1].astype(np.int64) - 1
+    length = level + level_bits
+    word = np.repeat(np.arange(len(numbers)), length)
+    depth = np.arange(len(word)) - np.repeat(np.cumsum(length) - length, length)
+    of_level, level = depth < level_bits, level[word]
+    value = np.where(of_level, level, numbers[word])
+    left = np.where(of_level, level_bits, level + level_bits) - depth
+    prefix = value >> left
+    node = np.where(of_level, (1 << np.minimum(depth, 6)) | prefix, 64 + (prefix << 6 | level))
+    spread = node.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    slots = np.empty((len(contexts), len(word)), np.int32)
+    for of_context, hashes in zip(slots, contexts, strict=True):
+        of_context[:] = ((hashes[word] ^ spread) * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(64 - SLOT_BITS)
+    return word, (value >> (left - 1)) & 1, node, slots
+
+
+@dataclass
+class Mixer:
+    """Weights by gate, and what came of the mixed forecasts by gate and level."""
+
+    weights: np.ndarray = field(default_factory=lambda: np.tile([0.4, *[0.4] * CONTEXTS], (GATES, 1)))
+    outcomes: np.ndarray = field(default_factory=lambda: np.zeros((GATES * LEVELS, 2)))
+
+    def step(self, odds: np.ndarray, gate: np.ndarray, outcome: np.ndarray, learnt: np.ndarray) -> np.ndarray:
+        """Probability given to each outcome; then learn from those of the documents learnt from."""
+        mixed = np.clip((odds * self.weights.T[:, gate]).sum(axis=0), -12, 12)
+        yes = 1 / (1 + np.exp(-mixed))
+        place = gate * LEVELS + np.rint(mixed * 4 / 3).astype(np.int64) + LEVELS // 2
+        no_before, yes_before = self.outcomes.T[:, place]
+        refined = (yes + (yes_before + 20 * yes) / (no_before + yes_before + 20)) / 2
+        np.add.at(self.outcomes.reshape(-1), place * 2 + outcome, learnt)
+        error, spread = (outcome - yes) * learnt, yes * (1 - yes) * learnt
+        for k, forecast in enumerate(odds):
+            slope, bend = np.bincount(gate, error * forecast, GATES), np.bincount(gate, spread * forecast**2, GATES)
+            self.weights[:, k] += 0.3 * slope / (bend + 20)
+        return np.where(outcome == 1, refined, 1 - refined)
+
+
+def word_logs(numbers: np.ndarray, before: np.ndarray, learnt: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """Decimal logarithm of each word number's probability after the words ``before`` it, nearest first.
+
+    Counts come from the words with ``learnt``, each one's own decisions left out.
     """
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for b in batches for r in b.to_pylist()):
-            learnt = np.repeat(~np.array(row["held_out"]), row["n_tokens"])
-            for order, all_keys in enumerate(_block_keys(row)):
-                keys, index = np.unique(all_keys, return_inverse=True)
-                own = np.bincount(index[learnt], minlength=len(keys))
-                part = ((keys >> np.uint64(32)) * np.uint64(n_groups) >> np.uint64(32)).astype(np.int64)
-                cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(keys)]
-                spans = [slice(a, b) for a, b in zip(cuts, cuts[1:], strict=False)]
-                yield pa.RecordBatch.from_pydict({
-                    "block": np.full(len(spans), row["block"]), "order": np.full(len(spans), order), "part": part[cuts[:-1]],
-                    "keys": [_pack(np.diff(keys[s], prepend=np.uint64(0))) for s in spans], "own": [_pack(own[s]) for s in spans],
-                })
-
-    def add(table: pa.Table) -> pa.Table:
-        keys = [np.cumsum(_unpack(k, np.uint64), dtype=np.uint64) for k in table.column("keys").to_pylist()]
-        own = np.concatenate([_unpack(n, np.int64) for n in table.column("own").to_pylist()])
-        found, index = np.unique(np.concatenate(keys), return_inverse=True)
-        sums = np.bincount(index, own, len(found)).astype(np.int64)
-        counts = np.split(sums[index], np.cumsum([len(k) for k in keys])[:-1])
-        distinct = np.zeros(len(keys), np.int64)
-        distinct[0] = np.count_nonzero(sums)
-        return table.select(["block", "order", "part"]).append_column("counts", [[_pack(c) for c in counts]]).append_column("distinct", [distinct])
-
-    asked = blocks.mapInArrow(ask, "block long, order long, part long, keys binary, own binary")
-    return asked.groupBy("order", "part").applyInArrow(add, "block long, order long, part long, counts binary, distinct long")
-
-
-def _with_counts(blocks: DataFrame, counts: DataFrame) -> DataFrame:
-    """The blocks with the counts of the runs that end at each word, all orders in a row."""
+    context, contexts = np.zeros(len(numbers), np.uint64), []
+    for k, word in enumerate(before):
+        context = mix(context * np.uint64(0x9E3779B97F4A7C15) + word.astype(np.uint64) + np.uint64(k + 1))
+        contexts.append(context)
+    word, outcome, node, slots = decisions(numbers, np.stack(contexts), vocabulary.level_bits)
+    learnt = learnt[word]
+    # The upper half of a slot counts yes, the lower half no.
+    counts = np.zeros((CONTEXTS, 1 << SLOT_BITS), np.uint64)
+    one = np.where(outcome == 1, np.uint64(1 << 32), np.uint64(1)) * learnt
+    for of_context, slot in zip(counts, slots, strict=True):
+        np.add.at(of_context, slot, one)
+    mixer, by_level, chances = Mixer(), vocabulary.level_odds(), np.empty(len(word))
+    for start in range(0, len(word), STEP_BITS):
+        run = slice(start, start + STEP_BITS)
+        odds, gate = [by_level[np.minimum(node[run], 64)]], np.zeros(len(word[run]), np.int64)
+        for of_context, slot in zip(counts, slots[:, run], strict=True):
+            seen = of_context[slot] - one[run]
+            no, yes = (seen & np.uint64(0xFFFFFFFF)).astype(np.int64), (seen >> np.uint64(32)).astype(np.int64)
+            odds.append(LOGS[np.minimum(yes, len(LOGS) - 1)] - LOGS[np.minimum(no, len(LOGS) - 1)])
+            gate = gate * 4 + np.searchsorted(SEEN_STEPS, no + yes, side="right")
+        chances[run] = mixer.step(np.stack(odds), gate, outcome[run], learnt[run].astype(float))
+    return np.bincount(word, np.log10(chances), len(numbers))
+
+
+def _with_numbers(blocks: DataFrame, found: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The blocks with a number for every word, and each text's sums that need no context."""
+    all_words = vocabulary.tokens + 0.1 * (vocabulary.distinct + 1)
 
     def place(block: pa.Table, found: pa.Table) -> pa.Table:
-        row, parts = block.to_pylist()[0], found.sort_by([("order", "ascending"), ("part", "ascending")]).to_pylist()
-        placed = []
-        for order, keys in enumerate(_block_keys(row)):
-            of_keys = np.concatenate([_unpack(p["counts"], np.int64) for p in parts if p["order"] == order])
-            placed.append(of_keys[np.unique(keys, return_inverse=True)[1]])
-        return block.select(["doc_id", "held_out", "n_bytes", "n_tokens"]).append_column("counts", [[_pack(np.concatenate(placed))]])
-
-    return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(
-        place, "doc_id array<long>, held_out array<boolean>, n_bytes array<long>, n_tokens array<long>, counts binary")
-
-
-def _learn_weights(counted: DataFrame, totals: tuple[int, int, int]) -> np.ndarray:
-    """Fit the weights on the documents learnt from, each word's own occurrence left out.
-
-    Tasks learn side by side; their weights are averaged by the words of each gate.
-    """
-
-    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, sums = usable(np.ones((GATES, ORDERS))), np.zeros((GATES, ORDERS))
+        row, index = block.to_pylist()[0], _unpack(block.column("index")[0].as_py()).astype(np.int64)
+        at = found.column("place").to_numpy()
+        n, number = np.zeros((2, len(at)), np.int64)
+        n[at], number[at] = found.column("n").to_numpy(), found.column("number").to_numpy()
+        first = np.cumsum(row["n_tokens"]) - row["n_tokens"]
+        sums = {"n_known": (n > 0).astype(np.int64), "base_score": np.log10((n + 0.1) / all_words), "rare_score": vocabulary.rare_logs(n)}
+        out = block.select(["block", "doc_id", "held_out", "n_bytes", "n_tokens"])
+        for name, values in sums.items():
+            out = out.append_column(name, pa.array([np.add.reduceat(values[index], first)]))
+        return out.append_column("numbers", pa.array([_pack(number[index])]))
+
+    return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
+        place, "block long, doc_id array<long>, held_out array<boolean>, n_bytes array<long>, n_tokens array<long>,"
+        "n_known array<long>, base_score array<double>, rare_score array<double>, numbers binary")
+
+
+def _context_scores(numbered: DataFrame, vocabulary: Vocabulary, n_groups: int) -> DataFrame:
+    """``block, texts, scores``: each group's part of the scores of the block's texts."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (r for b in batches for r in b.to_pylist()):
-            n_tokens = np.array(row["n_tokens"])
-            learnt = np.repeat(~np.array(row["held_out"]), n_tokens)
-            if learnt.any():
-                counts = _unpack(row["counts"], np.int64).reshape(ORDERS, -1)[:, learnt]
-                shares, gate = forecasts(counts, _starts(n_tokens)[learnt], totals, own=1)
-                for _ in range(ROUNDS):
-                    weights = improve(weights, shares, gate)
-                sums += weights * np.bincount(gate, minlength=GATES)[:, None]
-        yield pa.RecordBatch.from_pydict({"place": np.arange(sums.size), "value": sums.reshape(-1)})
-
-    sums = counted.mapInArrow(learn, "place long, value double").groupBy("place").agg(F.sum("value").alias("value")).toPandas()
-    weights = np.full(GATES * ORDERS, 1e-6)
-    weights[sums["place"].to_numpy(np.int64)] += sums["value"].to_numpy(float)
-    return usable(weights.reshape(GATES, ORDERS))
+            numbers = _unpack(row["numbers"]).astype(np.int64)
+            text, position = np.repeat(np.arange(len(row["n_tokens"])), row["n_tokens"]), np.arange(len(numbers))
+            place = position - (np.cumsum(row["n_tokens"]) - row["n_tokens"])[text]
+            # Before a text stand end marks, as its own last word is one.
+            before = [np.where(place >= k, np.roll(numbers, k), numbers[-1]) for k in range(1, CONTEXTS + 1)]
+            # A frequent word's followers go to several groups, a stretch of text at a time.
+            pieces = (1 + 8 * vocabulary.most(before[0]) // GROUP_WORDS).astype(np.uint64)
+            piece = mix((position >> 12).astype(np.uint64) + np.uint64(row["block"] << 8)) % pieces
+            group = ((mix(mix(before[0].astype(np.uint64)) + piece) >> np.uint64(32)) * np.uint64(n_groups) >> np.uint64(32)).astype(np.int64)
+            order = np.argsort(group, kind="stable")
+            cuts = [0, *(np.flatnonzero(np.diff(group[order])) + 1).tolist(), len(order)]
+            marked = text * 2 + ~np.array(row["held_out"])[text]
+            columns = [c[order] for c in (marked, numbers, *before)]
+            spans = [slice(a, b) for a, b in zip(cuts, cuts[1:], strict=False)]
+            yield pa.RecordBatch.from_pydict({
+                "group": group[order][cuts[:-1]], "block": np.full(len(spans), row["block"]),
+                "words": [[_pack(np.diff(columns[0][s], prepend=0)), *(_pack(c[s]) for c in columns[1:])] for s in spans],
+            })
+
+    def score(group: pa.Table) -> pa.Table:
+        group = group.sort_by("block")
+        parts = [np.stack([_unpack(c).astype(np.int64) for c in words]) for words in group.column("words").to_pylist()]
+        # Differences within a text are 0, or 1 step of the mark; the sum restores them.
+        texts = [np.cumsum(p[0]) for p in parts]
+        numbers, *before = np.concatenate([p[1:] for p in parts], axis=1)
+        logs = word_logs(numbers, before, np.concatenate(texts) % 2 == 1, vocabulary)
+        found, scores = [], []
+        for marked, of_part in zip(texts, np.split(logs, np.cumsum([len(t) for t in texts])[:-1]), strict=True):
+            text = marked // 2
+            first = np.flatnonzero(np.diff(text, prepend=-1))
+            found.append(_pack(np.diff(text[first], prepend=0)))
+            scores.append(np.add.reduceat(of_part, first).astype("<f4").tobytes())
+        return pa.table({"block": group.column("block"), "texts": found, "scores": scores})
+
+    dealt = numbered.select("block", "held_out", "n_tokens", "numbers").mapInArrow(deal, "group long, block long, words array<binary>")
+    return dealt.groupBy("group").applyInArrow(score, "block long, texts binary, scores binary")
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -206,7 +258,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     ``held_out`` take no part in learning.  ``base_score`` is the decimal
     logarithm of the text's probability by word counts alone, ``score`` that by
     the model; for both, all words never learnt from are one word.  Null text
-    counts as empty and is an end mark alone.  Other columns are not used.
+    counts as empty and is an end mark alone.  Repeated rows count as often as they
+    occur, an empty table gives no rows, and other columns are not used.
     """
     spark = docs.sparkSession
 
@@ -217,28 +270,32 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     blocks = stored(docs.select(F.col("doc_id").cast("long"), held_out(10).alias("held_out"), "text").mapInArrow(
         _cut, "block long, doc_id array<long>, held_out array<boolean>, n_bytes array<long>, n_tokens array<long>, words binary, index binary"))
-    sizes = blocks.select(F.explode(F.arrays_zip("held_out", "n_tokens")).alias("text")).groupBy("text.held_out").agg(
-        F.sum("text.n_tokens").alias("tokens"), F.count("*").alias("texts")).collect()
-    tokens, texts = (sum(r[name] for r in sizes if not r.held_out) for name in ("tokens", "texts"))
-    counts = stored(_run_counts(blocks, 1 + sum(r.tokens for r in sizes) // GROUP_WORDS))
-    distinct = counts.where("order = 0").agg(F.coalesce(F.sum("distinct"), F.lit(0))).first()[0]
-    totals = (tokens, distinct, texts)
-    counted = stored(_with_counts(blocks, counts))
-    weights = _learn_weights(counted, totals)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (r for b in batches for r in b.to_pylist()):
-            n_tokens = np.array(row["n_tokens"])
-            counts = _unpack(row["counts"], np.int64).reshape(ORDERS, -1)
-            shares, gate = forecasts(counts, _starts(n_tokens), totals)
-            first = np.cumsum(n_tokens) - n_tokens
-            by_model = np.add.reduceat(np.log10((shares * weights[gate].T).sum(axis=0)), first)
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.array(row["doc_id"], pa.int64()), "held_out": row["held_out"], "n_tokens": n_tokens,
-                "n_known": np.add.reduceat((counts[0] > 0).astype(np.int64), first), "train_tokens": np.full(len(first), tokens),
-                "base_score": np.add.reduceat(np.log10(shares[0]), first), "score": by_model,
-                "bits_per_byte": -by_model / np.log10(2) / np.maximum(row["n_bytes"], 1),
-            })
-
-    return counted.mapInArrow(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double")
+    asked = blocks.select("block", "held_out", "n_tokens", "words", "index").mapInArrow(_block_words, "block long, place long, word long, own long")
+    counts = stored(asked.where("own > 0").groupBy("word").agg(F.sum("own").alias("n")))
+    ranked = consecutive_ids(counts.where("n > 1"), [F.desc("n"), "word"], RARE, "number").select("word", "n", "number")
+    known = stored(ranked.unionByName(counts.where("n = 1").withColumn("number", F.lit(RARE).cast("long"))))
+    # A number has at most 63 bits, so this has at most 63 rows.
+    levels = known.groupBy((F.length(F.bin("number")) - 1).alias("level")).agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct")).collect()
+    level_words = np.zeros(1 + max((r.level for r in levels), default=0), np.int64)
+    for r in levels:
+        level_words[r.level] = r.tokens
+    vocabulary = Vocabulary(int(level_words.sum()), sum(r.distinct for r in levels), int(level_words[0]), level_words)
+
+    found = asked.join(known, "word", "left").select("block", "place", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("number", F.lit(RARE)).alias("number"))
+    numbered = stored(_with_numbers(blocks, found, vocabulary))
+    all_words = numbered.agg(F.sum(F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
+    scores = _context_scores(numbered, vocabulary, 1 + all_words // GROUP_WORDS)
+
+    def add(block: pa.Table, parts: pa.Table) -> pa.Table:
+        row = {name: np.array(values[0]) for name, values in block.drop_columns(["block", "doc_id"]).to_pydict().items()}
+        score = row["rare_score"]
+        for texts, part in zip(parts.column("texts").to_pylist(), parts.column("scores").to_pylist(), strict=True):
+            score[np.cumsum(_unpack(texts).astype(np.int64))] += np.frombuffer(part, "<f4")
+        return pa.table({
+            "doc_id": pa.array(block.column("doc_id")[0].as_py(), pa.int64()), "held_out": row["held_out"], "n_tokens": row["n_tokens"], "n_known": row["n_known"],
+            "train_tokens": np.full(len(score), vocabulary.tokens), "base_score": row["base_score"], "score": score,
+            "bits_per_byte": -score / np.log10(2) / np.maximum(row["n_bytes"], 1),
+        })
+
+    return numbered.drop("numbers").groupBy("block").cogroup(scores.groupBy("block")).applyInArrow(
+        add, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double")
