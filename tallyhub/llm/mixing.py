@@ -32,18 +32,19 @@ from tallyhub.operators.ids import consecutive_ids
 from tallyhub.session import run_dir
 
 END = np.uint64(0x0E4D)
-BLOCK_BYTES = 4 << 20
-GROUP_WORDS = 1 << 19
+BLOCK_BYTES = 2 << 20
+GROUP_WORDS = 1 << 18
 # Words learnt once or never share this number; the others follow by rank.
 RARE = 1
 CONTEXTS = 3
-SLOT_BITS = 21
-STEP_BITS = 1 << 15
+SLOT_BITS = 20
+STEP_WORDS = 1 << 12
 # A gate goes by whether each context was seen never, once or twice, under 16 times, or more often.
-SEEN_STEPS = np.array([1, 3, 16])
+SEEN_STEPS = (1, 3, 16)
 GATES = 4**CONTEXTS
 LEVELS = 33
-LOGS = np.log(np.arange(1 << 16) + 0.15)
+# Added to the counts of both outcomes.
+UNSEEN = np.float32(0.15)
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -144,12 +145,16 @@ class Mixer:
 
     def step(self, odds: np.ndarray, gate: np.ndarray, outcome: np.ndarray, learnt: np.ndarray) -> np.ndarray:
         """Probability given to each outcome; then learn from those of the documents learnt from."""
-        mixed = np.clip((odds * self.weights.T[:, gate]).sum(axis=0), -12, 12)
+        weights, mixed = self.weights.astype(np.float32), np.zeros(len(gate), np.float32)
+        for k, forecast in enumerate(odds):
+            mixed += forecast * weights[:, k][gate]
+        mixed = np.clip(mixed, -12, 12)
         yes = 1 / (1 + np.exp(-mixed))
-        place = gate * LEVELS + np.rint(mixed * 4 / 3).astype(np.int64) + LEVELS // 2
-        no_before, yes_before = self.outcomes.T[:, place]
-        refined = (yes + (yes_before + 20 * yes) / (no_before + yes_before + 20)) / 2
-        np.add.at(self.outcomes.reshape(-1), place * 2 + outcome, learnt)
+        place = gate * LEVELS + np.rint(mixed * np.float32(4 / 3)).astype(np.int64) + LEVELS // 2
+        came = (self.outcomes[:, 1] / (self.outcomes.sum(axis=1) + 20)).astype(np.float32)
+        still = (20 / (self.outcomes.sum(axis=1) + 20)).astype(np.float32)
+        refined = (yes + came[place] + still[place] * yes) / 2
+        self.outcomes += np.bincount((place * 2 + outcome)[learnt], minlength=self.outcomes.size).reshape(-1, 2)
         error, spread = (outcome - yes) * learnt, yes * (1 - yes) * learnt
         for k, forecast in enumerate(odds):
             slope, bend = np.bincount(gate, error * forecast, GATES), np.bincount(gate, spread * forecast**2, GATES)
@@ -166,24 +171,33 @@ def word_logs(numbers: np.ndarray, before: np.ndarray, learnt: np.ndarray, vocab
     for k, word in enumerate(before):
         context = mix(context * np.uint64(0x9E3779B97F4A7C15) + word.astype(np.uint64) + np.uint64(k + 1))
         contexts.append(context)
-    word, outcome, node, slots = decisions(numbers, np.stack(contexts), vocabulary.level_bits)
-    learnt = learnt[word]
+    contexts, runs = np.stack(contexts), []
+    for start in range(0, len(numbers), STEP_WORDS):
+        run = slice(start, start + STEP_WORDS)
+        word, outcome, node, slots = decisions(numbers[run], contexts[:, run], vocabulary.level_bits)
+        runs.append((word.astype(np.int16), outcome.astype(np.int8), np.minimum(node, 64).astype(np.int8), learnt[run][word], slots))
     # The upper half of a slot counts yes, the lower half no.
-    counts = np.zeros((CONTEXTS, 1 << SLOT_BITS), np.uint64)
-    one = np.where(outcome == 1, np.uint64(1 << 32), np.uint64(1)) * learnt
-    for of_context, slot in zip(counts, slots, strict=True):
-        np.add.at(of_context, slot, one)
-    mixer, by_level, chances = Mixer(), vocabulary.level_odds(), np.empty(len(word))
-    for start in range(0, len(word), STEP_BITS):
-        run = slice(start, start + STEP_BITS)
-        odds, gate = [by_level[np.minimum(node[run], 64)]], np.zeros(len(word[run]), np.int64)
-        for of_context, slot in zip(counts, slots[:, run], strict=True):
-            seen = of_context[slot] - one[run]
-            no, yes = (seen & np.uint64(0xFFFFFFFF)).astype(np.int64), (seen >> np.uint64(32)).astype(np.int64)
-            odds.append(LOGS[np.minimum(yes, len(LOGS) - 1)] - LOGS[np.minimum(no, len(LOGS) - 1)])
-            gate = gate * 4 + np.searchsorted(SEEN_STEPS, no + yes, side="right")
-        chances[run] = mixer.step(np.stack(odds), gate, outcome[run], learnt[run].astype(float))
-    return np.bincount(word, np.log10(chances), len(numbers))
+    counts = [
+        np.bincount(np.concatenate([slots[k][of_learnt] * 2 + outcome[of_learnt] for _, outcome, _, of_learnt, slots in runs]), minlength=2 << SLOT_BITS)
+        .astype("<u4").view("<u8") for k in range(CONTEXTS)
+    ]
+    mixer, by_level, logs = Mixer(), vocabulary.level_odds().astype(np.float32), [np.empty(0)]
+    for word, outcome, node, of_learnt, slots in runs:
+        odds, gate = np.empty((CONTEXTS + 1, len(word)), np.float32), np.zeros(len(word), np.int8)
+        odds[0] = by_level[node]
+        own_yes = (of_learnt & (outcome == 1)).astype(np.float32)
+        own_no = of_learnt.astype(np.float32) - own_yes
+        for k, slot in enumerate(slots):
+            seen = counts[k][slot]
+            no = (seen & np.uint64(0xFFFFFFFF)).astype(np.float32) - own_no
+            yes = (seen >> np.uint64(32)).astype(np.float32) - own_yes
+            odds[k + 1] = np.log((yes + UNSEEN) / (no + UNSEEN))
+            gate *= 4
+            for least in SEEN_STEPS:
+                gate += (no + yes >= least).view(np.int8)
+        chances = mixer.step(odds, gate.astype(np.int64), outcome, of_learnt)
+        logs.append(np.bincount(word, np.log10(chances), min(STEP_WORDS, len(numbers) - STEP_WORDS * (len(logs) - 1))))
+    return np.concatenate(logs)
 
 
 def _with_numbers(blocks: DataFrame, found: DataFrame, vocabulary: Vocabulary) -> DataFrame:

@@ -54,7 +54,7 @@ def plain_scores(rows, step):
         level_words[number.get(w, 1).bit_length() - 1] += c
     level_bits = max(level_words).bit_length()
 
-    steps, scores = [], [0.0] * len(rows)
+    runs, n_words, scores = defaultdict(list), 0, [0.0] * len(rows)
     for at, (i, text) in enumerate(rows):
         before = [number.get(None, 1)] * 3
         for w in words(text):
@@ -64,9 +64,10 @@ def plain_scores(rows, step):
             level = k.bit_length() - 1
             path = format(level, f"0{level_bits}b") + format(k, "b")[1:]
             for depth, bit in enumerate(path):
-                steps.append((at, learns(i), (path[:depth], depth < level_bits), int(bit), [tuple(before[:c]) for c in (1, 2, 3)]))
+                runs[n_words // step].append((at, learns(i), (path[:depth], depth < level_bits), int(bit), [tuple(before[:c]) for c in (1, 2, 3)]))
             before = [k, *before[:2]]
-    seen = Counter((c, node, bit) for _, learnt, node, bit, contexts in steps if learnt for c in contexts)
+            n_words += 1
+    seen = Counter((c, node, bit) for run in runs.values() for _, learnt, node, bit, contexts in run if learnt for c in contexts)
 
     def level_odds(path):
         total = [0.5, 0.5]
@@ -77,9 +78,9 @@ def plain_scores(rows, step):
         return math.log(total[1] / total[0])
 
     weights, outcomes = defaultdict(lambda: [0.4] * 4), Counter()
-    for start in range(0, len(steps), step):
+    for run in runs.values():
         done = []
-        for at, learnt, node, bit, contexts in steps[start : start + step]:
+        for at, learnt, node, bit, contexts in run:
             odds, gate = [level_odds(node[0]) if node[1] else 0.0], []
             for c in contexts:
                 no, yes = (seen[c, node, b] - (learnt and bit == b) for b in (0, 1))
@@ -109,14 +110,14 @@ def some_texts(n):
     return [(i, " ".join(rng.choice(["a b c", "c d", "e", "a b d", f"w{rng.randrange(40)}"]) for _ in range(rng.randrange(12)))) for i in range(n)]
 
 
-@pytest.mark.parametrize("step", [50, 1 << 15])
+@pytest.mark.parametrize("step", [20, 1 << 12])
 def test_scores_equal_a_plain_version(spark, documents, monkeypatch, step):
     rows = [*some_texts(40), (None, "a b unseen"), (50, None), (51, "A B c")]
-    if step == mixing.STEP_BITS:
+    if step == mixing.STEP_WORDS:
         got = [r.score for r in mixing.score_texts(documents(rows).coalesce(1)).collect()]
     else:
         # Within one process, so that the smaller step holds.
-        monkeypatch.setattr(mixing, "STEP_BITS", step)
+        monkeypatch.setattr(mixing, "STEP_WORDS", step)
         got = scores_in_process(rows)
     assert np.allclose(got, plain_scores(rows, step), atol=1e-4)
 
