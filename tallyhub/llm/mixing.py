@@ -32,7 +32,7 @@ from tallyhub.operators.ids import consecutive_ids
 from tallyhub.session import run_dir
 
 END = np.uint64(0x0E4D)
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 8 << 20
 GROUP_WORDS = 1 << 18
 # Words learnt once or never share this number; the others follow by rank.
 RARE = 1
@@ -207,7 +207,8 @@ def _with_numbers(blocks: DataFrame, found: DataFrame, vocabulary: Vocabulary) -
     def place(block: pa.Table, found: pa.Table) -> pa.Table:
         row, index = block.to_pylist()[0], _unpack(block.column("index")[0].as_py()).astype(np.int64)
         at = found.column("place").to_numpy()
-        n, number = np.zeros((2, len(at)), np.int64)
+        n = np.bincount(index[np.repeat(~np.array(row["held_out"]), row["n_tokens"])], minlength=index.max() + 1)
+        number = np.full(len(n), RARE)
         n[at], number[at] = found.column("n").to_numpy(), found.column("number").to_numpy()
         first = np.cumsum(row["n_tokens"]) - row["n_tokens"]
         sums = {"n_known": (n > 0).astype(np.int64), "base_score": np.log10((n + 0.1) / all_words), "rare_score": vocabulary.rare_logs(n)}
@@ -287,7 +288,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     asked = blocks.select("block", "held_out", "n_tokens", "words", "index").mapInArrow(_block_words, "block long, place long, word long, own long")
     counts = stored(asked.where("own > 0").groupBy("word").agg(F.sum("own").alias("n")))
     ranked = consecutive_ids(counts.where("n > 1"), [F.desc("n"), "word"], RARE, "number").select("word", "n", "number")
-    known = stored(ranked.unionByName(counts.where("n = 1").withColumn("number", F.lit(RARE).cast("long"))))
+    known = ranked.unionByName(counts.where("n = 1").withColumn("number", F.lit(RARE).cast("long")))
     # A number has at most 63 bits, so this has at most 63 rows.
     levels = known.groupBy((F.length(F.bin("number")) - 1).alias("level")).agg(F.sum("n").alias("tokens"), F.count("*").alias("distinct")).collect()
     level_words = np.zeros(1 + max((r.level for r in levels), default=0), np.int64)
@@ -295,7 +296,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
         level_words[r.level] = r.tokens
     vocabulary = Vocabulary(int(level_words.sum()), sum(r.distinct for r in levels), int(level_words[0]), level_words)
 
-    found = asked.join(known, "word", "left").select("block", "place", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("number", F.lit(RARE)).alias("number"))
+    # A block knows by itself what it needs of its own words that were learnt once.
+    found = asked.join(known, "word").where("n > 1 OR own = 0").select("block", "place", "n", "number")
     numbered = stored(_with_numbers(blocks, found, vocabulary))
     all_words = numbered.agg(F.sum(F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     scores = _context_scores(numbered, vocabulary, 1 + all_words // GROUP_WORDS)
