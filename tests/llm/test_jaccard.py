@@ -1,11 +1,13 @@
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tallyhub.llm import jaccard
 from tallyhub.llm.components import connected_components
+from tallyhub.llm.words import Words
 
 
 def brute_force(rows):
@@ -44,6 +46,35 @@ def test_groups_equal_brute_force(documents):
     assert sorted(map(tuple, got.collect()), key=str) == brute_force(rows)
 
 
+def test_sketches_rule_out_shared_passages_but_no_similar_set():
+    rng = np.random.default_rng(8)
+    pool = rng.integers(0, 1 << 63, 400_000).astype(np.uint64)
+    cases = [(1, 1, 1), (9, 10, 9), (60, 70, 58), (500, 520, 470), (1000, 1030, 560), (3000, 3000, 1500), (150_000, 160_000, 140_000)]
+    for n_a, n_b, shared in cases:
+        hashes = np.concatenate([pool[:n_a], pool[n_a - shared : n_a - shared + n_b]])
+        a, b = jaccard._sketches(Words(hashes, np.array([0, n_a, n_a + n_b]))).to_pylist()
+        least, true = jaccard.least_difference(a, b), n_a + n_b - 2 * shared
+        assert least == jaccard.least_difference(b, a) <= true
+        if 500 < n_a < 100_000:
+            assert 100 * (n_a + n_b - least) < 80 * (n_a + n_b + least)
+
+
+def test_only_pairs_that_can_be_similar_move_whole_sets(documents, monkeypatch):
+    rng = random.Random(6)
+    texts = [" ".join([*(f"p{k // 2}_{i}" for i in range(470)), *(f"c{k % 2}_{i}" for i in range(90))]) for k in range(30)]
+    texts += copies(rng, 2, 400, 3)
+    moved, overlaps = [], jaccard._overlaps
+
+    def counted(docs, levels, pairs):
+        moved.append(pairs.count())
+        return overlaps(docs, levels, pairs)
+
+    monkeypatch.setattr(jaccard, "_overlaps", counted)
+    rows = list(enumerate(texts))
+    assert sorted(map(tuple, jaccard.near_duplicates(documents(rows)).collect()), key=str) == brute_force(rows)
+    assert sum(moved) == 1
+
+
 def test_no_documents(documents):
     assert jaccard.near_duplicates(documents([])).collect() == []
 
