@@ -68,17 +68,28 @@ def _table(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 # Inbound bag admission ------------------------------------------------------
 
 
+# Tickets with ids in one run of 2^8 share a state, so that one call decides for all
+# of them.  However many tickets there are, a state holds no more than such a run.
+TICKET_RUN_BITS = 8
+# pandas would turn whole numbers beside a null into doubles, so ids pass through it as text.
+ID_COLS = ["luggage_id", "ticket_id", "staff_id"]
+
 
 def _admit(limit: int):
-    """Decide the new rows of one ticket; its state is the bags it has admitted, at most ``limit``."""
+    """Decide the new rows of a run of tickets; its state is the bags they have admitted, at most ``limit`` each."""
 
     def decide(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         rows = pd.concat(frames).sort_values(ARRIVAL)
-        held = list(state.get[0]) if state.exists else []
-        bags = rows["luggage_id"]
-        held += bags[~bags.isin(held)].drop_duplicates().head(limit - len(held)).tolist()
-        state.update((held,))
-        yield rows.assign(admitted=bags.isin(held))[[*EVENT_COLS, "admitted"]]
+        tickets, bags = state.get if state.exists else ([], [])
+        n_held = len(bags)
+        seen = pd.DataFrame({"ticket": [*tickets, *rows["ticket_id"]], "bag": [*bags, *rows["luggage_id"]]}, dtype=object)
+        first = seen.drop_duplicates()
+        place = first.groupby("ticket", dropna=False).cumcount()
+        held = first[(place < limit) | (first.index < n_held)]
+        pair = seen.groupby(["ticket", "bag"], dropna=False).ngroup()
+        admitted = pair.isin(pair[held.index]).to_numpy()[n_held:]
+        state.update((held["ticket"].tolist(), held["bag"].tolist()))
+        yield rows.assign(admitted=admitted)[[*EVENT_COLS, "admitted"]]
 
     return decide
 
@@ -90,16 +101,18 @@ def start_bag_admission(
     """Admit inbound bags as they arrive, at most ``limit`` per ticket.
 
     Spark's state store keeps the admitted bags of every ticket and the rows seen,
-    so a micro-batch looks up only its own tickets and rows, however many came
-    before.  A repeat gets the decision of the row that it repeats, because a
+    so a micro-batch looks up only its own runs of tickets and its own rows, however
+    many came before.  A repeat gets the decision of the row that it repeats, because a
     full ticket stays full, and is then dropped.  ``out/decisions`` holds every
     distinct row with its decision, ``out/inbound`` the admitted ones.
     """
     events = stream_table(spark, source, "bag_events", max_files_per_trigger)
     inbound = events.where(F.col("stage") == "inbound")
-    decided = inbound.groupBy("ticket_id").applyInPandasWithState(
-        _admit(limit), StructType([*TABLE_SCHEMAS["bag_events"].fields]).add("admitted", "boolean"),
-        "bags array<long>", "append", GroupStateTimeout.NoTimeout,
+    inbound = inbound.withColumn("_ticket_run", F.shiftright("ticket_id", TICKET_RUN_BITS))
+    inbound = inbound.withColumns({c: F.col(c).cast("string") for c in ID_COLS})
+    decided = inbound.groupBy("_ticket_run").applyInPandasWithState(
+        _admit(limit), inbound.select(*EVENT_COLS).schema.add("admitted", "boolean"),
+        "tickets array<string>, bags array<string>", "append", GroupStateTimeout.NoTimeout,
     )
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -112,6 +125,7 @@ def start_bag_admission(
 
     # The projection gives rows the format that a shuffle needs; those from pandas lack it.
     decided = decided.withColumn("admitted", F.coalesce("admitted", F.lit(False)))
+    decided = decided.withColumns({c: F.col(c).cast("long") for c in ID_COLS})
     return _start(decided.dropDuplicates(), out, trigger, foreach_batch=process)
 
 

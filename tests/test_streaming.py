@@ -1,15 +1,19 @@
 """Streaming jobs: restarts resume, replays change nothing, results equal batch."""
 
 import os
+import random
+from datetime import datetime, timedelta
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyhub.plans import airport, baggage, sales
 from tallyhub.rules import admission, crypto
 from tallyhub.rules.totals import known_order_lines, order_amounts
-from tallyhub.sources.tables import read_table
+from tallyhub.sources.tables import TABLE_SCHEMAS, read_table
 from tallyhub.streaming import jobs as streams
 from tallyhub.streaming import state
 
@@ -90,6 +94,38 @@ def test_bag_admission_equals_batch_in_arrival_order(spark, odd, scratch):
     assert inbound.count() == got.where("admitted").count()
 
 
+def test_bag_admission_decides_for_many_tickets_at_once(spark, scratch):
+    rng = random.Random(5)
+    big = 1 << 60  # made up: ids that a double cannot hold
+    tickets = [None, -1, -2, big + 1, *range(1000)]
+    rows = []
+    for minute in range(4000):
+        ticket = rng.choice(tickets[:6] if minute % 4 == 0 else tickets)
+        bag = rng.choice([None, *(big + i for i in range(7))])
+        staff = rng.choice([None, big + 3])
+        rows.append((bag, "inbound", "I", ticket, staff, None, 1, datetime(2024, 1, 1) + timedelta(minutes=minute)))
+    schema = TABLE_SCHEMAS["bag_events"]
+    os.makedirs(f"{scratch}/src")
+    for i in range(2):
+        path = f"{scratch}/src/part-{i}.parquet"
+        columns = zip(*rows[i * 2000 : i * 2000 + 2000], strict=True)
+        pq.write_table(pa.table([pa.array(c, t.type) for c, t in zip(columns, to_arrow_schema(schema), strict=True)], schema.names), path)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    query = streams.start_bag_admission(spark, f"{scratch}/src", f"{scratch}/out", max_files_per_trigger=1)
+    run(query)
+
+    held, want = {}, []
+    for row in rows:
+        bags = held.setdefault(row[3], [])
+        if row[0] not in bags and len(bags) < 3:
+            bags.append(row[0])
+        want.append((*row, row[0] in bags))
+    got = spark.read.parquet(f"{scratch}/out/decisions").select(*schema.names, "admitted").collect()
+    assert sorted(map(tuple, got), key=lambda r: r[7]) == want
+    states = [s["numRowsTotal"] for s in query.lastProgress["stateOperators"]]
+    assert min(states) < 20
+
+
 def test_dedupe_restart_writes_no_row_twice(spark, odd, scratch):
     src = f"{scratch}/src"
     paths = split_into_files(spark, odd, "bag_events", src, 3)
