@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -155,6 +156,17 @@ def test_probabilities_of_all_next_words_sum_to_one():
         assert abs(total - 1) < 1e-6
 
 
+def test_memory_follows_words_not_decisions():
+    numbers = np.random.default_rng(1).integers(1, 1 << 15, 1 << 18)
+    vocabulary = mixing.Vocabulary(len(numbers), 1 << 15, 9, np.bincount(np.frexp(numbers.astype(float))[1] - 1))
+    before = [np.roll(numbers, k) for k in (1, 2, 3)]
+    tracemalloc.start()
+    mixing.word_logs(numbers, before, np.ones(len(numbers), bool), vocabulary)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 70e6
+
+
 def test_packed_numbers_come_back():
     for values in ([], [0, 0], [1, 255, 256], [1 << 63, 5]):
         assert mixing._unpack(mixing._pack(np.array(values, np.uint64))).tolist() == values
