@@ -2,6 +2,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from tallyhub.llm import phrases
@@ -53,6 +54,15 @@ def test_phrases_equal_brute_force(spark, monkeypatch, limits):
     assert sorted(map(tuple, got.collect())) == list(brute_force(rows, 20, 40))
 
 
+def test_only_phrases_of_hot_words_are_extended():
+    hot = [np.sort(phrases._prefixes(np.array([[1], [2]], np.uint64), [])[0])]
+    rows = np.array([[1, 2, 3], [1, 3, 2], [3, 1, 2], [2, 2, 0], [1, 0, 0]], np.uint64)
+    assert phrases._extended(rows, hot).tolist() == [[1, 2], [2, 2]]
+    hot.append(np.sort(phrases._prefixes(np.array([[1, 2], [2, 2]], np.uint64), hot)[0]))
+    rows = np.array([[1, 2, 2], [1, 2, 1], [2, 2, 2], [2, 1, 2], [2, 2, 0]], np.uint64)
+    assert phrases._extended(rows, hot).tolist() == [[1, 2, 2], [2, 2, 2]]
+
+
 def test_no_documents(documents):
     assert phrases.collocations(documents([])).collect() == []
     assert phrases.collocations(documents(["seldom said words"])).collect() == []
