@@ -1,10 +1,11 @@
 """Group the spelling variants of a text collection's words.
 
 Two words are near if one inserted, deleted or replaced character turns one into
-the other.  Near words are found by asymmetric chunks: each word contributes two
-disjoint chunks, one from either end, and its possible partners contribute all of
-their positional grams.  A single edit leaves one chunk whole and moves it by one
-place at most, so near words always meet in a shared gram, and are then verified.
+the other.  Near words are found by asymmetric chunks: each word is cut into a few
+disjoint chunks, and its possible partners contribute their positional grams at the
+places where such chunks can stand.  A single edit leaves all chunks but one whole and
+moves those behind it by one place at most, so near words always agree in all but one,
+and are then verified.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhub.session import run_dir
@@ -23,7 +24,7 @@ LETTERS = re.compile("[A-Za-zÀ-ÿ]")
 # Every letter above fits one byte of Latin-1, where lower() touches A-Z only.
 _FOLD = bytes(ord(chr(b).lower()) if b < 128 and LETTERS.match(chr(b)) else b if LETTERS.match(chr(b)) else 32 for b in range(256))
 PART = 1 << 20
-LONGEST_CHUNK = 12
+CHUNKS = 3
 MOST_KEPT = 300_000
 
 
@@ -66,35 +67,37 @@ def count_words(docs: DataFrame, min_length: int = 5, min_count: int = 3) -> Dat
     return found.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
 
 
+def _grams(words: DataFrame, partner: Column) -> DataFrame:
+    """``gram, word, n``: what is left of each word without one of its chunks, the chunk's place and both lengths.
+
+    ``words`` has a row for each word and each ``cut``, the length of the word that is cut into
+    chunks.  The other word has its grams at the same places, those behind the chunk moved by the
+    difference in length.
+    """
+    head = F.floor(F.col("cut") * F.col("chunk") / CHUNKS).cast("int")
+    tail = F.col("cut") - F.floor(F.col("cut") * (F.col("chunk") + 1) / CHUNKS).cast("int")
+    chunks = words.withColumn("chunk", F.explode(F.array(*map(F.lit, range(CHUNKS)))))
+    rest = (F.substring("word", F.lit(1), head), F.substring("word", F.col("length") - tail + 1, tail))
+    return chunks.select(F.xxhash64("cut", partner, "chunk", *rest).alias("gram"), "word", "n")
+
+
+def _candidates(words: DataFrame) -> DataFrame:
+    """``word, n, near, near_n``: words that agree in all chunks but one, the longer one or either of equal length first."""
+    sized = words.withColumn("length", F.length("word"))
+    # A word looks for partners of its own length and for those one shorter.
+    shorter = F.explode(F.array(F.lit(0), F.lit(1))).alias("shorter")
+    chunks = _grams(sized.select("*", F.col("length").alias("cut"), shorter), F.col("shorter"))
+    grams = _grams(sized.select("*", shorter).withColumn("cut", F.col("length") + F.col("shorter")), F.col("shorter"))
+    return chunks.join(grams.select("gram", F.col("word").alias("near"), F.col("n").alias("near_n")), "gram").drop("gram")
+
+
 def _near_words(words: DataFrame) -> DataFrame:
     """``word, near, near_n``: both directions of every pair one edit apart."""
-    length = F.length("word")
-
-    def chunk_size(partner_length):
-        return F.least(partner_length.bitwiseAND(-2) / 2, F.lit(LONGEST_CHUNK)).cast("int")
-
-    # A word looks for partners of its own length, where chunks keep their place,
-    # and for those one shorter, where the chunk at the end may move by one.
-    size, last = chunk_size(length), F.col("length") - F.col("size")
-    places = F.array(
-        F.struct(F.col("length").alias("of"), F.lit(0).alias("at"), F.lit(0).alias("shift")),
-        F.struct(F.col("length").alias("of"), last.alias("at"), F.lit(0).alias("shift")),
-        F.struct((F.col("length") - 1).alias("of"), F.lit(0).alias("at"), F.lit(0).alias("shift")),
-        F.struct((F.col("length") - 1).alias("of"), last.alias("at"), F.lit(1).alias("shift")),
-    )
-    sized = words.withColumn("length", length)
-    chunks = sized.withColumn("size", size).withColumn("place", F.explode(places)).select(
-        F.xxhash64("length", "place.of", F.col("place.at") - F.col("place.shift"), F.substring("word", F.col("place.at") + 1, F.col("size"))).alias("gram"),
-        "word", "n",
-    )
-    grams = sized.withColumn("partner", F.explode(F.array("length", F.col("length") + 1))).withColumn("size", chunk_size(F.col("partner")))
-    grams = grams.withColumn("at", F.explode(F.sequence(F.lit(0), F.col("length") - F.col("size")))).select(
-        F.xxhash64("partner", "length", "at", F.substring("word", F.col("at") + 1, F.col("size"))).alias("gram"),
-        F.col("word").alias("near"), F.col("n").alias("near_n"),
-    )
-    pairs = chunks.join(grams, "gram").where(F.levenshtein("word", "near", 1) == 1).select("word", "n", "near", "near_n")
-    back = pairs.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return pairs.union(back).distinct().select("word", "near", "near_n")
+    pairs = _candidates(words).where(F.levenshtein("word", "near", 1) == 1)
+    # Words of one length have found each other.
+    both = F.array(F.struct("word", "near", "near_n"), F.struct(F.col("near").alias("word"), F.col("word").alias("near"), F.col("n").alias("near_n")))
+    one = F.slice(both, 1, F.when(F.length("word") == F.length("near"), 1).otherwise(2))
+    return pairs.select(F.explode(one).alias("pair")).select("pair.*").distinct()
 
 
 def _roots(forms: DataFrame) -> DataFrame:

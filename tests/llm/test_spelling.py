@@ -59,3 +59,9 @@ def test_long_texts_are_read_in_parts(documents, monkeypatch):
 @pytest.mark.parametrize("rows", [[], [(1, None)], [(None, "short rare words")]])
 def test_nothing_to_group(documents, rows):
     assert spelling.spelling_variants(documents(rows)).collect() == []
+
+
+def test_words_with_a_common_beginning_are_not_all_compared(spark):
+    rng = random.Random(4)
+    words = sorted({"abcd" + "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(4)) for _ in range(400)})
+    assert spelling._candidates(spark.createDataFrame([(w, 3) for w in words], "word string, n long")).count() < 25 * len(words)
